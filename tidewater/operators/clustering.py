@@ -1,8 +1,9 @@
 """k-means: seeding, assignment, Lloyd updates, costs, and the library model.
 
 Points are rows with a ``features`` array<double>.  Centers live on the driver
-as a list of K vectors (bounded by K times the dimensions) and reach the tasks
-as a literal in the plan, so assigning points needs no join and no shuffle.  A
+as a list of K vectors (bounded by K times the dimensions) and travel with the
+plan to every task, so assigning points needs no join and no shuffle; the
+nearest-center search runs as a vectorized kernel over Arrow batches.  A
 Lloyd round is one aggregation keyed by cluster whose result has K rows; the
 plan is rebuilt from those rows every round, so it never grows.
 """
@@ -133,16 +134,33 @@ class KMeansRun:
         return len(self.history)
 
 
+def prepare_points(points: DataFrame) -> DataFrame:
+    """Persist points that several passes will read (seeding, validation, rounds).
+
+    When the input has fewer splits than the cluster has task slots, the points
+    are spread over that many partitions once, since every later pass reads
+    them.  Release the result with ``unpersist()``.
+    """
+    if points.storageLevel != StorageLevel.NONE:
+        return points
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < parallelism:
+        points = points.repartition(parallelism)
+    return points.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def lloyd_kmeans(points: DataFrame, centers: Sequence[Sequence[float]], tol: float = 1e-6, max_iter: int = 200, features: str = "features") -> KMeansRun:
     """Lloyd rounds, at least one, until the center shift is at most ``tol`` or
     ``max_iter`` rounds have run.  History rows are ``(round, shift, cost)``
     where cost is measured at the centers the round started from.
 
-    The points are persisted for the rounds and released afterwards.
+    Points not already persisted are persisted for the rounds and released
+    afterwards.
     """
-    validate_points(points, len(centers), features)
-    cached = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
+    owned = points.storageLevel == StorageLevel.NONE
+    cached = prepare_points(points.select(features)) if owned else points
     try:
+        validate_points(cached, len(centers), features)
         current = [list(map(float, c)) for c in centers]
         run = KMeansRun(current, [0] * len(current))
         for round_no in range(1, max_iter + 1):
@@ -156,7 +174,8 @@ def lloyd_kmeans(points: DataFrame, centers: Sequence[Sequence[float]], tol: flo
                 break
         return run
     finally:
-        cached.unpersist()
+        if owned:
+            cached.unpersist()
 
 
 def cluster_sizes(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features") -> DataFrame:
@@ -193,13 +212,15 @@ def fit_kmeans(points: DataFrame, k: int = 100, max_iter: int = 200, seed: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    validate_points(points, k, features)
-    distinct = points.select(features).distinct().limit(k).count()
-    if distinct < k:
-        raise ValueError(f"{distinct} distinct points are fewer than k = {k}")
-    vectors = points.withColumn("_vector", array_to_vector(F.col(features)))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="_vector", predictionCol="cluster").fit(vectors)
-    return model
+    vectors = prepare_points(points.select(array_to_vector(F.col(features)).alias("_vector"), F.col(features)))
+    try:
+        validate_points(vectors, k, features)
+        distinct = vectors.select(features).distinct().limit(k).count()
+        if distinct < k:
+            raise ValueError(f"{distinct} distinct points are fewer than k = {k}")
+        return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="_vector", predictionCol="cluster").fit(vectors)
+    finally:
+        vectors.unpersist()
 
 
 def model_centers(model) -> Centers:

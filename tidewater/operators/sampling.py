@@ -42,15 +42,17 @@ def seeded_uniform(seed: int, id_cols: Sequence[str | Column]) -> Column:
 
 
 def poisson_thresholds(mean: float) -> list[float]:
-    """Cumulative Poisson probabilities P(K <= k) for k = 0, 1, ... until they reach 1 in double."""
+    """Cumulative Poisson probabilities P(K <= k), k = 0, 1, ..., while they still grow below 1 in double."""
     if mean < 0:
         raise ValueError("the mean must not be negative")
     thresholds, term, cdf, k = [], math.exp(-mean), 0.0, 0
     while True:
-        cdf += term
-        if cdf >= 1.0 - 1e-16 or term == 0.0 and k > mean:
+        nxt = cdf + term
+        if nxt >= 1.0 or (nxt == cdf and k > mean):
             break
-        thresholds.append(cdf)
+        if nxt > cdf:
+            thresholds.append(nxt)
+        cdf = nxt
         k += 1
         term *= mean / k
     return thresholds

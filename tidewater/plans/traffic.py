@@ -153,9 +153,13 @@ def traffic_featurization_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def traffic_profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(cluster, center, n)``: normalized page profiles clustered by k-means from
     the first 100 pages by (project, title) until the mean squared move is at most 0.90."""
-    points = normalized_profiles(spark, base_dir)
-    centers = clustering.seed_first(points, CLUSTERS, order_by=("project", "title"))
-    run = clustering.lloyd_kmeans(points, centers, tol=PROFILE_TOLERANCE, max_iter=PROFILE_MAX_ROUNDS)
+    points = clustering.prepare_points(normalized_profiles(spark, base_dir))
+    try:
+        clustering.validate_points(points, CLUSTERS)
+        centers = clustering.seed_first(points, CLUSTERS, order_by=("project", "title"))
+        run = clustering.lloyd_kmeans(points, centers, tol=PROFILE_TOLERANCE, max_iter=PROFILE_MAX_ROUNDS)
+    finally:
+        points.unpersist()
     return clustering.centers_frame(spark, run.centers, run.sizes)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.numbers import UNSIGNED_INTEGER, int64_or_null
 from tidewater.sources.lines import read_lines
 
-FILE_TIME = r"pagecounts-(\d{4})(\d{2})(\d{2})-(\d{2})(\d{2})(\d{2})"
+# The dump time in a file name: pagecounts-YYYYMMDD-HHMMSS.
+FILE_TIME_STAMP = r"pagecounts-(\d{8}-\d{6})"
 
 
 def read_pagecount_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -27,36 +28,39 @@ def parse_pagecounts(lines: DataFrame, line: str = "line", file_name: str = "fil
     """Add ``valid``, ``ts``, ``hour``, ``project``, ``title``, ``views`` and ``bytes``.
 
     ``hour`` is the UTC hour of day written in the file name.  Field columns are
-    null on invalid lines.
+    null on invalid lines.  The line is split once and the time stamp extracted
+    once, in a projection of their own, so later expressions reuse them.
     """
-    fields = F.split(F.trim(F.col(line)), " +", -1)
+    cut = lines.select(
+        "*",
+        F.split(F.trim(F.col(line)), " +", -1).alias("_fields"),
+        F.regexp_extract(F.col(file_name), FILE_TIME_STAMP, 1).alias("_stamp"),
+    )
+    fields, stamp = F.col("_fields"), F.col("_stamp")
     four = F.size(fields) == 4
     views = F.when(four, int64_or_null(F.get(fields, 2), UNSIGNED_INTEGER))
     size = F.when(four, int64_or_null(F.get(fields, 3), UNSIGNED_INTEGER))
-    valid = four & views.isNotNull() & size.isNotNull()
-    name = F.col(file_name)
+    typed = cut.select("*", views.alias("_views"), size.alias("_bytes"))
+    valid = (F.col("_views").isNotNull() & F.col("_bytes").isNotNull()).alias("valid")
 
-    def part(i: int):
-        return F.regexp_extract(name, FILE_TIME, i)
+    def digits(start: int, length: int):
+        return F.substr(stamp, F.lit(start), F.lit(length)).cast("int")
 
-    has_time = name.rlike(FILE_TIME)
+    has_time = stamp != ""
     ts = F.when(
         has_time,
-        F.try_make_timestamp(
-            part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-            part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(8,6)"), F.lit("UTC"),
-        ),
+        F.try_make_timestamp(digits(1, 4), digits(5, 2), digits(7, 2), digits(10, 2), digits(12, 2), digits(14, 2).cast("decimal(8,6)"), F.lit("UTC")),
     )
-    hour = F.when(has_time, part(4).cast("int"))
-    return lines.select(
-        "*",
-        valid.alias("valid"),
+    ok = F.col("_views").isNotNull() & F.col("_bytes").isNotNull()
+    return typed.select(
+        *lines.columns,
+        valid,
         ts.alias("ts"),
-        hour.alias("hour"),
-        F.when(valid, F.get(fields, 0)).alias("project"),
-        F.when(valid, F.get(fields, 1)).alias("title"),
-        F.when(valid, views).alias("views"),
-        F.when(valid, size).alias("bytes"),
+        F.when(has_time, digits(10, 2)).alias("hour"),
+        F.when(ok, F.get(fields, 0)).alias("project"),
+        F.when(ok, F.get(fields, 1)).alias("title"),
+        F.col("_views").alias("views"),
+        F.col("_bytes").alias("bytes"),
     )
 
 

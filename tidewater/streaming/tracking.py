@@ -3,18 +3,21 @@
 Matching is case-insensitive substring matching after every run of white space
 is replaced by one space, so ``open data`` also matches ``Open  data``.  The
 term list is small by nature (stream filters accept a few hundred keywords), is
-read once and travels in the plan as a literal array, so the same filter runs
-in batch and streaming plans without a join.
+read once and travels in the plan as one regular expression: the quoted terms,
+with each blank replaced by "a run of white space", joined by ``|``.  Each post
+is lower-cased and scanned once, in batch and streaming plans alike, without a
+join.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import normalized_blanks
+from tidewater.functions.text import WHITE_SPACE, normalized_blanks
 
 # Largest accepted number of tracked terms; the list is carried in every task's plan.
 MAX_TERMS = 10_000
@@ -28,13 +31,20 @@ def tracked_term_list(terms: DataFrame, term: str = "term") -> list[str]:
     return sorted(r["t"] for r in rows)
 
 
+def terms_pattern(terms: Sequence[str]) -> str:
+    """One Java regular expression matching any of the normalized terms."""
+    parts = []
+    for term in terms:
+        pieces = term.split(" ")
+        parts.append(WHITE_SPACE.join(re.escape(p) if p else "" for p in pieces))
+    return "|".join(parts)
+
+
 def matches_any(text_col: str, terms: Sequence[str]):
     """Column: the text contains at least one of the (normalized) terms."""
     if not terms:
         return F.lit(False)
-    words = F.array(*[F.lit(t) for t in terms])
-    body = normalized_blanks(F.col(text_col))
-    return F.coalesce(F.exists(words, lambda w: F.contains(body, w)), F.lit(False))
+    return F.coalesce(F.lower(F.col(text_col)).rlike(terms_pattern(terms)), F.lit(False))
 
 
 def track_posts(posts: DataFrame, terms: Sequence[str], text: str = "text") -> DataFrame:
