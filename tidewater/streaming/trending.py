@@ -143,10 +143,9 @@ def run_tracked_posts(tracked: DataFrame, output: str, checkpoint: str, trigger:
 def trending_hashtag_counts(posts: DataFrame, terms: list[str], ts: str = "received_at", size: str = WINDOW, delay: str = ARRIVAL_DELAY) -> DataFrame:
     """Windowed hashtag counts of the posts that mention a tracked term.
 
-    The watermark is set on all posts before the keyword filter, so time moves
-    on even while no tracked post arrives.
+    The keyword filter does not use the time column, so the optimizer applies
+    it before the watermark: stream time advances with tracked posts.
     """
     from tidewater.streaming.tracking import track_posts
 
-    watermarked = posts.withWatermark(ts, delay)
-    return windowed_tag_counts(track_posts(watermarked, terms), ts=ts, size=size, delay=None)
+    return windowed_tag_counts(track_posts(posts, terms), ts=ts, size=size, delay=delay)
