@@ -115,3 +115,9 @@ def test_vector_kernel_agrees_with_sql_form(spark):
     a = pts.select("line_no", nearest_center(F.col("features"), centers).alias("n")).select("line_no", "n.*")
     b = pts.select("line_no", nearest_center_sql(F.col("features"), centers).alias("n")).select("line_no", "n.*")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_library_fit_rejects_too_few_distinct_points(spark):
+    pts = _points(spark, [(0, 0)] * 5 + [(1, 1)] * 5)
+    with pytest.raises(ValueError, match="distinct"):
+        clustering.fit_kmeans(pts, k=3, max_iter=5)

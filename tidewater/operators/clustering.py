@@ -207,7 +207,10 @@ def clustering_cost(points: DataFrame, centers: Sequence[Sequence[float]], featu
 def fit_kmeans(points: DataFrame, k: int = 100, max_iter: int = 200, seed: int = 42, features: str = "features"):
     """Fit ``pyspark.ml`` k-means (k-means|| initialization) and return the model.
 
-    Too few distinct points for k is rejected up front.
+    Null, ragged or non-finite vectors and fewer than k points are rejected
+    before fitting.  With fewer than k distinct points the library returns
+    fewer centers; that is reported as an error after the fit instead of
+    counting distinct vectors with a shuffle of every point.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -215,12 +218,13 @@ def fit_kmeans(points: DataFrame, k: int = 100, max_iter: int = 200, seed: int =
     vectors = prepare_points(points.select(array_to_vector(F.col(features)).alias("_vector"), F.col(features)))
     try:
         validate_points(vectors, k, features)
-        distinct = vectors.select(features).distinct().limit(k).count()
-        if distinct < k:
-            raise ValueError(f"{distinct} distinct points are fewer than k = {k}")
-        return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="_vector", predictionCol="cluster").fit(vectors)
+        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="_vector", predictionCol="cluster").fit(vectors)
     finally:
         vectors.unpersist()
+    found = len(model.clusterCenters())
+    if found < k:
+        raise ValueError(f"only {found} distinct points for k = {k}")
+    return model
 
 
 def model_centers(model) -> Centers:

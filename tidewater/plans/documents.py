@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.ordering import top_ranked
 from tidewater.functions.text import text_lines
+from tidewater.operators import text
 from tidewater.plans.common import table
 from tidewater.plans.posts import run_word_count_job
 from tidewater.session import scratch_path
@@ -26,6 +28,17 @@ def documents_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_word_count_job(docs, scratch_path(spark, "documents-word-count")).frequent
 
 
+def documents_mention_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(token, n)`` for corpus tokens containing ``@``: the word-count job's mention report."""
+    return text.mention_counts(table(spark, base_dir, "documents").select("text"))
+
+
+def documents_frequent_words_top10(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(rank, token, n)``: the ten most frequent corpus words among those seen more than 20 times."""
+    frequent = text.frequent_words(table(spark, base_dir, "documents").select("text"), above=20)
+    return top_ranked(frequent, [F.col("n").desc(), F.col("token").asc()], 10).select("rank", "token", "n")
+
+
 DOCUMENT_LINES_SQL = r"""
 WITH parts AS (
   SELECT doc_id, text, regexp_split_to_array(text, '\r\n|\r|\n') AS p FROM documents WHERE text IS NOT NULL AND text <> ''
@@ -43,3 +56,23 @@ WITH toks AS (
 )
 SELECT token, CAST(count(*) AS BIGINT) AS n FROM occ GROUP BY token HAVING count(*) > 20
 """
+
+DOCUMENTS_MENTION_COUNTS_SQL = r"""
+WITH toks AS (
+  SELECT list_filter(regexp_split_to_array(text, '[ \r\n]+'), lambda x: x <> '') AS t FROM documents
+), occ AS (
+  SELECT unnest(t) AS token FROM toks
+)
+SELECT token, CAST(count(*) AS BIGINT) AS n FROM occ WHERE contains(token, '@') GROUP BY token
+"""
+
+DOCUMENTS_FREQUENT_WORDS_TOP10_SQL = r"""
+WITH toks AS (
+  SELECT list_filter(regexp_split_to_array(text, '[ \r\n]+'), lambda x: x <> '') AS t FROM documents
+), occ AS (
+  SELECT unnest(t) AS token FROM toks
+)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, token) AS INTEGER) AS rank, token, n FROM (
+  SELECT token, CAST(count(*) AS BIGINT) AS n FROM occ GROUP BY token HAVING count(*) > 20
+) ORDER BY n DESC, token LIMIT 10
+"""

@@ -42,6 +42,11 @@ def post_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.word_count(_posts(spark, base_dir))
 
 
+def post_word_counts_keep_empty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(token, n)`` under the line-reader rule, where the empty token is counted too."""
+    return text.word_count(_posts(spark, base_dir), keep_empty=True)
+
+
 def post_mention_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(token, n)`` for tokens containing ``@``."""
     return text.mention_counts(_posts(spark, base_dir))
@@ -173,6 +178,10 @@ WITH parts AS (
 SELECT post_id, CAST(generate_subscripts(t, 1) AS INTEGER) AS position, unnest(t) AS token FROM toks
 """
 
+POST_WORD_COUNTS_KEEP_EMPTY_SQL = (
+    "WITH k AS (" + POST_TOKENS_KEEP_EMPTY_SQL + ") SELECT token, CAST(count(*) AS BIGINT) AS n FROM k GROUP BY token"
+)
+
 POST_WORD_COUNTS_SQL = POST_TOKENS_CTE + "SELECT token, CAST(count(*) AS BIGINT) AS n FROM occ GROUP BY token"
 
 POST_MENTION_COUNTS_SQL = POST_TOKENS_CTE + "SELECT token, CAST(count(*) AS BIGINT) AS n FROM occ WHERE contains(token, '@') GROUP BY token"
