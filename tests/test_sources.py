@@ -111,8 +111,35 @@ def test_read_lines_numbers_lines_per_file(spark, tmp_dir):
 
 def test_centroid_report_round_trip(spark, tmp_dir):
     centers = [[0.0, 0.25, 0.75], [1 / 3, 2 / 3, 0.0]]
-    centroids.write_centroid_report(spark, centers, tmp_dir, heading="test report")
+    centroids.write_centroids(spark, centers, tmp_dir, heading="test report")
     text = spark.read.text(tmp_dir).collect()
     assert text[0].value == "test report" and len(text) == 3
     back = centroids.read_centroid_report(spark, tmp_dir).orderBy("cluster").collect()
     assert [r.center for r in back] == centers
+
+
+def test_file_readers(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/counts")
+    with gzip.open(f"{tmp_dir}/counts/part-0.gz", "wt") as f:
+        f.write("a,1\nb,,2\n")
+    assert sorted((r.key, r.value, r.line_no) for r in key_counts.read_key_counts(spark, f"{tmp_dir}/counts").collect()) == [("a", 1, 1), ("b,", 2, 2)]
+    with open(f"{tmp_dir}/counts/part-1", "w") as f:
+        f.write("bad\n")
+    with pytest.raises(Exception, match="invalid key,count line"):
+        key_counts.read_key_counts(spark, f"{tmp_dir}/counts").collect()
+    assert key_counts.read_key_counts(spark, f"{tmp_dir}/counts", on_error="drop").count() == 2
+    os.makedirs(f"{tmp_dir}/dumps")
+    with gzip.open(f"{tmp_dir}/dumps/pagecounts-20200102-130000.gz", "wt") as f:
+        f.write("xx A 1 2\nbroken\n")
+    rows = pagecounts.read_pagecounts(spark, f"{tmp_dir}/dumps").collect()
+    assert [(r.project, r.title, r.views, str(r.ts)) for r in rows] == [("xx", "A", 1, "2020-01-02 13:00:00")]
+    os.makedirs(f"{tmp_dir}/matrix")
+    with gzip.open(f"{tmp_dir}/matrix/part-000.csv.gz", "wt") as f:
+        f.write("id,g1\ns1,0.5\nID,G1\ns2,n/a\n")
+    assert [(r.id, r.features) for r in feature_matrix.read_feature_matrix(spark, f"{tmp_dir}/matrix").collect()] == [("s1", [0.5])]
+    headerless = feature_matrix.drop_header(spark.createDataFrame([("f", 1, "id,g1"), ("f", 2, "x,1"), ("f", 3, "ID,G1")], "file_name string, line_no bigint, line string"))
+    assert [r.line for r in headerless.collect()] == ["x,1"]
+    os.makedirs(f"{tmp_dir}/vectors")
+    with open(f"{tmp_dir}/vectors/part-0", "w") as f:
+        f.write("k#0.25,0.75\n")
+    assert [(r.key, r.features) for r in keyed_vectors.read_keyed_vectors(spark, f"{tmp_dir}/vectors", dims=2).collect()] == [("k", [0.25, 0.75])]

@@ -80,6 +80,20 @@ def assign_clusters(points: DataFrame, centers: Sequence[Sequence[float]], featu
     return points.withColumn("_best", best).select("*", "_best.cluster", "_best.dist2").drop("_best")
 
 
+def vector_mean(df: DataFrame, key: str, features: str = "features", dims: int | None = None, *extra) -> DataFrame:
+    """``(key, n, center, extra...)``: the element-wise mean of the vectors of each key.
+
+    One aggregation with one average per dimension (plus any ``extra``
+    aggregate columns), combined inside each task before the shuffle.
+    ``dims`` defaults to the size of the first vector.
+    """
+    if dims is None:
+        first = df.select(F.size(features).alias("d")).first()
+        dims = first["d"] if first else 0
+    f = F.col(features)
+    return df.groupBy(key).agg(F.count("*").alias("n"), F.array(*[F.avg(f[i]) for i in range(dims)]).alias("center"), *extra)
+
+
 @dataclass
 class LloydStep:
     """Result of one update: new centers, points per cluster and the cost of the assignment."""
@@ -96,17 +110,12 @@ def update_centers(points: DataFrame, centers: Sequence[Sequence[float]], featur
     """
     dims = len(centers[0])
     assigned = assign_clusters(points.select(features), centers, features)
-    f = F.col(features)
-    rows = (
-        assigned.groupBy("cluster")
-        .agg(F.count("*").alias("n"), F.sum("dist2").alias("cost"), F.array(*[F.avg(f[i]) for i in range(dims)]).alias("mean"))
-        .collect()
-    )
+    rows = vector_mean(assigned, "cluster", features, dims, F.sum("dist2").alias("cost")).collect()
     new = [list(map(float, c)) for c in centers]
     sizes = [0] * len(centers)
     cost = 0.0
     for r in rows:
-        new[r["cluster"]] = list(r["mean"])
+        new[r["cluster"]] = list(r["center"])
         sizes[r["cluster"]] = r["n"]
         cost += r["cost"]
     return LloydStep(new, sizes, cost)

@@ -22,6 +22,11 @@ def hour_slot(hour: str | Column, buckets: int = 24) -> Column:
     return F.floor(h * buckets / 24).cast("int")
 
 
+def bucket_by_hour(df: DataFrame, hour: str = "hour", buckets: int = 24, name: str = "bucket") -> DataFrame:
+    """Add the time-of-day slot ``name`` of an hour-of-day column."""
+    return df.withColumn(name, hour_slot(hour, buckets))
+
+
 def bucket_profile(df: DataFrame, keys: list[str], slot: str, value: str, buckets: int = 24, features: str = "features") -> DataFrame:
     """``(keys..., features)``: per key, the mean ``value`` of the records in each
     slot (the divisor is the number of records), 0.0 for an empty slot."""

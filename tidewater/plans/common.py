@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.session import read_table
 from tidewater.sources.lines import read_lines
@@ -22,3 +23,11 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
+
+
+def read_texts(spark: SparkSession, path: str, text_col: str = "text") -> DataFrame:
+    """Texts to count words in: the ``text_col`` column of a Parquet table, or
+    one row per line of plain or gzip text files."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select(F.col(text_col).alias("text"))
+    return read_lines(spark, path).select(F.col("line").alias("text"))

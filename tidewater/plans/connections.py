@@ -16,6 +16,7 @@ from tidewater.operators import sampling
 from tidewater.operators.stats import stage_counts
 from tidewater.plans.common import table
 from tidewater.session import checkpoint_root
+from tidewater.sources.lines import read_lines
 
 FRACTION = 0.1
 FRACTION_SEED = 1234
@@ -57,17 +58,27 @@ class SamplingJobResult:
     exact_lines: list[str]
 
 
-def run_connection_sampling(spark: SparkSession, records: DataFrame) -> SamplingJobResult:
+def run_connection_sampling(spark: SparkSession, records: DataFrame, id_cols: list[str] | None = None) -> SamplingJobResult:
     """Sample 10% (kept for further work, checkpointed) and exactly 100 records,
     with the row counts before and after."""
     checkpoint_root(spark)
-    fraction = sampling.sample_fraction(records, FRACTION, FRACTION_SEED, ID).checkpoint(eager=True)
-    exact = sampling.sample_exact(records, EXACT_N, EXACT_SEED, ID)
+    ids = id_cols or ID
+    fraction = sampling.sample_fraction(records, FRACTION, FRACTION_SEED, ids).checkpoint(eager=True)
+    exact = sampling.sample_exact(records, EXACT_N, EXACT_SEED, ids)
     lines = [r["line"] for r in exact.select("line").collect()]
     counts = stage_counts(all=records, fraction=fraction, exact=exact)
     return SamplingJobResult(counts, fraction, lines)
 
 
+def connection_sampling_from_path(spark: SparkSession, path: str) -> SamplingJobResult:
+    """The sampling job over a Parquet table of ``(conn_id, line)`` or over plain
+    or gzip text files, whose records are identified by file name and line number."""
+    if path.rstrip("/").endswith(".parquet"):
+        return run_connection_sampling(spark, spark.read.parquet(path).select("conn_id", "line"))
+    lines = read_lines(spark, path, line_numbers=True)
+    return run_connection_sampling(spark, lines, id_cols=["file_name", "line_no"])
+
+
 def connection_sampling_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(stage, n)`` for all records, the 10% sample and the exact sample."""
     return run_connection_sampling(spark, _records(spark, base_dir)).counts

@@ -154,6 +154,13 @@ def run_word_count_job(docs: DataFrame, output_dir: str, text_col: str = "text",
     return WordCountResult(reloaded, mentions, reloaded.count(), output_dir)
 
 
+def word_count_job(spark: SparkSession, input_path: str, output_dir: str, single_file: bool = False, above: int = FREQUENT_ABOVE) -> WordCountResult:
+    """Word-count job over a Parquet table with a ``text`` column or over text files."""
+    from tidewater.plans.common import read_texts
+
+    return run_word_count_job(read_texts(spark, input_path), output_dir, above=above, single_file=single_file)
+
+
 # Reference SQL (DuckDB) over the same tables, used by the tests.
 POST_TOKENS_CTE = r"""
 WITH toks AS (
@@ -258,23 +265,23 @@ def _arrival_counts(posts: DataFrame) -> DataFrame:
 
 def trending_tags_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(window_start, window_end, rank, tag, n)``: top 25 tags per 5-minute arrival-time window."""
-    from tidewater.streaming.trending import rank_tags
+    from tidewater.streaming.trending import trending_tags
 
-    return rank_tags(_arrival_counts(_posts(spark, base_dir)), TREND_TOP)
+    return trending_tags(_arrival_counts(_posts(spark, base_dir)), TREND_TOP)
 
 
 def trend_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(window_start, window_end, line_no, line)``: per window a heading (line 0) and
     ``(count,tag)`` lines for its top 25 tags."""
-    from tidewater.streaming.trending import rank_tags, trend_report
+    from tidewater.streaming.trending import trending_tags, trend_report
 
-    return trend_report(rank_tags(_arrival_counts(_posts(spark, base_dir)), TREND_TOP))
+    return trend_report(trending_tags(_arrival_counts(_posts(spark, base_dir)), TREND_TOP))
 
 
 def trending_tags_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(window_start, window_end, rank, tag, n)``: top 25 tags per 5-minute creation-time
     window, counting only posts received at most one minute after their window closes."""
-    from tidewater.streaming.trending import rank_tags
+    from tidewater.streaming.trending import trending_tags
 
     posts = _posts(spark, base_dir).select("created_at", "received_at", "text")
     windowed = posts.withColumn("w", F.window("created_at", TREND_WINDOW))
@@ -283,15 +290,15 @@ def trending_tags_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = tags.groupBy("w", "tag").agg(F.count("*").alias("n")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n"
     )
-    return rank_tags(counts, TREND_TOP)
+    return trending_tags(counts, TREND_TOP)
 
 
 def trending_tags_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(window_start, window_end, rank, tag, n)``: top 25 tags of each UTC day of creation."""
-    from tidewater.streaming.trending import rank_tags, windowed_tag_counts
+    from tidewater.streaming.trending import trending_tags, windowed_tag_counts
 
     counts = windowed_tag_counts(_posts(spark, base_dir), ts="created_at", size="1 day", delay=None)
-    return rank_tags(counts, TREND_TOP)
+    return trending_tags(counts, TREND_TOP)
 
 
 TRENDING_TAGS_PER_WINDOW_SQL = POST_TOKENS_CTE + """, c AS (

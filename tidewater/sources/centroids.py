@@ -18,7 +18,7 @@ def centroid_report_lines(centers: Sequence[Sequence[float]], heading: str | Non
     return [head] + [" ".join(repr(float(v)) for v in c) for c in centers]
 
 
-def write_centroid_report(spark: SparkSession, centers: Sequence[Sequence[float]], path: str, heading: str | None = None) -> None:
+def write_centroids(spark: SparkSession, centers: Sequence[Sequence[float]], path: str, heading: str | None = None) -> None:
     """Write the report as one part file in ``path``, replacing the folder.
 
     The report has K + 1 lines, bounded by the number of clusters.

@@ -28,6 +28,16 @@ def matrix_header(lines: DataFrame) -> str:
     return row["h"]
 
 
+def drop_header(lines: DataFrame, header: str | None = None, line: str = "line") -> DataFrame:
+    """Remove every line equal to the header, ignoring case, wherever it appears.
+
+    Without ``header`` it is line 1 of the file first by name.
+    """
+    if header is None:
+        header = matrix_header(lines)
+    return lines.filter(F.lower(F.col(line)) != F.lower(F.lit(header)))
+
+
 def parse_feature_matrix(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Add ``status`` ('header', 'valid' or 'invalid'), ``id`` and ``features``."""
     if header is None:
@@ -52,6 +62,12 @@ def load_feature_matrix(lines: DataFrame, header: str | None = None) -> DataFram
     return parsed.filter(F.col("status") == "valid").select("file_name", "line_no", "id", "features")
 
 
+def read_feature_matrix(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Valid rows of the CSV files at ``path`` (folder or glob, plain or gzip) as
+    ``(file_name, line_no, id, features)``."""
+    return load_feature_matrix(read_matrix_files(spark, path))
+
+
 def feature_matrix_rejects(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Lines that are neither a header copy nor a valid row, unchanged."""
     parsed = parse_feature_matrix(lines, header)

@@ -9,11 +9,11 @@ strict mode, fail the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import int64_or_null
-from tidewater.sources.lines import write_lines
+from tidewater.sources.lines import read_lines, write_lines
 
 
 def key_and_value(line: Column) -> tuple[Column, Column]:
@@ -44,6 +44,17 @@ def load_key_counts(lines: DataFrame, line: str = "line", strict: bool = False)
     return parsed.filter(F.col("value").isNotNull())
 
 
+def read_key_counts(spark: SparkSession, path: str | list[str], on_error: str = "fail") -> DataFrame:
+    """Load ``key,count`` text files (plain or gzip) as ``(file_name, line_no, key, value)``.
+
+    ``on_error="fail"`` stops at the first invalid line; ``"drop"`` skips invalid lines.
+    """
+    if on_error not in ("fail", "drop"):
+        raise ValueError("on_error must be 'fail' or 'drop'")
+    lines = read_lines(spark, path, line_numbers=True)
+    return load_key_counts(lines, strict=on_error == "fail").select("file_name", "line_no", "key", "value")
+
+
 def key_count_rejects(lines: DataFrame, line: str = "line") -> DataFrame:
     """The lines that cannot be loaded, unchanged."""
     key, value = key_and_value(F.col(line))

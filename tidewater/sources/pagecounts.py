@@ -69,6 +69,12 @@ def load_pagecounts(lines: DataFrame) -> DataFrame:
     return parse_pagecounts(lines).filter("valid").select("file_name", "ts", "hour", "project", "title", "views", "bytes")
 
 
+def read_pagecounts(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Valid lines of the dump files at ``path`` (folder or glob, plain or gzip)
+    as ``(file_name, ts, project, title, views, bytes)``."""
+    return load_pagecounts(read_pagecount_files(spark, path)).drop("hour")
+
+
 def pagecount_rejects(lines: DataFrame) -> DataFrame:
     """Dump lines without four well-formed fields, unchanged."""
     return parse_pagecounts(lines).filter(~F.col("valid")).select(*lines.columns)

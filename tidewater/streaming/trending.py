@@ -5,7 +5,7 @@ The same transforms serve batch and streaming frames:
 * ``windowed_tag_counts`` counts tags per tumbling (or sliding) window of a
   timestamp column, with a watermark so that a stream keeps state only for
   windows that can still change;
-* ``rank_tags`` keeps the top n tags of each window (a per-window group limit);
+* ``trending_tags`` keeps the top n tags of each window (a per-window group limit);
 * ``trend_report`` renders each window as a heading and ``(count,tag)`` lines.
 
 ``run_windowed_counts`` appends each closed window once to a Parquet folder;
@@ -58,7 +58,7 @@ def windowed_tag_counts(posts: DataFrame, ts: str = "received_at", size: str = W
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n")
 
 
-def rank_tags(counts: DataFrame, n: int = TOP_TAGS) -> DataFrame:
+def trending_tags(counts: DataFrame, n: int = TOP_TAGS) -> DataFrame:
     """``(window_start, window_end, rank, tag, n)``: the n most frequent tags of each window,
     ties by tag in code-point order."""
     w = Window.partitionBy("window_start").orderBy(F.col("n").desc(), F.col("tag").asc())
@@ -96,6 +96,12 @@ def _write_by_window(df: DataFrame, path: str) -> None:
     keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_id").parquet(path)
 
 
+def write_trend_report(ranked: DataFrame, path: str) -> None:
+    """Write the report lines of ranked windows to ``path``, one partition per
+    window; rewriting a window replaces only its own partition."""
+    _write_by_window(trend_report(ranked), path)
+
+
 def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_TAGS, trigger: str | None = None) -> StreamingQuery:
     """Rank the windows closed in each micro-batch and write ``ranked/`` rows and
     ``report/`` lines under ``output``, one partition per window."""
@@ -103,10 +109,10 @@ def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_T
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        ranked = rank_tags(batch, n).persist()
+        ranked = trending_tags(batch, n).persist()
         try:
             _write_by_window(ranked, f"{output}/ranked")
-            _write_by_window(trend_report(ranked), f"{output}/report")
+            write_trend_report(ranked, f"{output}/report")
         finally:
             ranked.unpersist()
 
