@@ -6,7 +6,6 @@ import gzip
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.sources import centroids, feature_matrix, key_counts, keyed_vectors, lines, pagecounts
 

@@ -17,7 +17,7 @@ from tidewater.operators.stats import sum_by_key
 from tidewater.plans.common import read_line_table, table
 from tidewater.session import scratch_path, table_path
 from tidewater.sources import key_counts as kc
-from tidewater.sources.lines import write_lines
+from tidewater.sources.lines import read_written_lines, write_lines
 
 TOP_N = 10
 
@@ -58,7 +58,7 @@ def key_counts_export(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "key-counts-export")
     pairs = kc.load_key_counts(_lines(spark, base_dir))
     kc.write_key_counts(pairs, out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return read_written_lines(spark, out)
 
 
 @dataclass

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.ordering import top_ranked
-from tidewater.functions.text import hashtag
 from tidewater.operators import ranking, text
-from tidewater.plans.common import table
-from tidewater.sources.key_counts import write_key_counts
-from tidewater.session import scratch_path
+from tidewater.plans.common import read_texts, table
+from tidewater.session import checkpoint_root, scratch_path
+from tidewater.sources.key_counts import key_and_value, write_key_counts
+from tidewater.sources.lines import read_written_lines
+from tidewater.streaming.tracking import track_posts, tracked_term_list
+from tidewater.streaming.trending import trend_report, trending_tags, windowed_tag_counts
 
 FREQUENT_ABOVE = 20
 TOP_N = 10
@@ -110,7 +112,6 @@ def word_counts_by_lang(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tracked_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts mentioning any tracked term, case-insensitively, each post row once."""
-    from tidewater.streaming.tracking import track_posts, tracked_term_list
 
     terms = tracked_term_list(table(spark, base_dir, "tracked_terms"))
     return track_posts(_posts(spark, base_dir), terms)
@@ -139,16 +140,12 @@ def run_word_count_job(docs: DataFrame, output_dir: str, text_col: str = "text",
     saved file and the count share one scan and one shuffle.
     """
     spark = docs.sparkSession
-    from tidewater.session import checkpoint_root
-
     checkpoint_root(spark)
     counts = text.word_count(docs, text_col).checkpoint(eager=True)
     mentions = counts.filter(F.col("token").contains("@"))
     frequent = counts.filter(F.col("n") > above)
     write_key_counts(frequent, output_dir, key="token", value="n", single_file=single_file)
-    written = spark.read.text(output_dir).select(F.col("value").alias("line"))
-    from tidewater.sources.key_counts import key_and_value
-
+    written = read_written_lines(spark, output_dir)
     key, value = key_and_value(F.col("line"))
     reloaded = written.select(key.alias("token"), value.alias("n"))
     return WordCountResult(reloaded, mentions, reloaded.count(), output_dir)
@@ -156,8 +153,6 @@ def run_word_count_job(docs: DataFrame, output_dir: str, text_col: str = "text",
 
 def word_count_job(spark: SparkSession, input_path: str, output_dir: str, single_file: bool = False, above: int = FREQUENT_ABOVE) -> WordCountResult:
     """Word-count job over a Parquet table with a ``text`` column or over text files."""
-    from tidewater.plans.common import read_texts
-
     return run_word_count_job(read_texts(spark, input_path), output_dir, above=above, single_file=single_file)
 
 
@@ -258,14 +253,12 @@ EVENT_TIME_ALLOWANCE_SECONDS = 60
 
 
 def _arrival_counts(posts: DataFrame) -> DataFrame:
-    from tidewater.streaming.trending import windowed_tag_counts
 
     return windowed_tag_counts(posts, ts="received_at", size=TREND_WINDOW, delay=None)
 
 
 def trending_tags_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(window_start, window_end, rank, tag, n)``: top 25 tags per 5-minute arrival-time window."""
-    from tidewater.streaming.trending import trending_tags
 
     return trending_tags(_arrival_counts(_posts(spark, base_dir)), TREND_TOP)
 
@@ -273,7 +266,6 @@ def trending_tags_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
 def trend_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(window_start, window_end, line_no, line)``: per window a heading (line 0) and
     ``(count,tag)`` lines for its top 25 tags."""
-    from tidewater.streaming.trending import trending_tags, trend_report
 
     return trend_report(trending_tags(_arrival_counts(_posts(spark, base_dir)), TREND_TOP))
 
@@ -281,7 +273,6 @@ def trend_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def trending_tags_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(window_start, window_end, rank, tag, n)``: top 25 tags per 5-minute creation-time
     window, counting only posts received at most one minute after their window closes."""
-    from tidewater.streaming.trending import trending_tags
 
     posts = _posts(spark, base_dir).select("created_at", "received_at", "text")
     windowed = posts.withColumn("w", F.window("created_at", TREND_WINDOW))
@@ -295,7 +286,6 @@ def trending_tags_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trending_tags_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(window_start, window_end, rank, tag, n)``: top 25 tags of each UTC day of creation."""
-    from tidewater.streaming.trending import trending_tags, windowed_tag_counts
 
     counts = windowed_tag_counts(_posts(spark, base_dir), ts="created_at", size="1 day", delay=None)
     return trending_tags(counts, TREND_TOP)

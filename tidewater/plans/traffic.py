@@ -20,6 +20,7 @@ from tidewater.operators.stats import summary_stats, sum_by_key
 from tidewater.plans.common import read_line_table, table
 from tidewater.session import scratch_path, table_path
 from tidewater.sources import keyed_vectors, pagecounts
+from tidewater.sources.lines import read_written_lines
 
 HOURS = 24
 TOP_N = 10
@@ -140,7 +141,7 @@ def run_featurization(spark: SparkSession, input_path: str, output_dir: str, slo
     normalized = profiles.normalize_profiles(profiles.complete_profiles(hourly_profiles(_valid(lines), slots)))
     keyed = normalized.select(page_key().alias("key"), "features")
     keyed_vectors.write_keyed_vectors(keyed, output_dir, sep=sep)
-    written = spark.read.text(output_dir).select(F.col("value").alias("line"))
+    written = read_written_lines(spark, output_dir)
     reloaded = keyed_vectors.load_keyed_vectors(written, sep=sep, dims=slots).select("key", "features")
     return FeaturizationResult(reloaded, featurization_stages(lines, slots), output_dir)
 
