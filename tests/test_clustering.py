@@ -121,3 +121,9 @@ def test_library_fit_rejects_too_few_distinct_points(spark):
     pts = _points(spark, [(0, 0)] * 5 + [(1, 1)] * 5)
     with pytest.raises(ValueError, match="distinct"):
         clustering.fit_kmeans(pts, k=3, max_iter=5)
+
+
+def test_centers_round_trip(spark, tmp_dir):
+    centers = [[0.1, 1 / 3], [2.5e-9, -4.0]]
+    clustering.save_centers(spark, centers, f"{tmp_dir}/centers")
+    assert clustering.load_centers(spark, f"{tmp_dir}/centers") == centers

@@ -72,9 +72,10 @@ def test_ranked_windows_and_report(spark, tmp_dir):
     trending.run_trending(_counts(spark, f"{tmp_dir}/in"), f"{tmp_dir}/out", f"{tmp_dir}/ckpt", n=2).awaitTermination()
     ranked = trending.read_by_window(spark, f"{tmp_dir}/out/ranked").orderBy("window_start", "rank").collect()
     assert [(r.rank, r.tag, r.n) for r in ranked] == [(1, "red", 2), (2, "", 1), (1, "red", 1)]
-    report = trending.read_by_window(spark, f"{tmp_dir}/out/report").orderBy("window_start", "line_no").collect()
-    assert [r.line for r in report][1:3] == ["(2,red)", "(1,)"]
-    assert report[0].line.startswith("Top hashtags 2026-03-02 00:00:00")
+    first = int(DAY.timestamp())
+    report = [r.value for r in spark.read.text(f"{tmp_dir}/out/report/window_id={first}").collect()]
+    assert report[0] == "Top hashtags 2026-03-02 00:00:00 to 2026-03-02 00:05:00"
+    assert report[1:] == ["(2,red)", "(1,)"]
 
 
 def test_stream_equals_batch_for_closed_windows(spark, tmp_dir):

@@ -250,6 +250,16 @@ def score_with_model(model, points: DataFrame, features: str = "features") -> Da
     return model.transform(vectors).drop("_vector").withColumn("cluster", F.col("cluster").cast("int"))
 
 
+def save_centers(spark: SparkSession, centers: Sequence[Sequence[float]], path: str) -> None:
+    """Store centers as a Parquet table ``(cluster, center)``, replacing ``path``."""
+    centers_frame(spark, centers).write.mode("overwrite").parquet(path)
+
+
+def load_centers(spark: SparkSession, path: str) -> Centers:
+    """Centers stored by ``save_centers``, in cluster order (K rows reach the driver)."""
+    return [list(r["center"]) for r in spark.read.parquet(path).orderBy("cluster").collect()]
+
+
 def save_model(model, path: str) -> None:
     """Store a fitted library model, replacing ``path``."""
     model.write().overwrite().save(path)

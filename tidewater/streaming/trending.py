@@ -11,8 +11,9 @@ The same transforms serve batch and streaming frames:
 ``run_windowed_counts`` appends each closed window once to a Parquet folder;
 the file sink's commit log makes that exactly-once across restarts from the
 checkpoint.  ``run_trending`` ranks the windows closed in each micro-batch and
-overwrites one partition per window, so replaying a batch after a failure
-rewrites the same partitions instead of adding rows.
+overwrites one partition per window (ranked rows in Parquet, the report as
+text), so replaying a batch after a failure rewrites the same partitions
+instead of adding rows.
 """
 
 from __future__ import annotations
@@ -99,9 +100,18 @@ def _write_by_window(df: DataFrame, path: str) -> None:
 
 
 def write_trend_report(ranked: DataFrame, path: str) -> None:
-    """Write the report lines of ranked windows to ``path``, one partition per
-    window; rewriting a window replaces only its own partition."""
-    _write_by_window(trend_report(ranked), path)
+    """Write the report of each ranked window as a text file under
+    ``path/window_id=<epoch seconds>/``: the heading, then ``(count,tag)`` lines
+    in rank order.  Rewriting a window replaces only its own folder."""
+    lines = trend_report(ranked).withColumn("window_id", F.unix_seconds(F.col("window_start")))
+    ordered = lines.repartition("window_id").sortWithinPartitions("window_id", "line_no")
+    writer = ordered.select("window_id", "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("window_id").text(path)
+
+
+def read_trend_report(spark: SparkSession, path: str) -> DataFrame:
+    """Report lines written by ``write_trend_report`` as ``(window_id, line)``."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_TAGS, trigger: str | None = None) -> StreamingQuery:
