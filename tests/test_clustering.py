@@ -127,3 +127,14 @@ def test_centers_round_trip(spark, tmp_dir):
     centers = [[0.1, 1 / 3], [2.5e-9, -4.0]]
     clustering.save_centers(spark, centers, f"{tmp_dir}/centers")
     assert clustering.load_centers(spark, f"{tmp_dir}/centers") == centers
+
+
+def test_large_center_sets_travel_as_broadcast(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tidewater.functions import vectors
+
+    monkeypatch.setattr(vectors, "CLOSURE_BYTES", 0)
+    pts = _points(spark, [(0, 0), (5, 5), (9, 9)])
+    got = pts.select(vectors.nearest_center(F.col("features"), [[0.0, 0.0], [9.0, 9.0]]).alias("n")).select("n.*").collect()
+    assert [(r.cluster, r.dist2) for r in got] == [(0, 0.0), (1, 32.0), (1, 0.0)]

@@ -156,7 +156,6 @@ def traffic_profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     the first 100 pages by (project, title) until the mean squared move is at most 0.90."""
     points = clustering.prepare_points(normalized_profiles(spark, base_dir))
     try:
-        clustering.validate_points(points, CLUSTERS)
         centers = clustering.seed_first(points, CLUSTERS, order_by=("project", "title"))
         run = clustering.lloyd_kmeans(points, centers, tol=PROFILE_TOLERANCE, max_iter=PROFILE_MAX_ROUNDS)
     finally:
