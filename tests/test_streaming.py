@@ -4,6 +4,7 @@ ranking per window, restart from the checkpoint and keyword tracking."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from tidewater.streaming import trending
 from tidewater.streaming.tracking import track_posts
@@ -70,12 +71,17 @@ def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, tmp_dir):
 def test_ranked_windows_and_report(spark, tmp_dir):
     _stage(spark, f"{tmp_dir}/in", BATCHES)
     trending.run_trending(_counts(spark, f"{tmp_dir}/in"), f"{tmp_dir}/out", f"{tmp_dir}/ckpt", n=2).awaitTermination()
-    ranked = trending.read_by_window(spark, f"{tmp_dir}/out/ranked").orderBy("window_start", "rank").collect()
+    ranked = trending.read_ranked(spark, f"{tmp_dir}/out").orderBy("window_start", "rank").collect()
     assert [(r.rank, r.tag, r.n) for r in ranked] == [(1, "red", 2), (2, "", 1), (1, "red", 1)]
-    first = int(DAY.timestamp())
-    report = [r.value for r in spark.read.text(f"{tmp_dir}/out/report/window_id={first}").collect()]
-    assert report[0] == "Top hashtags 2026-03-02 00:00:00 to 2026-03-02 00:05:00"
-    assert report[1:] == ["(2,red)", "(1,)"]
+    report = []
+    for folder in sorted(os.listdir(f"{tmp_dir}/out/report"), key=lambda f: int(f.split("=")[1])):
+        for part in sorted(p for p in os.listdir(f"{tmp_dir}/out/report/{folder}") if p.startswith("part-")):
+            with open(f"{tmp_dir}/out/report/{folder}/{part}") as fh:
+                report += fh.read().splitlines()
+    assert report == [
+        "Top hashtags 2026-03-02 00:00:00 to 2026-03-02 00:05:00", "(2,red)", "(1,)",
+        "Top hashtags 2026-03-02 00:05:00 to 2026-03-02 00:10:00", "(1,red)",
+    ]
 
 
 def test_stream_equals_batch_for_closed_windows(spark, tmp_dir):

@@ -11,9 +11,9 @@ The same transforms serve batch and streaming frames:
 ``run_windowed_counts`` appends each closed window once to a Parquet folder;
 the file sink's commit log makes that exactly-once across restarts from the
 checkpoint.  ``run_trending`` ranks the windows closed in each micro-batch and
-overwrites one partition per window (ranked rows in Parquet, the report as
-text), so replaying a batch after a failure rewrites the same partitions
-instead of adding rows.
+writes them (ranked rows in Parquet, the report as text) to a folder named by
+the micro-batch id, so replaying a batch after a failure rewrites the same
+folder instead of adding rows.
 """
 
 from __future__ import annotations
@@ -94,37 +94,29 @@ def run_windowed_counts(counts: DataFrame, output: str, checkpoint: str, trigger
     return _trigger(writer, trigger).start(output)
 
 
-def _write_by_window(df: DataFrame, path: str) -> None:
-    keyed = df.withColumn("window_id", F.unix_seconds(F.col("window_start")))
-    keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_id").parquet(path)
-
-
 def write_trend_report(ranked: DataFrame, path: str) -> None:
-    """Write the report of each ranked window as a text file under
-    ``path/window_id=<epoch seconds>/``: the heading, then ``(count,tag)`` lines
-    in rank order.  Rewriting a window replaces only its own folder."""
-    lines = trend_report(ranked).withColumn("window_id", F.unix_seconds(F.col("window_start")))
-    ordered = lines.repartition("window_id").sortWithinPartitions("window_id", "line_no")
-    writer = ordered.select("window_id", "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("window_id").text(path)
-
-
-def read_trend_report(spark: SparkSession, path: str) -> DataFrame:
-    """Report lines written by ``write_trend_report`` as ``(window_id, line)``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """Write the report of ranked windows as text to ``path`` (replacing it):
+    per window the heading, then ``(count,tag)`` lines in rank order; windows in
+    time order across the part files.  A report holds at most n + 1 lines per
+    window, so its size follows the time span covered, not the data volume."""
+    lines = trend_report(ranked).orderBy("window_start", "line_no").select("line")
+    lines.write.mode("overwrite").text(path)
 
 
 def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_TAGS, trigger: str | None = None) -> StreamingQuery:
-    """Rank the windows closed in each micro-batch and write ``ranked/`` rows and
-    ``report/`` lines under ``output``, one partition per window."""
+    """Rank the windows closed in each micro-batch and write ``ranked/`` rows
+    (Parquet) and ``report/`` lines (text) under ``output``, in a folder per
+    micro-batch, ``batch_id=<id>``.
+
+    A micro-batch replayed after a failure covers the same input, so rewriting
+    its folder leaves exactly one copy of each window.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         ranked = trending_tags(batch, n).persist()
         try:
-            _write_by_window(ranked, f"{output}/ranked")
-            write_trend_report(ranked, f"{output}/report")
+            ranked.write.mode("overwrite").parquet(f"{output}/ranked/batch_id={batch_id}")
+            write_trend_report(ranked, f"{output}/report/batch_id={batch_id}")
         finally:
             ranked.unpersist()
 
@@ -132,9 +124,9 @@ def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_T
     return _trigger(writer, trigger).start()
 
 
-def read_by_window(spark: SparkSession, path: str) -> DataFrame:
-    """Read rows written per window by ``run_trending``, without the partition column."""
-    return spark.read.parquet(path).drop("window_id")
+def read_ranked(spark: SparkSession, output: str) -> DataFrame:
+    """Ranked rows written by ``run_trending`` under ``output``."""
+    return spark.read.parquet(f"{output}/ranked").drop("batch_id")
 
 
 def tracked_posts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
