@@ -100,3 +100,18 @@ def test_tracked_posts_match_case_insensitively_across_blanks(spark):
     )
     got = sorted(r.post_id for r in track_posts(posts, ["open data", "nightmarket"]).collect())
     assert got == [1, 2]
+
+
+def test_long_term_lists_match_like_short_ones(spark, monkeypatch):
+    from tidewater.streaming import tracking
+
+    # Made-up posts.
+    posts = spark.createDataFrame(
+        [(1, "Open\n  Data day"), (2, "NIGHTMARKET tonight"), (3, "nothing here"), (4, None), (5, "été à Paris"), (6, "")],
+        "post_id int, text string",
+    )
+    terms = ["open data", "nightmarket", "été", "a.b"]
+    short = sorted(r.post_id for r in track_posts(posts, terms).collect())
+    monkeypatch.setattr(tracking, "REGEX_TERMS", 0)
+    long = sorted(r.post_id for r in track_posts(posts, terms).collect())
+    assert short == long == [1, 2, 5]

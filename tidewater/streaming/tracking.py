@@ -3,10 +3,15 @@
 Matching is case-insensitive substring matching after every run of white space
 is replaced by one space, so ``open data`` also matches ``Open  data``.  The
 term list is small by nature (stream filters accept a few hundred keywords), is
-read once and travels in the plan as one regular expression: the quoted terms,
-with each blank replaced by "a run of white space", joined by ``|``.  Each post
-is lower-cased and scanned once, in batch and streaming plans alike, without a
-join.
+read once and travels with the plan, so the same filter runs in batch and
+streaming plans without a join:
+
+* up to ``REGEX_TERMS`` terms become one regular expression (the quoted terms,
+  each blank replaced by "a run of white space", joined by ``|``) run on the
+  lower-cased post inside the JVM;
+* longer lists would make that expression cost time proportional to the number
+  of terms for every character, so the post is normalized in the JVM and an
+  Aho-Corasick automaton, in an Arrow-batched UDF, finds any term in one pass.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +28,8 @@ from tidewater.functions.text import WHITE_SPACE, normalized_blanks
 
 # Largest accepted number of tracked terms; the list is carried in every task's plan.
 MAX_TERMS = 10_000
+# Term lists up to this size are matched with one regular expression.
+REGEX_TERMS = 100
 
 
 def tracked_term_list(terms: DataFrame, term: str = "term") -> list[str]:
@@ -40,11 +49,37 @@ def terms_pattern(terms: Sequence[str]) -> str:
     return "|".join(parts)
 
 
+def _automaton_matcher(terms: list[str]):
+    """A self-contained batch function: does each normalized text hold a term?"""
+
+    def contains_any(texts: pd.Series) -> pd.Series:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for i, term in enumerate(terms):
+            automaton.add_word(term, i)
+        automaton.make_automaton()
+
+        def hit(text) -> bool:
+            if text is None or text != text:
+                return False
+            for _ in automaton.iter(text):
+                return True
+            return False
+
+        return texts.map(hit).astype(bool)
+
+    return contains_any
+
+
 def matches_any(text_col: str, terms: Sequence[str]):
     """Column: the text contains at least one of the (normalized) terms."""
     if not terms:
         return F.lit(False)
-    return F.coalesce(F.lower(F.col(text_col)).rlike(terms_pattern(terms)), F.lit(False))
+    if len(terms) <= REGEX_TERMS:
+        return F.coalesce(F.lower(F.col(text_col)).rlike(terms_pattern(terms)), F.lit(False))
+    matcher = F.pandas_udf(_automaton_matcher(list(terms)), "boolean")
+    return matcher(normalized_blanks(F.col(text_col)))
 
 
 def track_posts(posts: DataFrame, terms: Sequence[str], text: str = "text") -> DataFrame:
