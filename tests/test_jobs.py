@@ -98,8 +98,8 @@ def test_top_totals_job_writes_snapshots(spark, sf001, tmp_dir):
 
 
 def test_posts_word_count_job_writes_one_file(spark, sf001, tmp_dir):
-    result = posts.run_word_count_job(spark.read.parquet(table_path(sf001, "posts")), tmp_dir, single_file=True)
-    parts = [f for f in os.listdir(tmp_dir) if f.startswith("part-")]
+    result = posts.run_word_count_job(spark.read.parquet(table_path(sf001, "posts")), f"{tmp_dir}/words", single_file=True)
+    parts = [f for f in os.listdir(f"{tmp_dir}/words") if f.startswith("part-")]
     assert len(parts) == 1 and result.n_frequent == posts.post_frequent_words(spark, sf001).count()
     assert result.mentions.filter(~F.col("token").contains("@")).count() == 0
 

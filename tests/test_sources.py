@@ -80,15 +80,15 @@ def test_keyed_vectors_parse_and_reject(spark):
 def test_keyed_vectors_round_trip_is_bit_exact(spark, tmp_dir):
     vals = [0.1, 1 / 3, 1e-300, 123456789.123456789, -0.0, 2.5e-7]
     df = spark.createDataFrame([("p q", vals)], "key string, features array<double>")
-    keyed_vectors.write_keyed_vectors(df, tmp_dir)
-    back = keyed_vectors.load_keyed_vectors(spark.read.text(tmp_dir).withColumnRenamed("value", "line"), dims=len(vals)).first()
+    keyed_vectors.write_keyed_vectors(df, f"{tmp_dir}/out")
+    back = keyed_vectors.load_keyed_vectors(spark.read.text(f"{tmp_dir}/out").withColumnRenamed("value", "line"), dims=len(vals)).first()
     assert back.key == "p q" and back.features == vals
 
 
 def test_keyed_vectors_reject_key_with_separator(spark, tmp_dir):
     df = spark.createDataFrame([("a#b", [1.0])], "key string, features array<double>")
     with pytest.raises(Exception, match="separator"):
-        keyed_vectors.write_keyed_vectors(df, tmp_dir)
+        keyed_vectors.write_keyed_vectors(df, f"{tmp_dir}/out")
 
 
 def test_read_lines_numbers_lines_per_file(spark, tmp_dir):
@@ -110,10 +110,10 @@ def test_read_lines_numbers_lines_per_file(spark, tmp_dir):
 
 def test_centroid_report_round_trip(spark, tmp_dir):
     centers = [[0.0, 0.25, 0.75], [1 / 3, 2 / 3, 0.0]]
-    centroids.write_centroids(spark, centers, tmp_dir, heading="test report")
-    text = spark.read.text(tmp_dir).collect()
+    centroids.write_centroids(spark, centers, f"{tmp_dir}/report", heading="test report")
+    text = spark.read.text(f"{tmp_dir}/report").collect()
     assert text[0].value == "test report" and len(text) == 3
-    back = centroids.read_centroid_report(spark, tmp_dir).orderBy("cluster").collect()
+    back = centroids.read_centroid_report(spark, f"{tmp_dir}/report").orderBy("cluster").collect()
     assert [r.center for r in back] == centers
 
 
@@ -142,3 +142,12 @@ def test_file_readers(spark, tmp_dir):
     with open(f"{tmp_dir}/vectors/part-0", "w") as f:
         f.write("k#0.25,0.75\n")
     assert [(r.key, r.features) for r in keyed_vectors.read_keyed_vectors(spark, f"{tmp_dir}/vectors", dims=2).collect()] == [("k", [0.25, 0.75])]
+
+
+def test_writers_refuse_an_existing_folder_unless_replacing(spark, tmp_dir):
+    df = key_counts.load_key_counts(_lines(spark, ["a,1"]))
+    key_counts.write_key_counts(df, f"{tmp_dir}/out")
+    with pytest.raises(Exception, match="already exists"):
+        key_counts.write_key_counts(df, f"{tmp_dir}/out")
+    key_counts.write_key_counts(key_counts.load_key_counts(_lines(spark, ["b,2"])), f"{tmp_dir}/out", replace=True)
+    assert [r.value for r in spark.read.text(f"{tmp_dir}/out").collect()] == ["b,2"]

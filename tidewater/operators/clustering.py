@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.vectors import nearest_center
 from tidewater.operators.sampling import sample_exact, seeded_uniform
+from tidewater.sources.lines import write_mode
 
 Centers = list[list[float]]
 
@@ -250,9 +251,10 @@ def score_with_model(model, points: DataFrame, features: str = "features") -> Da
     return model.transform(vectors).drop("_vector").withColumn("cluster", F.col("cluster").cast("int"))
 
 
-def save_centers(spark: SparkSession, centers: Sequence[Sequence[float]], path: str) -> None:
-    """Store centers as a Parquet table ``(cluster, center)``, replacing ``path``."""
-    centers_frame(spark, centers).write.mode("overwrite").parquet(path)
+def save_centers(spark: SparkSession, centers: Sequence[Sequence[float]], path: str, replace: bool = False) -> None:
+    """Store centers as a Parquet table ``(cluster, center)`` (an existing
+    ``path`` is replaced only with ``replace``)."""
+    centers_frame(spark, centers).write.mode(write_mode(replace)).parquet(path)
 
 
 def load_centers(spark: SparkSession, path: str) -> Centers:
@@ -260,9 +262,12 @@ def load_centers(spark: SparkSession, path: str) -> Centers:
     return [list(r["center"]) for r in spark.read.parquet(path).orderBy("cluster").collect()]
 
 
-def save_model(model, path: str) -> None:
-    """Store a fitted library model, replacing ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model, path: str, replace: bool = False) -> None:
+    """Store a fitted library model (an existing ``path`` is replaced only with ``replace``)."""
+    writer = model.write()
+    if replace:
+        writer = writer.overwrite()
+    writer.save(path)
 
 
 def load_model(path: str):

@@ -17,7 +17,7 @@ from tidewater.operators.stats import sum_by_key
 from tidewater.plans.common import read_line_table, table
 from tidewater.session import scratch_path, table_path
 from tidewater.sources import key_counts as kc
-from tidewater.sources.lines import read_written_lines, write_lines
+from tidewater.sources.lines import read_written_lines, write_lines, write_mode
 
 TOP_N = 10
 
@@ -36,10 +36,11 @@ def key_counts_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantine_key_counts(_lines(spark, base_dir), scratch_path(spark, "key-counts-quarantine"))
 
 
-def quarantine_key_counts(lines: DataFrame, folder: str) -> DataFrame:
-    """Write the invalid lines to ``folder`` (Parquet, replacing it) and return them read back."""
+def quarantine_key_counts(lines: DataFrame, folder: str, replace: bool = False) -> DataFrame:
+    """Write the invalid lines to ``folder`` (Parquet; an existing folder is
+    replaced only with ``replace``) and return them read back."""
     rejects = kc.key_count_rejects(lines).select("file_name", "line_no", "line")
-    rejects.write.mode("overwrite").parquet(folder)
+    rejects.write.mode(write_mode(replace)).parquet(folder)
     return lines.sparkSession.read.parquet(folder)
 
 
@@ -78,32 +79,32 @@ def _load_with_count(lines: DataFrame, strict: bool) -> tuple[DataFrame, int]:
     return parsed.filter(F.col("value").isNotNull()), invalid
 
 
-def _totals_with_snapshots(spark: SparkSession, input_path: str, output_dir: str, strict: bool) -> tuple[DataFrame, int, dict[str, str]]:
+def _totals_with_snapshots(spark: SparkSession, input_path: str, output_dir: str, strict: bool, replace: bool) -> tuple[DataFrame, int, dict[str, str]]:
     """Parse, snapshot the pairs and the per-key totals as ``(key,n)`` lines, and
     return the totals read back from their Parquet snapshot (computed once)."""
     pairs, invalid = _load_with_count(read_line_table(spark, input_path), strict)
     snaps = {"pairs": f"{output_dir}/pairs", "totals": f"{output_dir}/totals", "totals_table": f"{output_dir}/totals_table"}
-    write_lines(pairs.select(kc.key_count_line(F.col("key"), F.col("value"), "tuple").alias("line")), snaps["pairs"])
-    sum_by_key(pairs, "key", "value").write.mode("overwrite").parquet(snaps["totals_table"])
+    write_lines(pairs.select(kc.key_count_line(F.col("key"), F.col("value"), "tuple").alias("line")), snaps["pairs"], replace=replace)
+    sum_by_key(pairs, "key", "value").write.mode(write_mode(replace)).parquet(snaps["totals_table"])
     totals = spark.read.parquet(snaps["totals_table"])
-    write_lines(totals.select(kc.key_count_line(F.col("key"), F.col("total"), "tuple").alias("line")), snaps["totals"])
+    write_lines(totals.select(kc.key_count_line(F.col("key"), F.col("total"), "tuple").alias("line")), snaps["totals"], replace=replace)
     return totals, invalid, snaps
 
 
-def run_top_totals(spark: SparkSession, input_path: str, output_dir: str, n: int = TOP_N, strict: bool = False) -> TopNResult:
+def run_top_totals(spark: SparkSession, input_path: str, output_dir: str, n: int = TOP_N, strict: bool = False, replace: bool = False) -> TopNResult:
     """Top-N job: sum per key and rank the n largest rows, ties by key.
 
     Writes the parsed pairs to ``output_dir/pairs`` and the totals to
     ``output_dir/totals`` as ``(key,n)`` lines.
     """
-    totals, invalid, snaps = _totals_with_snapshots(spark, input_path, output_dir, strict)
+    totals, invalid, snaps = _totals_with_snapshots(spark, input_path, output_dir, strict, replace)
     return TopNResult(ranking.top_n(totals, "key", "total", n, sum_keys=False), invalid, snaps)
 
 
-def run_top_distinct_totals(spark: SparkSession, input_path: str, output_dir: str, n: int = TOP_N, strict: bool = False) -> TopNResult:
+def run_top_distinct_totals(spark: SparkSession, input_path: str, output_dir: str, n: int = TOP_N, strict: bool = False, replace: bool = False) -> TopNResult:
     """Top-N job over distinct totals: each of the n largest distinct totals once,
     with the greatest key holding it.  Writes the same snapshots as ``run_top_totals``."""
-    totals, invalid, snaps = _totals_with_snapshots(spark, input_path, output_dir, strict)
+    totals, invalid, snaps = _totals_with_snapshots(spark, input_path, output_dir, strict, replace)
     return TopNResult(ranking.top_distinct_values(totals, "key", "total", n), invalid, snaps)
 
 

@@ -49,7 +49,7 @@ class MatrixModelResult:
     invalid_lines: int
 
 
-def run_matrix_kmeans(spark: SparkSession, input_path: str, model_path: str, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED) -> MatrixModelResult:
+def run_matrix_kmeans(spark: SparkSession, input_path: str, model_path: str, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED, replace: bool = False) -> MatrixModelResult:
     """Fit library k-means to the valid rows, save the model, reload it and
     measure the cost at its centers.  ``input_path`` is a line table or a folder
     of (gzip) CSV files."""
@@ -59,7 +59,7 @@ def run_matrix_kmeans(spark: SparkSession, input_path: str, model_path: str, k:
         invalid = parsed.filter(F.col("status") == "invalid").count()
         points = parsed.filter(F.col("status") == "valid").select("file_name", "line_no", "id", "features")
         model = clustering.fit_kmeans(points, k, max_iter, seed)
-        clustering.save_model(model, model_path)
+        clustering.save_model(model, model_path, replace=replace)
         reloaded = clustering.load_model(model_path)
         centers = clustering.model_centers(reloaded)
         cost = clustering.clustering_cost(points, centers).first()["wssse"]

@@ -132,9 +132,10 @@ class WordCountResult:
         self.output = output
 
 
-def run_word_count_job(docs: DataFrame, output_dir: str, text_col: str = "text", above: int = FREQUENT_ABOVE, single_file: bool = False) -> WordCountResult:
+def run_word_count_job(docs: DataFrame, output_dir: str, text_col: str = "text", above: int = FREQUENT_ABOVE, single_file: bool = False, replace: bool = False) -> WordCountResult:
     """Count every token once, report mention tokens, save frequent words as
-    ``token,n`` lines in ``output_dir`` (replacing it) and count them.
+    ``token,n`` lines in ``output_dir`` (an existing folder is replaced only
+    with ``replace``) and count them.
 
     The counts are computed once and checkpointed, so the mention report, the
     saved file and the count share one scan and one shuffle.
@@ -144,16 +145,16 @@ def run_word_count_job(docs: DataFrame, output_dir: str, text_col: str = "text",
     counts = text.word_count(docs, text_col).checkpoint(eager=True)
     mentions = counts.filter(F.col("token").contains("@"))
     frequent = counts.filter(F.col("n") > above)
-    write_key_counts(frequent, output_dir, key="token", value="n", single_file=single_file)
+    write_key_counts(frequent, output_dir, key="token", value="n", single_file=single_file, replace=replace)
     written = read_written_lines(spark, output_dir)
     key, value = key_and_value(F.col("line"))
     reloaded = written.select(key.alias("token"), value.alias("n"))
     return WordCountResult(reloaded, mentions, reloaded.count(), output_dir)
 
 
-def word_count_job(spark: SparkSession, input_path: str, output_dir: str, single_file: bool = False, above: int = FREQUENT_ABOVE) -> WordCountResult:
+def word_count_job(spark: SparkSession, input_path: str, output_dir: str, single_file: bool = False, above: int = FREQUENT_ABOVE, replace: bool = False) -> WordCountResult:
     """Word-count job over a Parquet table with a ``text`` column or over text files."""
-    return run_word_count_job(read_texts(spark, input_path), output_dir, above=above, single_file=single_file)
+    return run_word_count_job(read_texts(spark, input_path), output_dir, above=above, single_file=single_file, replace=replace)
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests.

@@ -52,7 +52,7 @@ def parse_pagecounts(spark: SparkSession, base_dir: str) -> DataFrame:
 def pagecounts_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invalid dump lines ``(file_name, line)``, also written to a quarantine folder."""
     folder = scratch_path(spark, "pagecounts-quarantine")
-    pagecounts.pagecount_rejects(_lines(spark, base_dir)).select("file_name", "line").write.mode("overwrite").parquet(folder)
+    pagecounts.pagecount_rejects(_lines(spark, base_dir)).select("file_name", "line").write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -134,13 +134,14 @@ class FeaturizationResult:
     output: str
 
 
-def run_featurization(spark: SparkSession, input_path: str, output_dir: str, slots: int = HOURS, sep: str = keyed_vectors.DEFAULT_SEPARATOR) -> FeaturizationResult:
-    """Dump lambda lines: hourly lambda profiles: lambda complete: normalized, saved as
-    ``project title<sep>v1,...`` lines in ``output_dir`` (replacing it)."""
+def run_featurization(spark: SparkSession, input_path: str, output_dir: str, slots: int = HOURS, sep: str = keyed_vectors.DEFAULT_SEPARATOR, replace: bool = False) -> FeaturizationResult:
+    """Dump lines -> hourly profiles -> complete -> normalized, saved as
+    ``project title<sep>v1,...`` lines in ``output_dir`` (an existing folder
+    is replaced only with ``replace``)."""
     lines = read_line_table(spark, input_path) if input_path.endswith(".parquet") else pagecounts.read_pagecount_files(spark, input_path)
     normalized = profiles.normalize_profiles(profiles.complete_profiles(hourly_profiles(_valid(lines), slots)))
     keyed = normalized.select(page_key().alias("key"), "features")
-    keyed_vectors.write_keyed_vectors(keyed, output_dir, sep=sep)
+    keyed_vectors.write_keyed_vectors(keyed, output_dir, sep=sep, replace=replace)
     written = read_written_lines(spark, output_dir)
     reloaded = keyed_vectors.load_keyed_vectors(written, sep=sep, dims=slots).select("key", "features")
     return FeaturizationResult(reloaded, featurization_stages(lines, slots), output_dir)

@@ -18,14 +18,13 @@ def centroid_report_lines(centers: Sequence[Sequence[float]], heading: str | Non
     return [head] + [" ".join(repr(float(v)) for v in c) for c in centers]
 
 
-def write_centroids(spark: SparkSession, centers: Sequence[Sequence[float]], path: str, heading: str | None = None) -> None:
-    """Write the report as one part file in ``path``, replacing the folder.
-
-    The report has K + 1 lines, bounded by the number of clusters.
-    """
+def write_centroids(spark: SparkSession, centers: Sequence[Sequence[float]], path: str, heading: str | None = None, replace: bool = False) -> None:
+    """Write the report as one part file in the folder ``path`` (replaced only
+    with ``replace``).  The report has K + 1 lines, bounded by the number of
+    clusters."""
     lines = centroid_report_lines(centers, heading)
     df = spark.createDataFrame(list(enumerate(lines)), "pos int, line string")
-    write_lines(df.repartition(1).sortWithinPartitions("pos"), path)
+    write_lines(df.repartition(1).sortWithinPartitions("pos"), path, replace=replace)
 
 
 def read_centroid_report(spark: SparkSession, path: str) -> DataFrame:

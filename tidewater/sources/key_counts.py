@@ -71,6 +71,6 @@ def key_count_line(key: Column, value: Column, style: str = "plain") -> Column:
     raise ValueError(f"unknown style {style!r}; use 'plain' or 'tuple'")
 
 
-def write_key_counts(df: DataFrame, path: str, key: str = "key", value: str = "value", style: str = "plain", single_file: bool = False) -> None:
-    """Save pairs as text lines in ``path``, replacing the folder."""
-    write_lines(df.select(key_count_line(F.col(key), F.col(value), style).alias("line")), path, single_file=single_file)
+def write_key_counts(df: DataFrame, path: str, key: str = "key", value: str = "value", style: str = "plain", single_file: bool = False, replace: bool = False) -> None:
+    """Save pairs as text lines in the folder ``path`` (replaced only with ``replace``)."""
+    write_lines(df.select(key_count_line(F.col(key), F.col(value), style).alias("line")), path, single_file=single_file, replace=replace)

@@ -43,16 +43,24 @@ def read_lines(spark: SparkSession, path: str | list[str], line_numbers: bool =
     return numbered.select("file_name", line_no.alias("line_no"), "line")
 
 
-def write_lines(df: DataFrame, path: str, line: str = "line", single_file: bool = False, compression: str | None = None) -> None:
-    """Write one text line per row to ``path``, replacing the folder.
+def write_mode(replace: bool) -> str:
+    """Save mode of every writer: an existing folder is an error unless the
+    caller asks to replace it."""
+    return "overwrite" if replace else "errorifexists"
 
-    ``single_file`` shuffles the finished lines into one partition so that one
-    part file is written; the work before the write stays parallel.
+
+def write_lines(df: DataFrame, path: str, line: str = "line", single_file: bool = False, compression: str | None = None, replace: bool = False) -> None:
+    """Write one text line per row to the folder ``path``.
+
+    An existing folder is an error unless ``replace`` is set, in which case it
+    is replaced.  ``single_file`` shuffles the finished lines into one
+    partition so that one part file is written; the work before the write
+    stays parallel.
     """
     out = df.select(F.col(line).cast("string").alias("value"))
     if single_file:
         out = out.repartition(1)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode(write_mode(replace))
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)

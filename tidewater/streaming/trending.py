@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.text import extract_hashtags
 from tidewater.session import read_table, scratch_path
+from tidewater.sources.lines import write_mode
 from tidewater.streaming.tracking import track_posts, tracked_term_list
 
 WINDOW = "5 minutes"
@@ -94,13 +95,14 @@ def run_windowed_counts(counts: DataFrame, output: str, checkpoint: str, trigger
     return _trigger(writer, trigger).start(output)
 
 
-def write_trend_report(ranked: DataFrame, path: str) -> None:
-    """Write the report of ranked windows as text to ``path`` (replacing it):
+def write_trend_report(ranked: DataFrame, path: str, replace: bool = False) -> None:
+    """Write the report of ranked windows as text to the folder ``path``
+    (replaced only with ``replace``):
     per window the heading, then ``(count,tag)`` lines in rank order; windows in
     time order across the part files.  A report holds at most n + 1 lines per
     window, so its size follows the time span covered, not the data volume."""
     lines = trend_report(ranked).orderBy("window_start", "line_no").select("line")
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode(write_mode(replace)).text(path)
 
 
 def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_TAGS, trigger: str | None = None) -> StreamingQuery:
@@ -108,15 +110,16 @@ def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_T
     (Parquet) and ``report/`` lines (text) under ``output``, in a folder per
     micro-batch, ``batch_id=<id>``.
 
-    A micro-batch replayed after a failure covers the same input, so rewriting
-    its folder leaves exactly one copy of each window.
+    A micro-batch replayed after a failure covers the same input, so the
+    stream rewrites the folder it wrote for that batch id, leaving exactly one
+    copy of each window.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         ranked = trending_tags(batch, n).persist()
         try:
             ranked.write.mode("overwrite").parquet(f"{output}/ranked/batch_id={batch_id}")
-            write_trend_report(ranked, f"{output}/report/batch_id={batch_id}")
+            write_trend_report(ranked, f"{output}/report/batch_id={batch_id}", replace=True)
         finally:
             ranked.unpersist()
 
