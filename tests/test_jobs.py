@@ -132,3 +132,11 @@ def test_trend_report_lines_match_ranked_windows(spark, sf001):
         expected |= {(int(start.timestamp()), rank, f"({n},{tag})") for rank, tag, n in rows}
     got = {(int(r.window_start.timestamp()), r.line_no, r.line) for r in posts.trend_report_lines(spark, sf001).collect()}
     assert got == expected
+
+
+def test_matrix_load_reports_skipped_lines(spark, sf001):
+    loaded = matrix.load_matrix(spark, table_path(sf001, "matrix_lines"))
+    assert loaded.rows.count() == matrix.parse_feature_matrix(spark, sf001).count()
+    assert loaded.invalid_lines == matrix.feature_matrix_rejects(spark, sf001).count()
+    files = spark.read.parquet(table_path(sf001, "matrix_lines")).select("file_name").distinct().count()
+    assert loaded.header_lines >= files

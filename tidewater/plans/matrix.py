@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import clustering
 from tidewater.plans.common import read_line_table, table
-from tidewater.session import scratch_path, table_path
+from tidewater.session import checkpoint_root, scratch_path, table_path
 from tidewater.sources import feature_matrix
 
 K = 100
@@ -38,6 +38,29 @@ def feature_matrix_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_matrix.feature_matrix_rejects(_lines(spark, base_dir)).select("file_name", "line_no", "line")
 
 
+@dataclass
+class MatrixLoad:
+    """Valid rows (checkpointed) with the numbers of invalid lines and header copies."""
+
+    rows: DataFrame
+    invalid_lines: int
+    header_lines: int
+
+
+def load_matrix(spark: SparkSession, input_path: str) -> MatrixLoad:
+    """Load a feature matrix from a line table or a folder of (gzip) CSV files,
+    skipping invalid lines and counting them.
+
+    The parsed lines are checkpointed once; the counts come from a grouping by
+    status with three rows.
+    """
+    checkpoint_root(spark)
+    parsed = feature_matrix.parse_feature_matrix(read_line_table(spark, input_path)).checkpoint(eager=True)
+    counts = dict(parsed.groupBy("status").count().collect())
+    rows = parsed.filter(F.col("status") == "valid").select("file_name", "line_no", "id", "features")
+    return MatrixLoad(rows, counts.get("invalid", 0), counts.get("header", 0))
+
+
 @dataclass
 class MatrixModelResult:
     """The fitted (reloaded) model, its centers, the cost at those centers and the model path."""
