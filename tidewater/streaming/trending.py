@@ -70,9 +70,14 @@ def trending_tags(counts: DataFrame, n: int = TOP_TAGS) -> DataFrame:
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "tag", "n")
 
 
+def utc_text(ts: Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+
+
 def report_heading(start: Column, end: Column) -> Column:
-    fmt = "yyyy-MM-dd HH:mm:ss"
-    return F.concat(F.lit("Top hashtags "), F.date_format(start, fmt), F.lit(" to "), F.date_format(end, fmt))
+    """Heading line of one window's report, times in UTC."""
+    return F.concat(F.lit("Top hashtags "), utc_text(start), F.lit(" to "), utc_text(end))
 
 
 def trend_report(ranked: DataFrame) -> DataFrame:
