@@ -8,6 +8,9 @@ casts only text that passed.  ``\\z`` is used instead of ``$`` because Java's
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,7 +34,17 @@ def finite_double_or_null(text: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
-def finite_doubles_or_null(fields: Column) -> Column:
-    """Parse an array of number texts (blanks trimmed); null if any entry is not finite."""
-    values = F.transform(fields, lambda s: finite_double_or_null(F.trim(s)))
-    return F.when(F.forall(values, lambda v: v.isNotNull()), values)
+def finite_doubles_or_null(fields: Column, n: int | None = None) -> Column:
+    """Parse an array of number texts (blanks trimmed); null if any entry is not finite.
+
+    With a known length ``n`` (null also when the array has another length),
+    each entry gets its own expression, so the whole parse is compiled into
+    the stage's generated code; without it, higher-order functions handle any
+    length.
+    """
+    if n is None:
+        values = F.transform(fields, lambda s: finite_double_or_null(F.trim(s)))
+        return F.when(F.forall(values, lambda v: v.isNotNull()), values)
+    parsed = [finite_double_or_null(F.trim(F.get(fields, i))) for i in range(n)]
+    complete = functools.reduce(operator.and_, [v.isNotNull() for v in parsed], F.size(fields) == n)
+    return F.when(complete, F.array(*parsed))

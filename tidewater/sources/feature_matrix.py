@@ -46,7 +46,7 @@ def parse_feature_matrix(lines: DataFrame, header: str | None = None) -> DataFra
     line = F.col("line")
     fields = F.split(line, ",", -1)
     is_header = F.lower(line) == F.lower(F.lit(header))
-    features = F.when(F.size(fields) == n_fields, finite_doubles_or_null(F.slice(fields, 2, n_fields - 1)))
+    features = F.when(F.size(fields) == n_fields, finite_doubles_or_null(F.slice(fields, 2, n_fields - 1), n_fields - 1))
     status = F.when(is_header, "header").when(features.isNotNull(), "valid").otherwise("invalid")
     return lines.select(
         "*",
