@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
@@ -138,3 +140,26 @@ def test_large_center_sets_travel_as_broadcast(spark, monkeypatch):
     pts = _points(spark, [(0, 0), (5, 5), (9, 9)])
     got = pts.select(vectors.nearest_center(F.col("features"), [[0.0, 0.0], [9.0, 9.0]]).alias("n")).select("n.*").collect()
     assert [(r.cluster, r.dist2) for r in got] == [(0, 0.0), (1, 32.0), (1, 0.0)]
+
+
+def test_worker_functions_do_not_need_this_package(tmp_dir):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tidewater.functions.vectors import nearest_batch_function
+    from tidewater.streaming.tracking import _automaton_matcher
+
+    payload = cloudpickle.dumps((nearest_batch_function([[0.0, 0.0], [9.0, 9.0]]), _automaton_matcher(["a b"])))
+    script = (
+        "import sys, pandas as pd, numpy as np\n"
+        "from pyspark import cloudpickle\n"
+        "nearest, match = cloudpickle.loads(sys.stdin.buffer.read())\n"
+        "out = nearest(pd.Series([np.array([1.0, 1.0]), np.array([8.0, 9.0])]))\n"
+        "print([int(v) for v in out['cluster']], [bool(v) for v in match(pd.Series(['x a b', 'ab', None]))])\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], input=payload, capture_output=True, cwd=tmp_dir, env=env, timeout=120)
+    assert done.returncode == 0, done.stderr.decode()
+    assert done.stdout.decode().strip() == "[0, 1] [True, False, False]"
