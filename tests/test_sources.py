@@ -15,6 +15,7 @@ def _lines(spark, values, file_name="f"):
 
 
 def test_key_counts_split_at_last_comma(spark):
+    # Made-up lines, most of them malformed on purpose.
     df = _lines(spark, ["x,,7", "x,seven", "x, 7", "x,7.0", "x,", "x", "", ",5", "k,-3", "big,99999999999999999999", "t,7\r"])
     got = [(r.key, r.value) for r in key_counts.load_key_counts(df).orderBy("line_no").collect()]
     assert got == [("x,", 7), ("", 5), ("k", -3)]
@@ -38,6 +39,7 @@ def test_key_counts_round_trip(spark, tmp_dir):
 
 
 def test_pagecount_lines(spark):
+    # Made-up dump lines, several malformed on purpose.
     name = "dumps/pagecounts-20200102-130000.gz"
     df = spark.createDataFrame(
         [(name, "xx A 1 2"), (name, "  en  B  3 4 "), (name, "en\tC 1 2"), (name, "en D - 2"), (name, ""), (name, "en E 1"), (name, "en F 99999999999999999999 1")],
@@ -50,6 +52,7 @@ def test_pagecount_lines(spark):
 
 
 def test_feature_matrix_headers_and_rejects(spark):
+    # Made-up matrix lines with header copies and malformed rows.
     df = spark.createDataFrame(
         [
             ("a.csv", 1, "id,g1,g2"),
@@ -70,6 +73,7 @@ def test_feature_matrix_headers_and_rejects(spark):
 
 
 def test_keyed_vectors_parse_and_reject(spark):
+    # Made-up vector lines, all but the first malformed on purpose.
     good = "k 1#" + ",".join(["0.5"] * 23 + [" 1e-3 "])
     df = _lines(spark, [good, "k#" + ",".join(["1"] * 23), "k," + ",".join(["1"] * 24), "k#" + ",".join(["NaN"] + ["1"] * 23), "k#", "a#b#" + ",".join(["1"] * 24)])
     loaded = keyed_vectors.load_keyed_vectors(df).collect()
@@ -118,6 +122,7 @@ def test_centroid_report_round_trip(spark, tmp_dir):
 
 
 def test_file_readers(spark, tmp_dir):
+    # Made-up files, some lines malformed on purpose.
     os.makedirs(f"{tmp_dir}/counts")
     with gzip.open(f"{tmp_dir}/counts/part-0.gz", "wt") as f:
         f.write("a,1\nb,,2\n")
