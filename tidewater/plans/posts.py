@@ -9,6 +9,8 @@ code points.  Each query takes the folder holding a ``posts`` table.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,7 +114,6 @@ def word_counts_by_lang(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tracked_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts mentioning any tracked term, case-insensitively, each post row once."""
-
     terms = tracked_term_list(table(spark, base_dir, "tracked_terms"))
     return track_posts(_posts(spark, base_dir), terms)
 
@@ -122,14 +123,15 @@ def posts_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_word_count_job(_posts(spark, base_dir), scratch_path(spark, "posts-word-count"), single_file=True).frequent
 
 
+@dataclass
 class WordCountResult:
-    """Outputs of a word-count job: frequent words (read back), mentions and their number."""
+    """Outputs of a word-count job: frequent words (read back from the saved
+    file), the mention report, the number of frequent words and the folder."""
 
-    def __init__(self, frequent: DataFrame, mentions: DataFrame, n_frequent: int, output: str):
-        self.frequent = frequent
-        self.mentions = mentions
-        self.n_frequent = n_frequent
-        self.output = output
+    frequent: DataFrame
+    mentions: DataFrame
+    n_frequent: int
+    output: str
 
 
 def run_word_count_job(docs: DataFrame, output_dir: str, text_col: str = "text", above: int = FREQUENT_ABOVE, single_file: bool = False, replace: bool = False) -> WordCountResult:
