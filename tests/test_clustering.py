@@ -151,15 +151,38 @@ def test_worker_functions_do_not_need_this_package(tmp_dir):
     from tidewater.functions.vectors import nearest_batch_function
     from tidewater.streaming.tracking import _automaton_matcher
 
-    payload = cloudpickle.dumps((nearest_batch_function([[0.0, 0.0], [9.0, 9.0]]), _automaton_matcher(["a b"])))
+    from tidewater.functions.vectors import partial_sums_function
+
+    centers = [[0.0, 0.0], [9.0, 9.0]]
+    payload = cloudpickle.dumps((nearest_batch_function(centers), _automaton_matcher(["a b"]), partial_sums_function(centers)))
     script = (
-        "import sys, pandas as pd, numpy as np\n"
+        "import sys, pandas as pd, numpy as np, pyarrow as pa\n"
         "from pyspark import cloudpickle\n"
-        "nearest, match = cloudpickle.loads(sys.stdin.buffer.read())\n"
+        "nearest, match, partials = cloudpickle.loads(sys.stdin.buffer.read())\n"
         "out = nearest(pd.Series([np.array([1.0, 1.0]), np.array([8.0, 9.0])]))\n"
-        "print([int(v) for v in out['cluster']], [bool(v) for v in match(pd.Series(['x a b', 'ab', None]))])\n"
+        "batch = pa.RecordBatch.from_pydict({'f': [[1.0, 1.0], [8.0, 9.0], [2.0, 0.0]]})\n"
+        "sums = next(partials(iter([batch]))).to_pydict()\n"
+        "print([int(v) for v in out['cluster']], [bool(v) for v in match(pd.Series(['x a b', 'ab', None]))], sums['n'], sums['s0'])\n"
     )
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", script], input=payload, capture_output=True, cwd=tmp_dir, env=env, timeout=120)
     assert done.returncode == 0, done.stderr.decode()
-    assert done.stdout.decode().strip() == "[0, 1] [True, False, False]"
+    assert done.stdout.decode().strip() == "[0, 1] [True, False, False] [2, 1] [3.0, 8.0]"
+
+
+def test_partition_sums_step_equals_grouped_means(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(500, 4))
+    pts = _points(spark, data.tolist()).repartition(6)
+    centers = data[:5].tolist() + [[50.0, 50.0, 50.0, 50.0]]
+    step = clustering.update_centers(pts, centers)
+    assigned = clustering.assign_clusters(pts, centers)
+    means = {r.cluster: (r.n, r.center) for r in clustering.vector_mean(assigned, "cluster").collect()}
+    for i, c in enumerate(step.centers):
+        if i in means:
+            assert step.sizes[i] == means[i][0]
+            assert np.allclose(c, means[i][1], rtol=1e-12, atol=1e-12)
+        else:
+            assert step.sizes[i] == 0 and c == centers[i]
+    cost = assigned.agg({"dist2": "sum"}).first()[0]
+    assert step.cost == pytest.approx(cost, rel=1e-12)

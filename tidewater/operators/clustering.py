@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.vectors import nearest_center
+from tidewater.functions.vectors import nearest_center, partial_sums_function, partial_sums_schema
 from tidewater.operators.sampling import sample_exact, seeded_uniform
 from tidewater.sources.lines import write_mode
 
@@ -107,16 +107,20 @@ class LloydStep:
 def update_centers(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features") -> LloydStep:
     """One Lloyd step: each center moves to the mean of its points; an empty one stays.
 
-    One aggregation keyed by cluster; K rows reach the driver.
+    Each partition assigns its points and sums them per cluster in one pass
+    (``mapInArrow``), so at most K rows per partition are shuffled; the K
+    merged rows reach the driver, which divides sums by counts.
     """
     dims = len(centers[0])
-    assigned = assign_clusters(points.select(features), centers, features)
-    rows = vector_mean(assigned, "cluster", features, dims, F.sum("dist2").alias("cost")).collect()
+    partials = points.select(features).mapInArrow(partial_sums_function(centers), partial_sums_schema(dims))
+    totals = partials.groupBy("cluster").agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)]
+    )
     new = [list(map(float, c)) for c in centers]
     sizes = [0] * len(centers)
     cost = 0.0
-    for r in rows:
-        new[r["cluster"]] = list(r["center"])
+    for r in totals.collect():
+        new[r["cluster"]] = [r[f"s{j}"] / r["n"] for j in range(dims)]
         sizes[r["cluster"]] = r["n"]
         cost += r["cost"]
     return LloydStep(new, sizes, cost)
