@@ -104,6 +104,17 @@ class LloydStep:
     cost: float
 
 
+def cluster_partials(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features") -> DataFrame:
+    """``(cluster, n, cost, s0..)`` per non-empty cluster: point counts, summed
+    squared distances and per-dimension sums, merged from at most K rows per
+    partition."""
+    dims = len(centers[0])
+    partials = points.select(features).mapInArrow(partial_sums_function(centers), partial_sums_schema(dims))
+    return partials.groupBy("cluster").agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)]
+    )
+
+
 def update_centers(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features") -> LloydStep:
     """One Lloyd step: each center moves to the mean of its points; an empty one stays.
 
@@ -112,10 +123,7 @@ def update_centers(points: DataFrame, centers: Sequence[Sequence[float]], featur
     merged rows reach the driver, which divides sums by counts.
     """
     dims = len(centers[0])
-    partials = points.select(features).mapInArrow(partial_sums_function(centers), partial_sums_schema(dims))
-    totals = partials.groupBy("cluster").agg(
-        F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)]
-    )
+    totals = cluster_partials(points, centers, features)
     new = [list(map(float, c)) for c in centers]
     sizes = [0] * len(centers)
     cost = 0.0
@@ -195,7 +203,7 @@ def lloyd_kmeans(points: DataFrame, centers: Sequence[Sequence[float]], tol: flo
 def cluster_sizes(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features") -> DataFrame:
     """``(cluster, n)`` for every cluster 0..K-1, empty ones included."""
     spark = points.sparkSession
-    counts = assign_clusters(points.select(features), centers, features).groupBy("cluster").agg(F.count("*").alias("n"))
+    counts = cluster_partials(points, centers, features).select("cluster", "n")
     all_clusters = spark.range(len(centers)).select(F.col("id").cast("int").alias("cluster"))
     return F.broadcast(all_clusters).join(counts, "cluster", "left").select("cluster", F.coalesce("n", F.lit(0)).alias("n"))
 
@@ -214,8 +222,8 @@ def cluster_examples(assigned: DataFrame, n: int = 10, order_by: Sequence[str] =
 
 def clustering_cost(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features") -> DataFrame:
     """One row ``(wssse)``: sum of squared distances to the nearest center."""
-    assigned = assign_clusters(points.select(features), centers, features)
-    return assigned.agg(F.coalesce(F.sum("dist2"), F.lit(0.0)).alias("wssse"))
+    totals = cluster_partials(points, centers, features)
+    return totals.agg(F.coalesce(F.sum("cost"), F.lit(0.0)).alias("wssse"))
 
 
 def fit_kmeans(points: DataFrame, k: int = 100, max_iter: int = 200, seed: int = 42, features: str = "features"):
