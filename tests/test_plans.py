@@ -57,3 +57,13 @@ def test_per_group_limit_before_the_shuffle(spark, sf001):
 def test_assigning_points_needs_no_shuffle(spark, sf001):
     text = tree(plan(profile_vectors.cluster_assignment(spark, sf001)))
     assert "Exchange" not in text and "ArrowEvalPython" in text
+
+
+def test_lloyd_step_shuffles_only_per_partition_sums(spark):
+    from tidewater.operators.clustering import cluster_partials
+
+    pts = spark.createDataFrame([(1, [0.0, 1.0]), (2, [5.0, 5.0])], "id int, features array<double>")
+    text = tree(plan(cluster_partials(pts, [[0.0, 0.0], [5.0, 5.0]])))
+    lines = [line.strip("+- *").split(" (")[0] for line in text.splitlines() if "(" in line]
+    assert "MapInArrow" in lines and "ArrowEvalPython" not in lines
+    assert lines.index("Exchange") < lines.index("MapInArrow")
