@@ -127,9 +127,8 @@ def test_trend_report_lines_match_ranked_windows(spark, sf001):
     for start, end, rank, tag, n in ranked:
         by_window.setdefault((start, end), []).append((rank, tag, n))
     for (start, end), rows in by_window.items():
-        head = f"Top hashtags {start:%Y-%m-%d %H:%M:%S} to {end:%Y-%m-%d %H:%M:%S}"
-        expected.add((int(start.timestamp()), 0, head))
-        expected |= {(int(start.timestamp()), rank, f"({n},{tag})") for rank, tag, n in rows}
+        expected.add((int(start.timestamp()), 1, "Top 25 hashtags:"))
+        expected |= {(int(start.timestamp()), rank + 1, f"({n},{tag})") for rank, tag, n in rows}
     got = {(int(r.window_start.timestamp()), r.line_no, r.line) for r in posts.trend_report_lines(spark, sf001).collect()}
     assert got == expected
 

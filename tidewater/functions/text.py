@@ -73,12 +73,3 @@ def hashtag(token: str | Column) -> Column:
     """
     t = _col(token)
     return F.when(t.startswith("#"), F.lower(F.substr(t, F.lit(2))))
-
-
-# ASCII white space: space, tab, LF, vertical tab, form feed, CR.
-WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
-
-
-def normalized_blanks(text: str | Column) -> Column:
-    """Lower-cased text with every run of ASCII white space replaced by one space."""
-    return F.lower(F.regexp_replace(_col(text), WHITE_SPACE, " "))

@@ -25,6 +25,7 @@ from tidewater.streaming.trending import trend_report, trending_tags, windowed_t
 
 FREQUENT_ABOVE = 20
 TOP_N = 10
+TRACKED_COLUMNS = ["post_id", "created_at", "received_at", "user_id", "text"]
 
 
 def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,9 +114,10 @@ def word_counts_by_lang(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tracked_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Posts mentioning any tracked term, case-insensitively, each post row once."""
+    """``(post_id, created_at, received_at, user_id, text)`` of every post row whose
+    lower-cased text contains a lower-cased tracked term."""
     terms = tracked_term_list(table(spark, base_dir, "tracked_terms"))
-    return track_posts(_posts(spark, base_dir), terms)
+    return track_posts(_posts(spark, base_dir), terms).select(*TRACKED_COLUMNS)
 
 
 def posts_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,14 +238,9 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, user_id) AS INTEGER) AS rank, us
 
 WORD_COUNTS_BY_LANG_SQL = POST_TOKENS_CTE + "SELECT lang, token, CAST(count(*) AS BIGINT) AS n FROM occ GROUP BY lang, token"
 
-TRACKED_POSTS_SQL = r"""
-SELECT p.* FROM posts p
-WHERE EXISTS (
-  SELECT 1 FROM tracked_terms t
-  WHERE t.term <> ''
-    AND contains(lower(regexp_replace(p.text, '[ \t\n\x0B\f\r]+', ' ', 'g')),
-                 lower(regexp_replace(t.term, '[ \t\n\x0B\f\r]+', ' ', 'g')))
-)
+TRACKED_POSTS_SQL = """
+SELECT p.post_id, p.created_at, p.received_at, p.user_id, p.text FROM posts p
+WHERE EXISTS (SELECT 1 FROM tracked_terms t WHERE contains(lower(p.text), lower(t.term)))
 """
 
 POSTS_WORD_COUNT_JOB_SQL = POST_FREQUENT_WORDS_SQL
@@ -267,10 +264,10 @@ def trending_tags_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trend_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(window_start, window_end, line_no, line)``: per window a heading (line 0) and
-    ``(count,tag)`` lines for its top 25 tags."""
-
-    return trend_report(trending_tags(_arrival_counts(_posts(spark, base_dir)), TREND_TOP))
+    """``(window_start, line_no, line)``: per window the heading ``Top 25 hashtags:``
+    (line 1), then ``(count,tag)`` lines for its top 25 tags."""
+    ranked = trending_tags(_arrival_counts(_posts(spark, base_dir)), TREND_TOP)
+    return trend_report(ranked, TREND_TOP).select("window_start", "line_no", "line")
 
 
 def trending_tags_event_time(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ from tidewater.functions.ordering import top_ranked
 from tidewater.operators import clustering, profiles, ranking
 from tidewater.operators.stats import summary_stats, sum_by_key
 from tidewater.plans.common import read_line_table, table
-from tidewater.session import scratch_path, table_path
+from tidewater.session import checkpoint_root, scratch_path, table_path
 from tidewater.sources import keyed_vectors, pagecounts
-from tidewater.sources.lines import read_written_lines
+from tidewater.sources.lines import write_mode
 
 HOURS = 24
 TOP_N = 10
@@ -116,8 +116,10 @@ def top_projects_distinct_totals(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def views_summary_by_project(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(project, n, mean, stdev, max, min)`` of the views of each project's lines."""
-    return summary_stats(_valid(_lines(spark, base_dir)), "views", by=["project"])
+    """``(project, n, mean, stdev, max, min)`` of the views of each project's lines;
+    max and min stay 64-bit integers."""
+    stats = summary_stats(_valid(_lines(spark, base_dir)), "views", by=["project"])
+    return stats.withColumn("max", F.col("max").cast("bigint")).withColumn("min", F.col("min").cast("bigint"))
 
 
 def page_key(project: str = "project", title: str = "title"):
@@ -134,17 +136,24 @@ class FeaturizationResult:
     output: str
 
 
-def run_featurization(spark: SparkSession, input_path: str, output_dir: str, slots: int = HOURS, sep: str = keyed_vectors.DEFAULT_SEPARATOR, replace: bool = False) -> FeaturizationResult:
+def run_featurization(spark: SparkSession, input_path: str, output_dir: str, slots: int = HOURS, sep: str = ",", replace: bool = False) -> FeaturizationResult:
     """Dump lines -> hourly profiles -> complete -> normalized, saved as
-    ``project title<sep>v1,...`` lines in ``output_dir`` (an existing folder
-    is replaced only with ``replace``)."""
+    ``project title<sep>v1,...,vn`` lines in ``output_dir`` (an existing folder
+    is replaced only with ``replace``); invalid lines are set aside with their
+    file name in ``output_dir + "_rejects"``.
+
+    The profiles are checkpointed once, then written and returned, so the file
+    and the returned rows come from one computation.  With the default comma
+    separator a title holding a comma is written as is; pass ``sep="#"`` for
+    files that load back unambiguously.
+    """
+    checkpoint_root(spark)
     lines = read_line_table(spark, input_path) if input_path.endswith(".parquet") else pagecounts.read_pagecount_files(spark, input_path)
     normalized = profiles.normalize_profiles(profiles.complete_profiles(hourly_profiles(_valid(lines), slots)))
-    keyed = normalized.select(page_key().alias("key"), "features")
-    keyed_vectors.write_keyed_vectors(keyed, output_dir, sep=sep, replace=replace)
-    written = read_written_lines(spark, output_dir)
-    reloaded = keyed_vectors.load_keyed_vectors(written, sep=sep, dims=slots).select("key", "features")
-    return FeaturizationResult(reloaded, featurization_stages(lines, slots), output_dir)
+    keyed = normalized.select(page_key().alias("key"), "features").checkpoint(eager=True)
+    keyed_vectors.write_keyed_vectors(keyed, output_dir, sep=sep, replace=replace, strict_key=sep != ",")
+    pagecounts.pagecount_rejects(lines).select("file_name", "line").write.mode(write_mode(replace)).parquet(output_dir + "_rejects")
+    return FeaturizationResult(keyed, featurization_stages(lines, slots), output_dir)
 
 
 def traffic_featurization_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,7 +236,7 @@ SELECT CAST(row_number() OVER (ORDER BY total DESC) AS INTEGER) AS rank, project
 
 VIEWS_SUMMARY_BY_PROJECT_SQL = VALID_PAGECOUNTS_CTE + """
 SELECT project, CAST(count(views) AS BIGINT) AS n, avg(views) AS mean, stddev_pop(views) AS stdev,
-       CAST(max(views) AS DOUBLE) AS max, CAST(min(views) AS DOUBLE) AS min
+       max(views) AS max, min(views) AS min
 FROM v GROUP BY project
 """
 

@@ -1,17 +1,16 @@
 """Keyword tracking: keep posts that mention any tracked term.
 
-Matching is case-insensitive substring matching after every run of white space
-is replaced by one space, so ``open data`` also matches ``Open  data``.  The
-term list is small by nature (stream filters accept a few hundred keywords), is
-read once and travels with the plan, so the same filter runs in batch and
-streaming plans without a join:
-
-* up to ``REGEX_TERMS`` terms become one regular expression (the quoted terms,
-  each blank replaced by "a run of white space", joined by ``|``) run on the
-  lower-cased post inside the JVM;
+A post matches when its text, lower-cased, contains a term, lower-cased, as a
+substring; terms are used as stored (inner spaces included) and no accent or
+Unicode normalization is applied.  The term list is small by nature (stream
+filters accept a few hundred keywords), is read once and travels with the
+plan, so the same filter runs in batch and streaming plans without a join:
+
+* up to ``REGEX_TERMS`` terms become one regular expression of the quoted
+  terms joined by ``|``, run on the lower-cased post inside the JVM;
 * longer lists would make that expression cost time proportional to the number
-  of terms for every character, so the post is normalized in the JVM and an
-  Aho-Corasick automaton, in an Arrow-batched UDF, finds any term in one pass.
+  of terms for every character, so an Aho-Corasick automaton in an
+  Arrow-batched UDF finds any term in one pass over the lower-cased post.
 """
 
 from __future__ import annotations
@@ -20,12 +19,9 @@ import re
 from collections.abc import Sequence
 
 import pandas as pd
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import WHITE_SPACE, normalized_blanks
-
 # Largest accepted number of tracked terms; the list is carried in every task's plan.
 MAX_TERMS = 10_000
 # Term lists up to this size are matched with one regular expression.
@@ -33,24 +29,20 @@ REGEX_TERMS = 100
 
 
 def tracked_term_list(terms: DataFrame, term: str = "term") -> list[str]:
-    """Distinct, non-empty tracked terms, normalized; fails above ``MAX_TERMS``."""
-    rows = terms.select(normalized_blanks(F.col(term)).alias("t")).filter("t IS NOT NULL AND t <> ''").distinct().limit(MAX_TERMS + 1).collect()
+    """Distinct tracked terms, lower-cased; fails above ``MAX_TERMS``."""
+    rows = terms.select(F.lower(F.col(term)).alias("t")).filter("t IS NOT NULL").distinct().limit(MAX_TERMS + 1).collect()
     if len(rows) > MAX_TERMS:
         raise ValueError(f"more than {MAX_TERMS} tracked terms")
     return sorted(r["t"] for r in rows)
 
 
 def terms_pattern(terms: Sequence[str]) -> str:
-    """One Java regular expression matching any of the normalized terms."""
-    parts = []
-    for term in terms:
-        pieces = term.split(" ")
-        parts.append(WHITE_SPACE.join(re.escape(p) if p else "" for p in pieces))
-    return "|".join(parts)
+    """One Java regular expression matching any of the (lower-cased) terms literally."""
+    return "|".join(re.escape(t) for t in terms)
 
 
 def _automaton_matcher(terms: list[str]):
-    """A self-contained batch function: does each normalized text hold a term?"""
+    """A self-contained batch function: does each lower-cased text hold a term?"""
 
     def contains_any(texts: pd.Series) -> pd.Series:
         import ahocorasick
@@ -73,13 +65,13 @@ def _automaton_matcher(terms: list[str]):
 
 
 def matches_any(text_col: str, terms: Sequence[str]):
-    """Column: the text contains at least one of the (normalized) terms."""
+    """Column: the lower-cased text contains at least one of the lower-cased terms."""
     if not terms:
         return F.lit(False)
     if len(terms) <= REGEX_TERMS:
         return F.coalesce(F.lower(F.col(text_col)).rlike(terms_pattern(terms)), F.lit(False))
     matcher = F.pandas_udf(_automaton_matcher(list(terms)), "boolean")
-    return matcher(normalized_blanks(F.col(text_col)))
+    return F.coalesce(matcher(F.lower(F.col(text_col))), F.lit(False))
 
 
 def track_posts(posts: DataFrame, terms: Sequence[str], text: str = "text") -> DataFrame:

@@ -32,6 +32,8 @@ WINDOW = "5 minutes"
 # reaches the stream up to ten minutes later, so state is kept fifteen minutes.
 ARRIVAL_DELAY = "15 minutes"
 TOP_TAGS = 25
+# Micro-batch interval of the long-running jobs.
+MICRO_BATCH = "5 seconds"
 
 
 def post_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
@@ -70,50 +72,45 @@ def trending_tags(counts: DataFrame, n: int = TOP_TAGS) -> DataFrame:
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "tag", "n")
 
 
-def utc_text(ts: Column) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
-
-
-def report_heading(start: Column, end: Column) -> Column:
-    """Heading line of one window's report, times in UTC."""
-    return F.concat(F.lit("Top hashtags "), utc_text(start), F.lit(" to "), utc_text(end))
-
-
-def trend_report(ranked: DataFrame) -> DataFrame:
-    """``(window_start, window_end, line_no, line)``: line 0 is the heading, then
-    one ``(count,tag)`` line per rank."""
-    body = ranked.select("window_start", "window_end", F.col("rank").alias("line_no"), F.concat(F.lit("("), F.col("n").cast("string"), F.lit(","), F.col("tag"), F.lit(")")).alias("line"))
-    heads = ranked.filter(F.col("rank") == 1).select("window_start", "window_end", F.lit(0).alias("line_no"), report_heading(F.col("window_start"), F.col("window_end")).alias("line"))
+def trend_report(ranked: DataFrame, n: int = TOP_TAGS) -> DataFrame:
+    """``(window_start, window_end, line_no, line)``: per window, line 1 is the
+    heading ``Top <n> hashtags:`` and line r + 1 is ``(count,tag)`` for rank r."""
+    body = ranked.select(
+        "window_start", "window_end", (F.col("rank") + 1).alias("line_no"),
+        F.concat(F.lit("("), F.col("n").cast("string"), F.lit(","), F.col("tag"), F.lit(")")).alias("line"),
+    )
+    heads = ranked.filter(F.col("rank") == 1).select("window_start", "window_end", F.lit(1).alias("line_no"), F.lit(f"Top {n} hashtags:").alias("line"))
     return heads.unionByName(body)
 
 
-def _trigger(writer, trigger: str | None):
-    if trigger is None or trigger == "availableNow":
+def _trigger(writer, trigger: str):
+    """``"availableNow"`` processes what is there and stops; any other value is
+    a processing-time interval such as ``"5 seconds"``."""
+    if trigger == "availableNow":
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
 
 
-def run_windowed_counts(counts: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+def run_windowed_counts(counts: DataFrame, output: str, checkpoint: str, trigger: str = MICRO_BATCH) -> StreamingQuery:
     """Append every closed window's counts to Parquet files in ``output``."""
     writer = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start(output)
 
 
-def write_trend_report(ranked: DataFrame, path: str, replace: bool = False) -> None:
+def write_trend_report(ranked: DataFrame, path: str, replace: bool = False, n: int = TOP_TAGS) -> None:
     """Write the report of ranked windows as text to the folder ``path``
     (replaced only with ``replace``):
     per window the heading, then ``(count,tag)`` lines in rank order; windows in
     time order across the part files.  A report holds at most n + 1 lines per
     window, so its size follows the time span covered, not the data volume."""
-    lines = trend_report(ranked).orderBy("window_start", "line_no").select("line")
+    lines = trend_report(ranked, n).orderBy("window_start", "line_no").select("line")
     lines.write.mode(write_mode(replace)).text(path)
 
 
-def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_TAGS, trigger: str | None = None) -> StreamingQuery:
+def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_TAGS, trigger: str = MICRO_BATCH, echo: bool = True) -> StreamingQuery:
     """Rank the windows closed in each micro-batch and write ``ranked/`` rows
     (Parquet) and ``report/`` lines (text) under ``output``, in a folder per
-    micro-batch, ``batch_id=<id>``.
+    micro-batch, ``batch_id=<id>``; with ``echo`` the reports are also printed.
 
     A micro-batch replayed after a failure covers the same input, so the
     stream rewrites the folder it wrote for that batch id, leaving exactly one
@@ -124,7 +121,11 @@ def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_T
         ranked = trending_tags(batch, n).persist()
         try:
             ranked.write.mode("overwrite").parquet(f"{output}/ranked/batch_id={batch_id}")
-            write_trend_report(ranked, f"{output}/report/batch_id={batch_id}", replace=True)
+            write_trend_report(ranked, f"{output}/report/batch_id={batch_id}", replace=True, n=n)
+            if echo:
+                # The report has at most n + 1 lines per window closed in this batch.
+                for row in trend_report(ranked, n).orderBy("window_start", "line_no").select("line").toLocalIterator():
+                    print(row["line"])
         finally:
             ranked.unpersist()
 
@@ -144,13 +145,15 @@ def tracked_posts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     terms = tracked_term_list(read_table(spark, base_dir, "tracked_terms"))
     posts = post_stream(spark, base_dir, glob="posts.parquet")
     folder = scratch_path(spark, "tracked-posts-stream")
-    query = run_tracked_posts(track_posts(posts, terms), f"{folder}/data", f"{folder}/checkpoint")
+    tracked = track_posts(posts, terms).select("post_id", "created_at", "received_at", "user_id", "text")
+    query = run_tracked_posts(tracked, f"{folder}/data", f"{folder}/checkpoint", trigger="availableNow")
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/data")
 
 
-def run_tracked_posts(tracked: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Append tracked posts to Parquet files in ``output``."""
+def run_tracked_posts(tracked: DataFrame, output: str, checkpoint: str, trigger: str = MICRO_BATCH) -> StreamingQuery:
+    """Append tracked posts to Parquet files in ``output``; the checkpoint makes
+    a restart add no row twice."""
     writer = tracked.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start(output)
 
