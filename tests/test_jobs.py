@@ -139,3 +139,10 @@ def test_matrix_load_reports_skipped_lines(spark, sf001):
     assert loaded.invalid_lines == matrix.feature_matrix_rejects(spark, sf001).count()
     files = spark.read.parquet(table_path(sf001, "matrix_lines")).select("file_name").distinct().count()
     assert loaded.header_lines >= files
+
+
+def test_late_posts_are_the_ones_the_event_time_ranking_drops(spark, sf001):
+    all_posts = spark.read.parquet(table_path(sf001, "posts"))
+    late = posts.late_posts(all_posts).count()
+    assert late == duck(sf001).sql(posts.LATE_POSTS_COUNT_SQL).fetchall()[0][0]
+    assert 0 < late < all_posts.count()

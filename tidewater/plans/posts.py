@@ -284,6 +284,14 @@ def trending_tags_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return trending_tags(counts, TREND_TOP)
 
 
+def late_posts(posts: DataFrame) -> DataFrame:
+    """Posts received more than the allowance after their 5-minute creation-time
+    window closed: the rows the event-time ranking drops as late."""
+    windowed = posts.withColumn("_w", F.window("created_at", TREND_WINDOW))
+    limit = F.unix_micros(F.col("_w.end")) + EVENT_TIME_ALLOWANCE_SECONDS * 1_000_000
+    return windowed.filter(F.unix_micros(F.col("received_at")) > limit).drop("_w")
+
+
 def trending_tags_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(window_start, window_end, rank, tag, n)``: top 25 tags of each UTC day of creation."""
 
@@ -320,3 +328,8 @@ SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, CAST(rank AS I
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS rank FROM c
 ) WHERE rank <= 25
 """
+
+LATE_POSTS_COUNT_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS n FROM posts
+WHERE epoch_us(received_at) > epoch_us(to_timestamp(floor(epoch(created_at) / 300) * 300 + 300)) + 60000000
+"""
