@@ -44,11 +44,15 @@ def _span_list(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count_kind(kind: str) -> Column:
+    return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where documents hold personal data: counts by kind, and all spans as kind:start:end."""
     field = personal_data.train_personal_data(personal_data.example_table(spark))
     found = personal_data.find_personal_data(read_table(spark, base_dir, "documents"), field)
-    counts = [F.size(F.filter("exact", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    counts = [_count_kind(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, _digest(_span_list("exact")).alias("base_sha256"), _span_list("spans").alias("spans"))
 
 
