@@ -40,7 +40,7 @@ from tidewater.session import scratch_path
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: Shingles are counted in this many buckets, which gives their order; it affects speed only.
-BUCKET_BITS = 18
+BUCKET_BITS = 20
 BUCKET_ROWS = 64
 HIGHEST_LEVEL = 6
 #: Classes that a task compares at once.
@@ -225,8 +225,9 @@ def _screen(threshold: Threshold):
             if group.num_rows < 2:
                 continue
             keys, sizes, levels = (group.column(n).to_numpy() for n in ("key", "size", "level"))
-            sketches = [np.frombuffer(s, np.uint64) for s in group.column("sketch").to_pylist()]
-            shared = Overlaps([np.asarray(t, np.int64) for t in group.column("tokens").to_pylist()])
+            sketches = [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("sketch")]
+            tokens = group.column("tokens").combine_chunks()
+            shared = Overlaps(np.split(tokens.flatten().to_numpy(), np.cumsum(tokens.value_lengths().to_numpy())[:-1]))
 
             def near(member: int, free: np.ndarray) -> np.ndarray:
                 matches = shared.of(member)[free]
@@ -319,8 +320,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, id_col:
     # Groups with the same members are looked at once.
     members = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("x"), F.sum(F.xxhash64("key", F.lit(1)) % (1 << 31)).alias("y")]
     groups = postings.groupBy("token").agg(*members).where("n > 1").groupBy("n", "x", "y").agg(F.min("token").alias("token"))
+    # Two bytes tell shingles apart well enough here: a confusion only adds a candidate.
+    short = (F.col("token") % (1 << 15)).cast("short")
     about = signed.where("level IS NOT NULL").select("key", "size", "level", "sketch").dropDuplicates(["key"])
-    about = about.join(postings.groupBy("key").agg(F.collect_list("token").alias("tokens")), "key")
+    about = about.join(postings.groupBy("key").agg(F.collect_list(short).alias("tokens")), "key")
     grouped = _in_parts(postings.join(groups.select("token"), "token"), "token", "key").join(about, "key")
     close = map_batches(_together(grouped, "token"), _screen(threshold), "a bigint, b bigint")
     families = connected_components(close).select(F.col("node").alias("key"), F.col("root").alias("family"))

@@ -65,7 +65,10 @@ def pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.flatnonzero(width == w)
         if w:
             raw = rest[at].astype("<u4").view(np.uint8).reshape(-1, 4)
-            packed = np.packbits(np.unpackbits(raw, axis=1, count=int(w), bitorder="little").reshape(len(at), -1), axis=1, bitorder="little")
+            if w % 8 == 0:  # whole bytes need no packing
+                packed = raw[:, : w // 8].reshape(len(at), -1)
+            else:
+                packed = np.packbits(np.unpackbits(raw, axis=1, count=int(w), bitorder="little").reshape(len(at), -1), axis=1, bitorder="little")
             out[starts[at][:, None] + HEADER + np.arange(packed.shape[1])] = packed
     block, position = np.nonzero(over)
     if len(block):
@@ -89,8 +92,10 @@ def unpack_blocks(payload: np.ndarray, starts: np.ndarray) -> np.ndarray:
             continue
         at = np.flatnonzero(width == w)
         packed = payload[starts[at][:, None] + HEADER + np.arange(int(w) * BLOCK // 8)]
-        bits = np.unpackbits(packed, axis=1, bitorder="little").reshape(-1, int(w))
-        raw = np.packbits(bits, axis=1, bitorder="little")
+        if w % 8 == 0:
+            raw = packed.reshape(-1, w // 8)
+        else:
+            raw = np.packbits(np.unpackbits(packed, axis=1, bitorder="little").reshape(-1, int(w)), axis=1, bitorder="little")
         wide = np.zeros((len(raw), 4), np.uint8)
         wide[:, : raw.shape[1]] = raw
         out[at] = wide.view("<u4").reshape(len(at), BLOCK)
