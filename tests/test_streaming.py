@@ -112,3 +112,19 @@ def test_long_term_lists_match_like_short_ones(spark, monkeypatch):
     monkeypatch.setattr(tracking, "REGEX_TERMS", 0)
     long = sorted(r.post_id for r in track_posts(posts, terms).collect())
     assert short == long == [1, 2, 5]
+
+
+def test_term_lists_of_any_length_and_empty_terms(spark):
+    posts = spark.createDataFrame([(1, "term12345x"), (2, "other"), (3, None), (4, "")], "post_id int, text string")
+    many = [f"term{n}x" for n in range(12_400)]
+    assert [r.post_id for r in track_posts(posts, many).collect()] == [1]
+    for terms in ([""], ["", *many]):
+        assert sorted(r.post_id for r in track_posts(posts, terms).collect()) == [1, 2, 4]
+
+
+def test_tracked_stream_reads_a_table_of_part_files(spark, sf0001, tmp_dir):
+    from tidewater.streaming.trending import tracked_posts_stream
+
+    for name in ("posts", "tracked_terms"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_dir}/{name}.parquet")
+    assert tracked_posts_stream(spark, tmp_dir).count() == tracked_posts_stream(spark, sf0001).count() > 0

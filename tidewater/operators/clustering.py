@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -166,14 +167,19 @@ def prepare_points(points: DataFrame) -> DataFrame:
     if points.storageLevel != StorageLevel.NONE:
         return points
     parallelism = points.sparkSession.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() < parallelism:
-        points = points.repartition(parallelism)
-    return points.persist(StorageLevel.MEMORY_AND_DISK)
+    # Counting the partitions runs the input's shuffles, so it counts those of the persisted points.
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    if points.rdd.getNumPartitions() >= parallelism:
+        return points
+    spread = points.repartition(parallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    spread.count()
+    points.unpersist()
+    return spread
 
 
-def lloyd_kmeans(points: DataFrame, centers: Sequence[Sequence[float]], tol: float = 1e-6, max_iter: int = 200, features: str = "features") -> KMeansRun:
+def lloyd_kmeans(points: DataFrame, centers: Sequence[Sequence[float]], tol: float = 1e-6, max_iter: int | None = None, features: str = "features") -> KMeansRun:
     """Lloyd rounds, at least one, until the center shift is at most ``tol`` or
-    ``max_iter`` rounds have run.  History rows are ``(round, shift, cost)``
+    ``max_iter`` rounds have run (by default there is no such limit).  History rows are ``(round, shift, cost)``
     where cost is measured at the centers the round started from.
 
     Points not already persisted are persisted for the rounds and released
@@ -185,7 +191,7 @@ def lloyd_kmeans(points: DataFrame, centers: Sequence[Sequence[float]], tol: flo
         validate_points(cached, len(centers), features)
         current = [list(map(float, c)) for c in centers]
         run = KMeansRun(current, [0] * len(current))
-        for round_no in range(1, max_iter + 1):
+        for round_no in count(1) if max_iter is None else range(1, max_iter + 1):
             step = update_centers(cached, current, features)
             shift = center_shift(current, step.centers)
             run.history.append((round_no, shift, step.cost))

@@ -53,14 +53,19 @@ def mean_of(df: DataFrame, col: str | Column) -> DataFrame:
     return agg.select("total", "n", F.try_divide(F.col("total").cast("double"), F.col("n").cast("double")).alias("mean"))
 
 
-def summary_stats(df: DataFrame, col: str | Column, by: list[str] | None = None) -> DataFrame:
-    """``(by..., n, mean, stdev, max, min)`` with the population standard deviation."""
-    x = (F.col(col) if isinstance(col, str) else col).cast("double")
+def summary_stats(df: DataFrame, col: str | Column, by: list[str] | None = None, extremes: str = "double") -> DataFrame:
+    """``(by..., n, mean, stdev, max, min)`` with the population standard deviation.
+
+    ``max`` and ``min`` are taken from the values as they are and then cast to
+    the type ``extremes``, so 64-bit integers can stay exact.
+    """
+    value = F.col(col) if isinstance(col, str) else col
+    x = value.cast("double")
     aggs = [
         F.count(x).alias("n"),
         F.avg(x).alias("mean"),
         F.stddev_pop(x).alias("stdev"),
-        F.max(x).alias("max"),
-        F.min(x).alias("min"),
+        F.max(value).cast(extremes).alias("max"),
+        F.min(value).cast(extremes).alias("min"),
     ]
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)

@@ -23,9 +23,9 @@ def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def documents_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word-count job over the corpus: ``(token, n)`` for tokens seen more than 20 times,
-    saved as ``token,n`` lines with a mention report on the side."""
+    saved as ``(token,n)`` lines with a mention report on the side."""
     docs = table(spark, base_dir, "documents").select("text")
-    return run_word_count_job(docs, scratch_path(spark, "documents-word-count")).frequent
+    return run_word_count_job(docs, scratch_path(spark, "documents-word-count"), style="tuple").frequent
 
 
 def documents_mention_counts(spark: SparkSession, base_dir: str) -> DataFrame:

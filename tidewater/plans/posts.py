@@ -136,9 +136,9 @@ class WordCountResult:
     output: str
 
 
-def run_word_count_job(docs: DataFrame, output_dir: str, text_col: str = "text", above: int = FREQUENT_ABOVE, single_file: bool = False, replace: bool = False) -> WordCountResult:
+def run_word_count_job(docs: DataFrame, output_dir: str, text_col: str = "text", above: int = FREQUENT_ABOVE, single_file: bool = False, replace: bool = False, style: str = "plain") -> WordCountResult:
     """Count every token once, report mention tokens, save frequent words as
-    ``token,n`` lines in ``output_dir`` (an existing folder is replaced only
+    ``token,n`` lines (``(token,n)`` with the style ``tuple``) in ``output_dir`` (an existing folder is replaced only
     with ``replace``) and count them.
 
     The counts are computed once and checkpointed, so the mention report, the
@@ -149,9 +149,10 @@ def run_word_count_job(docs: DataFrame, output_dir: str, text_col: str = "text",
     counts = text.word_count(docs, text_col).checkpoint(eager=True)
     mentions = counts.filter(F.col("token").contains("@"))
     frequent = counts.filter(F.col("n") > above)
-    write_key_counts(frequent, output_dir, key="token", value="n", single_file=single_file, replace=replace)
+    write_key_counts(frequent, output_dir, key="token", value="n", style=style, single_file=single_file, replace=replace)
     written = read_written_lines(spark, output_dir)
-    key, value = key_and_value(F.col("line"))
+    line = F.col("line")
+    key, value = key_and_value(line.substr(F.lit(2), F.length(line) - 2) if style == "tuple" else line)
     reloaded = written.select(key.alias("token"), value.alias("n"))
     return WordCountResult(reloaded, mentions, reloaded.count(), output_dir)
 

@@ -27,7 +27,6 @@ TOP_N = 10
 # Profile clustering from the first K pages, stopping at a mean squared move of 0.90.
 CLUSTERS = 100
 PROFILE_TOLERANCE = 0.90
-PROFILE_MAX_ROUNDS = 200
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,8 +117,7 @@ def top_projects_distinct_totals(spark: SparkSession, base_dir: str) -> DataFram
 def views_summary_by_project(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(project, n, mean, stdev, max, min)`` of the views of each project's lines;
     max and min stay 64-bit integers."""
-    stats = summary_stats(_valid(_lines(spark, base_dir)), "views", by=["project"])
-    return stats.withColumn("max", F.col("max").cast("bigint")).withColumn("min", F.col("min").cast("bigint"))
+    return summary_stats(_valid(_lines(spark, base_dir)), "views", by=["project"], extremes="bigint")
 
 
 def page_key(project: str = "project", title: str = "title"):
@@ -167,7 +165,7 @@ def traffic_profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     points = clustering.prepare_points(normalized_profiles(spark, base_dir))
     try:
         centers = clustering.seed_first(points, CLUSTERS, order_by=("project", "title"))
-        run = clustering.lloyd_kmeans(points, centers, tol=PROFILE_TOLERANCE, max_iter=PROFILE_MAX_ROUNDS)
+        run = clustering.lloyd_kmeans(points, centers, tol=PROFILE_TOLERANCE)
     finally:
         points.unpersist()
     return clustering.centers_frame(spark, run.centers, run.sizes)

@@ -27,7 +27,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder on shared storage"
             )
         root = tempfile.mkdtemp(prefix="tidewater-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

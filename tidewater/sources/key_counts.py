@@ -40,7 +40,8 @@ def load_key_counts(lines: DataFrame, line: str = "line", strict: bool = False)
     if strict:
         where = [c for c in ("file_name", "line_no") if c in lines.columns]
         message = F.concat_ws(":", F.lit("invalid key,count line"), *[F.col(c).cast("string") for c in where])
-        return parsed.withColumn("value", F.when(F.col("value").isNull(), F.raise_error(message)).otherwise(F.col("value")))
+        # A filter runs for every row, also when nothing reads the value.
+        return parsed.filter(F.when(F.col("value").isNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
     return parsed.filter(F.col("value").isNotNull())
 
 

@@ -2,9 +2,9 @@
 
 A post matches when its text, lower-cased, contains a term, lower-cased, as a
 substring; terms are used as stored (inner spaces included) and no accent or
-Unicode normalization is applied.  The term list is small by nature (stream
-filters accept a few hundred keywords), is read once and travels with the
-plan, so the same filter runs in batch and streaming plans without a join:
+Unicode normalization is applied; an empty term matches every post with a text.
+The term list may have any length, is read once and travels with the plan, so
+the same filter runs in batch and streaming plans without a join:
 
 * up to ``REGEX_TERMS`` terms become one regular expression of the quoted
   terms joined by ``|``, run on the lower-cased post inside the JVM;
@@ -22,17 +22,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest accepted number of tracked terms; the list is carried in every task's plan.
-MAX_TERMS = 10_000
 # Term lists up to this size are matched with one regular expression.
 REGEX_TERMS = 100
 
 
 def tracked_term_list(terms: DataFrame, term: str = "term") -> list[str]:
-    """Distinct tracked terms, lower-cased; fails above ``MAX_TERMS``."""
-    rows = terms.select(F.lower(F.col(term)).alias("t")).filter("t IS NOT NULL").distinct().limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} tracked terms")
+    """Distinct tracked terms, lower-cased."""
+    rows = terms.select(F.lower(F.col(term)).alias("t")).filter("t IS NOT NULL").distinct().collect()
     return sorted(r["t"] for r in rows)
 
 
@@ -42,15 +38,21 @@ def terms_pattern(terms: Sequence[str]) -> str:
 
 
 def _automaton_matcher(terms: list[str]):
-    """A self-contained batch function: does each lower-cased text hold a term?"""
+    """A self-contained batch function: does each lower-cased text hold a term?
+
+    A task builds the automaton with its first batch.
+    """
+    built = []
 
     def contains_any(texts: pd.Series) -> pd.Series:
-        import ahocorasick
+        if not built:
+            import ahocorasick
 
-        automaton = ahocorasick.Automaton()
-        for i, term in enumerate(terms):
-            automaton.add_word(term, i)
-        automaton.make_automaton()
+            built.append(ahocorasick.Automaton())
+            for i, term in enumerate(terms):
+                built[0].add_word(term, i)
+            built[0].make_automaton()
+        automaton = built[0]
 
         def hit(text) -> bool:
             if text is None or text != text:
@@ -68,6 +70,8 @@ def matches_any(text_col: str, terms: Sequence[str]):
     """Column: the lower-cased text contains at least one of the lower-cased terms."""
     if not terms:
         return F.lit(False)
+    if "" in terms:
+        return F.col(text_col).isNotNull()
     if len(terms) <= REGEX_TERMS:
         return F.coalesce(F.lower(F.col(text_col)).rlike(terms_pattern(terms)), F.lit(False))
     matcher = F.pandas_udf(_automaton_matcher(list(terms)), "boolean")

@@ -143,7 +143,8 @@ def tracked_posts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     Parquet folder (exactly-once file sink, restartable from its checkpoint) and
     return what the sink holds."""
     terms = tracked_term_list(read_table(spark, base_dir, "tracked_terms"))
-    posts = post_stream(spark, base_dir, glob="posts.parquet")
+    # The pattern matches only the table itself, whether it is one file or a folder of them.
+    posts = post_stream(spark, f"{base_dir}/posts.parque[t]")
     folder = scratch_path(spark, "tracked-posts-stream")
     tracked = track_posts(posts, terms).select("post_id", "created_at", "received_at", "user_id", "text")
     query = run_tracked_posts(tracked, f"{folder}/data", f"{folder}/checkpoint", trigger="availableNow")
