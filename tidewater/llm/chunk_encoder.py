@@ -16,7 +16,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Callable
-from itertools import chain, repeat
+from itertools import chain, count, repeat
 
 import numpy as np
 import regex
@@ -89,7 +89,7 @@ class ChunkEncoder:
         pieces = [self.pieces(t) if self._is_normal(t) else () for t in texts]
         plain = [n for n, own in enumerate(pieces) if own]
         rest = [n for n, own in enumerate(pieces) if not own]
-        ids, lengths = self._encode_pieces([p for own in pieces for p in own])
+        ids, lengths = self._piece_ids([p for own in pieces for p in own])
         more, rest_lengths = _encoded(self.tokenizer, [texts[n] for n in rest])
         if plain:
             sizes = np.array([len(pieces[n]) for n in plain])
@@ -111,6 +111,18 @@ class ChunkEncoder:
             return self.cut is _space_opens_piece or text == text.lower()
         return max(text) < "\u0250" and (self.cut is _space_opens_piece or text == text.lower() and unicodedata.is_normalized("NFC", text))
 
+    def _piece_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces one after the other, and their numbers; pieces that are known chunks aren't encoded again."""
+        number = dict(zip(dict.fromkeys(pieces), count()))
+        keys = map(str.encode, number) if self.cut is _white_space_dropped else number
+        known = np.fromiter(map(self.memo.get, keys, repeat(-1)), np.int64, len(number))
+        ids, new = self._encode_pieces([p for p, at in zip(number, known.tolist(), strict=True) if at < 0])
+        starts, lengths = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
+        starts[known >= 0], lengths[known >= 0] = self.starts[known[known >= 0]], self.lengths[known[known >= 0]]
+        starts[known < 0], lengths[known < 0] = len(self.flat) + np.cumsum(new) - new, new
+        used = np.fromiter(map(number.__getitem__, pieces), np.int64, len(pieces))
+        return ragged_take(np.concatenate([self.flat, ids]), starts[used], lengths[used]), lengths[used]
+
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lines = ["\n".join([*pieces[n : n + LINES], ""]) for n in range(0, len(pieces), LINES)]
         ids, _ = _encoded(self.model, lines)
