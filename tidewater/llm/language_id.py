@@ -75,7 +75,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Ids are ranked without their texts; then a few thousand ids fetch the texts.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     chosen = rows.select("id", "lang").withColumn("rank", rank).where(F.col("rank") <= sample).select("id").distinct()
-    texts = rows.join(F.broadcast(chosen), "id").select("id", "lang", F.substring("text", 1, 1 << 20).alias("text")).collect()
+    texts = rows.join(F.broadcast(chosen), "id").select("id", "lang", "text").collect()
     texts = sorted((r for r in texts if _LETTER.search(r["text"])), key=lambda r: (r["id"], r["lang"], r["text"]))
     languages = sorted({r["lang"] for r in texts})
     if not languages:
