@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tests.helpers import duck
 from tidewater.plans import connections, key_counts, matrix, posts, profile_vectors
 from tidewater.session import table_path
-from tidewater.streaming import trending
 
 
 @pytest.fixture(scope="module")
@@ -104,12 +103,6 @@ def test_posts_word_count_job_writes_one_file(spark, sf001, tmp_dir):
     assert result.mentions.filter(~F.col("token").contains("@")).count() == 0
 
 
-def test_tracked_stream_equals_batch(spark, sf001):
-    streamed = sorted(tuple(r) for r in trending.tracked_posts_stream(spark, sf001).collect())
-    batch = sorted(tuple(r) for r in posts.tracked_posts(spark, sf001).collect())
-    assert streamed == batch
-
-
 def test_matrix_model_job_reloads_and_costs(spark, sf001, tmp_dir):
     result = matrix.run_matrix_kmeans(spark, table_path(sf001, "matrix_lines"), f"{tmp_dir}/model")
     assert len(result.centers) == 100 and result.cost >= 0

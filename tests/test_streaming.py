@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
+from tidewater.plans import streams
+from tidewater.session import read_table
 from tidewater.streaming import trending
-from tidewater.streaming.tracking import track_posts
+from tidewater.streaming.tracking import track_posts, tracked_term_list
 
 DAY = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 SCHEMA = "post_id bigint, received_at timestamp, text string"
@@ -73,12 +76,58 @@ def test_ranked_windows_and_report(spark, tmp_dir):
     trending.run_trending(_counts(spark, f"{tmp_dir}/in"), f"{tmp_dir}/out", f"{tmp_dir}/ckpt", n=2, trigger="availableNow", echo=False).awaitTermination()
     ranked = trending.read_ranked(spark, f"{tmp_dir}/out").orderBy("window_start", "rank").collect()
     assert [(r.rank, r.tag, r.n) for r in ranked] == [(1, "red", 2), (2, "", 1), (1, "red", 1)]
-    report = []
-    for folder in sorted(os.listdir(f"{tmp_dir}/out/report"), key=lambda f: int(f.split("=")[1])):
-        for part in sorted(p for p in os.listdir(f"{tmp_dir}/out/report/{folder}") if p.startswith("part-")):
-            with open(f"{tmp_dir}/out/report/{folder}/{part}") as fh:
-                report += fh.read().splitlines()
-    assert report == ["Top 2 hashtags:", "(2,red)", "(1,)", "Top 2 hashtags:", "(1,red)"]
+    assert _reports(f"{tmp_dir}/out") == ["Top 2 hashtags:\n(2,red)\n(1,)\n", "Top 2 hashtags:\n(1,red)\n"]
+
+
+def _reports(output):
+    """The text of each window's report, by window."""
+    folders = sorted(p for p in os.listdir(f"{output}/report") if p.startswith("window="))
+    parts = [[p for p in os.listdir(f"{output}/report/{f}") if p.startswith("part-")] for f in folders]
+    return [Path(f"{output}/report", f, *part).read_text() for f, part in zip(folders, parts, strict=True)]
+
+
+def test_a_new_run_replaces_the_windows_it_ranks_again(spark, tmp_dir, capsys):
+    _stage(spark, f"{tmp_dir}/in", BATCHES[:4])
+    seen = []
+    for checkpoint, files in (("a", 1), ("b", 10)):
+        posts = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", files).parquet(f"{tmp_dir}/in/b*")
+        counts = trending.windowed_tag_counts(posts, delay="1 minute")
+        trending.run_trending(counts, f"{tmp_dir}/out", f"{tmp_dir}/{checkpoint}", trigger="availableNow").awaitTermination()
+        seen.append((sorted(map(tuple, trending.read_ranked(spark, f"{tmp_dir}/out").collect())), _reports(f"{tmp_dir}/out")))
+        assert capsys.readouterr().out == "".join(seen[-1][1])
+    assert seen[0] == seen[1] and len(seen[0][1]) == 2
+
+
+def test_trending_resumes_from_its_checkpoint(spark, tmp_dir):
+    for start, end in ((0, 2), (2, 5)):
+        _stage(spark, f"{tmp_dir}/in", BATCHES[start:end], start=start)
+        trending.run_trending(_counts(spark, f"{tmp_dir}/in"), f"{tmp_dir}/out", f"{tmp_dir}/ckpt", trigger="availableNow", echo=False).awaitTermination()
+    assert _rows(trending.read_ranked(spark, f"{tmp_dir}/out")) == EXPECTED
+
+
+def test_stream_without_posts_gives_no_windows(spark, sf0001, tmp_dir):
+    for name in ("posts", "tracked_terms"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{tmp_dir}/{name}.parquet")
+    assert streams.trending_hashtags_stream(spark, tmp_dir).count() == 0
+    assert streams.windowed_tag_counts_stream(spark, tmp_dir).count() == 0
+
+
+def test_tracked_trends_equal_the_batch_ranking(spark, sf001):
+    terms = tracked_term_list(read_table(spark, sf001, "tracked_terms"))
+    counts = trending.windowed_tag_counts(track_posts(read_table(spark, sf001, "posts"), terms), delay=None)
+    expected = sorted(map(tuple, trending.trending_tags(counts).collect()))
+    assert sorted(map(tuple, streams.trending_hashtags_stream(spark, sf001).collect())) == expected
+
+
+def test_event_time_windows_wait_one_minute(spark, tmp_dir):
+    # Made-up posts: on the last moment, just later, and a copy delivered twice.
+    times = [("00:04:00", "00:06:00"), ("00:04:00", "00:06:01"), ("00:01:00", "00:01:05"), ("00:01:00", "00:01:05"), ("00:05:00", "00:11:00")]
+    rows = [(_at(created), _at(received), "#a") for created, received in times]
+    posts = spark.createDataFrame(rows, "created_at timestamp, received_at timestamp, text string")
+    posts.write.parquet(f"{tmp_dir}/posts.parquet")
+    trends = streams.event_time_trends(spark, tmp_dir)
+    assert _rows(trends.ranked) == {(_at("00:00:00"), "a", 3), (_at("00:05:00"), "a", 1)}
+    assert trends.late_posts == 1
 
 
 def test_stream_equals_batch_for_closed_windows(spark, tmp_dir):
@@ -122,9 +171,8 @@ def test_term_lists_of_any_length_and_empty_terms(spark):
         assert sorted(r.post_id for r in track_posts(posts, terms).collect()) == [1, 2, 4]
 
 
-def test_tracked_stream_reads_a_table_of_part_files(spark, sf0001, tmp_dir):
-    from tidewater.streaming.trending import tracked_posts_stream
-
+def test_streams_read_a_table_of_part_files(spark, sf0001, tmp_dir):
     for name in ("posts", "tracked_terms"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_dir}/{name}.parquet")
-    assert tracked_posts_stream(spark, tmp_dir).count() == tracked_posts_stream(spark, sf0001).count() > 0
+    for query in (streams.tracked_posts_stream, streams.windowed_tag_counts_stream, streams.trending_tags_event_time):
+        assert sorted(map(tuple, query(spark, tmp_dir).collect())) == sorted(map(tuple, query(spark, sf0001).collect())) != []

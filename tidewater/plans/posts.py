@@ -21,7 +21,7 @@ from tidewater.session import checkpoint_root, scratch_path
 from tidewater.sources.key_counts import key_and_value, write_key_counts
 from tidewater.sources.lines import read_written_lines
 from tidewater.streaming.tracking import track_posts, tracked_term_list
-from tidewater.streaming.trending import trend_report, trending_tags, windowed_tag_counts
+from tidewater.streaming.trending import is_late, trend_report, trending_tags, windowed_tag_counts, write_trend_reports
 
 FREQUENT_ABOVE = 20
 TOP_N = 10
@@ -249,8 +249,6 @@ POSTS_WORD_COUNT_JOB_SQL = POST_FREQUENT_WORDS_SQL
 # Trending hashtags in batch form: the same transforms the stream uses.
 TREND_WINDOW = "5 minutes"
 TREND_TOP = 25
-# Creation-time windows accept a post arriving at most this long after the window closes.
-EVENT_TIME_ALLOWANCE_SECONDS = 60
 
 
 def _arrival_counts(posts: DataFrame) -> DataFrame:
@@ -266,31 +264,19 @@ def trending_tags_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trend_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(window_start, line_no, line)``: per window the heading ``Top 25 hashtags:``
-    (line 1), then ``(count,tag)`` lines for its top 25 tags."""
+    (line 1), then ``(count,tag)`` lines for its top 25 tags.
+
+    Each window's report is also printed and written to a place of its own.
+    """
     ranked = trending_tags(_arrival_counts(_posts(spark, base_dir)), TREND_TOP)
+    write_trend_reports(ranked, scratch_path(spark, "trend-reports"), TREND_TOP)
     return trend_report(ranked, TREND_TOP).select("window_start", "line_no", "line")
 
 
-def trending_tags_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(window_start, window_end, rank, tag, n)``: top 25 tags per 5-minute creation-time
-    window, counting only posts received at most one minute after their window closes."""
-
-    posts = _posts(spark, base_dir).select("created_at", "received_at", "text")
-    windowed = posts.withColumn("w", F.window("created_at", TREND_WINDOW))
-    on_time = windowed.filter(F.unix_micros(F.col("received_at")) <= F.unix_micros(F.col("w.end")) + EVENT_TIME_ALLOWANCE_SECONDS * 1_000_000)
-    tags = text.extract_hashtags(on_time, keep=["w"], position=None)
-    counts = tags.groupBy("w", "tag").agg(F.count("*").alias("n")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n"
-    )
-    return trending_tags(counts, TREND_TOP)
-
-
 def late_posts(posts: DataFrame) -> DataFrame:
-    """Posts received more than the allowance after their 5-minute creation-time
+    """Posts received more than a minute after their 5-minute creation-time
     window closed: the rows the event-time ranking drops as late."""
-    windowed = posts.withColumn("_w", F.window("created_at", TREND_WINDOW))
-    limit = F.unix_micros(F.col("_w.end")) + EVENT_TIME_ALLOWANCE_SECONDS * 1_000_000
-    return windowed.filter(F.unix_micros(F.col("received_at")) > limit).drop("_w")
+    return posts.filter(is_late())
 
 
 def trending_tags_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,18 +295,6 @@ SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, CAST(rank A
 ) WHERE rank <= 25
 """
 
-TRENDING_TAGS_EVENT_TIME_SQL = POST_TOKENS_CTE + """, c AS (
-  SELECT to_timestamp(floor(epoch(created_at) / 300) * 300) AS window_start, lower(substr(token, 2)) AS tag, count(*) AS n
-  FROM occ
-  WHERE starts_with(token, '#')
-    AND epoch_us(received_at) <= epoch_us(to_timestamp(floor(epoch(created_at) / 300) * 300 + 300)) + 60000000
-  GROUP BY 1, 2
-)
-SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, CAST(rank AS INTEGER) AS rank, tag, CAST(n AS BIGINT) AS n FROM (
-  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS rank FROM c
-) WHERE rank <= 25
-"""
-
 TRENDING_TAGS_DAILY_SQL = POST_TOKENS_CTE + """, c AS (
   SELECT to_timestamp(floor(epoch(created_at) / 86400) * 86400) AS window_start, lower(substr(token, 2)) AS tag, count(*) AS n
   FROM occ WHERE starts_with(token, '#') GROUP BY 1, 2

@@ -11,9 +11,11 @@ The same transforms serve batch and streaming frames:
 ``run_windowed_counts`` appends each closed window once to a Parquet folder;
 the file sink's commit log makes that exactly-once across restarts from the
 checkpoint.  ``run_trending`` ranks the windows closed in each micro-batch and
-writes them (ranked rows in Parquet, the report as text) to a folder named by
-the micro-batch id, so replaying a batch after a failure rewrites the same
-folder instead of adding rows.
+writes every window (ranked rows in Parquet, the report as text) to a place of
+its own, so replaying a window replaces what was there.
+
+A watermark keeps the newest windows open until later posts arrive.  For a
+stream that ends, ``with_end`` and ``mark_end`` close them.
 """
 
 from __future__ import annotations
@@ -21,17 +23,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidewater.operators.text import extract_hashtags
-from tidewater.session import read_table, scratch_path
-from tidewater.sources.lines import write_mode
-from tidewater.streaming.tracking import track_posts, tracked_term_list
 
 WINDOW = "5 minutes"
 # Arrival-time windows: a redelivered post carries its first arrival time and
 # reaches the stream up to ten minutes later, so state is kept fifteen minutes.
 ARRIVAL_DELAY = "15 minutes"
 TOP_TAGS = 25
+# Creation-time windows accept a post that arrives at most this long after they close.
+WINDOW_SECONDS = 300
+ALLOWANCE_SECONDS = 60
+RANKED_SCHEMA = "window_start timestamp, window_end timestamp, rank int, tag string, n bigint"
 # Micro-batch interval of the long-running jobs.
 MICRO_BATCH = "5 seconds"
 
@@ -52,6 +56,30 @@ def post_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigg
     return reader.parquet(path)
 
 
+def with_end(posts: DataFrame, folder: str) -> DataFrame:
+    """A stream of posts that ends once ``mark_end`` has written to ``folder``.
+
+    Read the posts of a finite stream in one micro-batch, or mark the end after
+    the last one: what is read after the mark counts as late.
+    """
+    ends = posts.sparkSession.readStream.schema(posts.schema).parquet(f"{folder}/end*")
+    return posts.unionByName(ends)
+
+
+def mark_end(spark: SparkSession, schema: StructType, folder: str) -> None:
+    """End a stream made by ``with_end``: a row later than any post and without a hashtag lets every window close."""
+    values = {"timestamp": "9999-01-01 00:00:00", "string": "end"}
+    row = [F.lit(values.get(field.dataType.typeName())).cast(field.dataType).alias(field.name) for field in schema]
+    spark.range(1).select(*row).write.parquet(f"{folder}/end")
+
+
+def is_late(created: str = "created_at", received: str = "received_at", size: int = WINDOW_SECONDS, allowance: int = ALLOWANCE_SECONDS) -> Column:
+    """Whether a post arrived more than ``allowance`` seconds after its creation-time window closed."""
+    micros = F.unix_micros(created)
+    closes = micros - F.pmod(micros, F.lit(size * 1_000_000)) + size * 1_000_000
+    return F.unix_micros(received) > closes + allowance * 1_000_000
+
+
 def windowed_tag_counts(posts: DataFrame, ts: str = "received_at", size: str = WINDOW, slide: str | None = None, delay: str | None = ARRIVAL_DELAY, text: str = "text") -> DataFrame:
     """``(window_start, window_end, tag, n)``: hashtag occurrences per window.
 
@@ -97,35 +125,42 @@ def run_windowed_counts(counts: DataFrame, output: str, checkpoint: str, trigger
     return _trigger(writer, trigger).start(output)
 
 
-def write_trend_report(ranked: DataFrame, path: str, replace: bool = False, n: int = TOP_TAGS) -> None:
-    """Write the report of ranked windows as text to the folder ``path``
-    (replaced only with ``replace``):
-    per window the heading, then ``(count,tag)`` lines in rank order; windows in
-    time order across the part files.  A report holds at most n + 1 lines per
-    window, so its size follows the time span covered, not the data volume."""
-    lines = trend_report(ranked, n).orderBy("window_start", "line_no").select("line")
-    lines.write.mode(write_mode(replace)).text(path)
+def _write_by_window(rows: DataFrame, order: str, columns: list[str], form: str, path: str) -> None:
+    """Write each window's rows, sorted by ``order``, to ``path/window=<start>``, in seconds since 1970; other windows stay."""
+    placed = rows.withColumn("window", F.unix_seconds("window_start")).repartition("window").sortWithinPartitions("window", order)
+    writer = placed.select("window", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("window").format(form).save(path)
+
+
+def write_trend_reports(ranked: DataFrame, path: str, n: int = TOP_TAGS, echo: bool = True) -> None:
+    """Write each ranked window's report as text to its own folder ``window=<start>`` in ``path``:
+    the heading, then ``(count,tag)`` lines in rank order.
+
+    A window that was there is replaced, all others stay.  With ``echo`` the
+    reports are also printed, in time order; each has at most n + 1 lines.
+    """
+    lines = trend_report(ranked, n)
+    _write_by_window(lines, "line_no", ["line"], "text", path)
+    if echo:
+        for row in lines.orderBy("window_start", "line_no").select("line").toLocalIterator():
+            print(row["line"])
 
 
 def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_TAGS, trigger: str = MICRO_BATCH, echo: bool = True) -> StreamingQuery:
-    """Rank the windows closed in each micro-batch and write ``ranked/`` rows
-    (Parquet) and ``report/`` lines (text) under ``output``, in a folder per
-    micro-batch, ``batch_id=<id>``; with ``echo`` the reports are also printed.
+    """Rank the windows closed in each micro-batch and write each to its own folders under
+    ``output``: the rows to ``ranked/`` (Parquet), the report to ``report/`` (text).
 
-    A micro-batch replayed after a failure covers the same input, so the
-    stream rewrites the folder it wrote for that batch id, leaving exactly one
-    copy of each window.
+    A replay, whether of a failed micro-batch or of the whole stream with a new
+    checkpoint, leaves one copy of each window.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         ranked = trending_tags(batch, n).persist()
         try:
-            ranked.write.mode("overwrite").parquet(f"{output}/ranked/batch_id={batch_id}")
-            write_trend_report(ranked, f"{output}/report/batch_id={batch_id}", replace=True, n=n)
-            if echo:
-                # The report has at most n + 1 lines per window closed in this batch.
-                for row in trend_report(ranked, n).orderBy("window_start", "line_no").select("line").toLocalIterator():
-                    print(row["line"])
+            # The first batch writes even without a closed window, so that the output can be read.
+            if batch_id == 0 or not ranked.isEmpty():
+                _write_by_window(ranked, "rank", ranked.columns, "parquet", f"{output}/ranked")
+                write_trend_reports(ranked, f"{output}/report", n, echo)
         finally:
             ranked.unpersist()
 
@@ -135,21 +170,7 @@ def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_T
 
 def read_ranked(spark: SparkSession, output: str) -> DataFrame:
     """Ranked rows written by ``run_trending`` under ``output``."""
-    return spark.read.parquet(f"{output}/ranked").drop("batch_id")
-
-
-def tracked_posts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the ``posts`` table of ``base_dir`` through the tracked-term filter into a
-    Parquet folder (exactly-once file sink, restartable from its checkpoint) and
-    return what the sink holds."""
-    terms = tracked_term_list(read_table(spark, base_dir, "tracked_terms"))
-    # The pattern matches only the table itself, whether it is one file or a folder of them.
-    posts = post_stream(spark, f"{base_dir}/posts.parque[t]")
-    folder = scratch_path(spark, "tracked-posts-stream")
-    tracked = track_posts(posts, terms).select("post_id", "created_at", "received_at", "user_id", "text")
-    query = run_tracked_posts(tracked, f"{folder}/data", f"{folder}/checkpoint", trigger="availableNow")
-    query.awaitTermination()
-    return spark.read.parquet(f"{folder}/data")
+    return spark.read.schema(RANKED_SCHEMA).parquet(f"{output}/ranked").drop("window")
 
 
 def run_tracked_posts(tracked: DataFrame, output: str, checkpoint: str, trigger: str = MICRO_BATCH) -> StreamingQuery:
@@ -157,12 +178,3 @@ def run_tracked_posts(tracked: DataFrame, output: str, checkpoint: str, trigger:
     a restart add no row twice."""
     writer = tracked.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start(output)
-
-
-def trending_hashtag_counts(posts: DataFrame, terms: list[str], ts: str = "received_at", size: str = WINDOW, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Windowed hashtag counts of the posts that mention a tracked term.
-
-    The keyword filter does not use the time column, so the optimizer applies
-    it before the watermark: stream time advances with tracked posts.
-    """
-    return windowed_tag_counts(track_posts(posts, terms), ts=ts, size=size, delay=delay)
