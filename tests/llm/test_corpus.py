@@ -172,6 +172,21 @@ def test_model_beats_word_frequencies_on_held_out_documents(spark, sf001, docume
     assert sum(r["score"] for r in rows if r["held_out"]) > sum(r["base_score"] for r in rows if r["held_out"])
 
 
+def test_infrequent_words_have_classes(spark, monkeypatch):
+    monkeypatch.setattr(class_ngrams, "CLUSTERED", 14)
+    monkeypatch.setattr(class_ngrams, "FREQUENT", 10)
+    # Made-up texts: a word of the first kind comes after "the", one of the second after "they"; five of each are frequent.
+    draw = random.Random(4)
+    kinds = [*range(5)] * 20 + [*range(5, 50)]
+    texts = [" ".join(f"the a{draw.choice(kinds)} of they b{draw.choice(kinds)} to" for _ in range(20)) for _ in range(100)]
+    model = class_ngrams.fit_class_model(spark.createDataFrame([(n, t, "x") for n, t in enumerate(texts)], SCHEMA))
+    docs = spark.createDataFrame([(n, f"the a{n} of they b{n} to", "x") for n in range(50)] + [(100 + n, f"the b{n} of they a{n} to", "x") for n in range(50)], SCHEMA)
+    scores = {r["doc_id"]: r["score"] for r in class_ngrams.score_texts(docs, model).collect()}
+    assert all(scores[n] > scores[100 + n] + 1 for n in range(50))
+    nothing = class_ngrams.fit_class_model(spark.createDataFrame([], SCHEMA))
+    assert class_ngrams.score_texts(docs, nothing).agg({"n_known": "sum"}).first()[0] == 0
+
+
 def test_held_out_accuracy(spark, sf001):
     docs, labels = (read_table(spark, sf001, name) for name in ("documents", "labels"))
     languages = queries.document_languages(spark, sf001).where("held_out").join(docs, "doc_id").select("lang", "lang_pred").collect()
