@@ -138,6 +138,16 @@ def test_random_field_finds_new_lines_and_leaves_others(spark):
     assert sorted(map(tuple, personal_data.mask_personal_data(docs, field).collect())) == [(1, "mail [EMAIL] now", "x"), (2, None, "x")]
 
 
+def test_spelled_addresses_in_texts_without_digits(spark):
+    field = personal_data.train_personal_data(personal_data.example_table(spark))
+    # Addresses made up for the test.
+    addresses = ["jane at mail dot example dot com", "jane dot doe at mail dot some dot example dot org", "jane_miller at something.com"]
+    texts = [f"You can always write to {address} for the details" for address in addresses]
+    found = personal_data.find_spans([*texts, "They met at home and left. The end"], field)
+    assert [[(kind, text[start:end]) for kind, start, end in spans] for text, (_, spans) in zip(texts, found)] == [[("email", a)] for a in addresses]
+    assert found[-1] == ([], [])
+
+
 def test_quality_counts_equal_plain_counts(spark, documents):
     texts = {**documents, -1: None, -2: "a b c a b c a b", -3: "x y\nx y\n\nx y z", -4: ""}
     found = quality_rules.judge_quality(spark.createDataFrame([(k, t, "x") for k, t in texts.items()], SCHEMA)).collect()

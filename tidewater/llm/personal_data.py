@@ -3,8 +3,9 @@
 Patterns find e-mail and IP addresses, card and phone numbers in their usual
 form.  A linear-chain conditional random field over word shapes, trained from a
 small labelled table, adds what patterns miss: numbers in national form, spelled
-addresses, and credentials.  It reads the words around digits, ``@`` and ``=``;
-a word far from all of these is never personal data here.
+addresses, and credentials.  It reads the words around digits, ``@``, ``=`` and
+the spelled signs of an address (``at``, ``dot``); a word far from all of these is
+never personal data here.
 """
 
 from __future__ import annotations
@@ -76,9 +77,12 @@ def _order(span: Span) -> tuple[int, int, int]:
 
 LABELS = ("other", *KINDS)
 SLOTS = 1 << 12
-#: Words on either side of a digit, ``@`` or ``=`` that the random field reads.
+#: Words on either side of a signal that the random field reads.
 CONTEXT = 3
 _SIGNAL = re.compile(r"[0-9@=]")
+#: The word "dot", and "at" before a name with a dot, spelled or not.  In an address
+#: of any length these are close enough for their surroundings to form one region.
+_SPELLED = re.compile(r"\s(?=dot\s|at\s+\S+(?:\s+dot\s|\.\w))", re.IGNORECASE)
 _WORD = re.compile(r"\S+")
 _SHAPES = ((re.compile(r"[A-Z]+"), "A"), (re.compile(r"[^\W\d_A-Z]+"), "a"), (re.compile(r"[0-9]+"), "9"))
 #: Words that say what follows them.
@@ -210,7 +214,7 @@ def train_personal_data(labelled: DataFrame, line_col: str = "line") -> RandomFi
 
 def _regions(text: str) -> list[list[re.Match[str]]]:
     """Runs of words that lie within ``CONTEXT`` words of a signal."""
-    signals = np.fromiter((m.start() for m in _SIGNAL.finditer(text)), np.int64)
+    signals = np.array([m.start() for m in _SIGNAL.finditer(text)] + [m.end() for m in _SPELLED.finditer(text)], np.int64)
     if not len(signals):
         return []
     words = list(_WORD.finditer(text))
