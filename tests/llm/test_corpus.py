@@ -162,6 +162,13 @@ def test_quality_counts_equal_plain_counts(spark, documents):
         assert (row["n_words"], row["word_chars"], row["n_symbols"], row["n_dup_lines"], row["n_repeat_words"]) == want
 
 
+def test_long_keyword_lists_need_their_share_of_stop_words(spark):
+    keywords = [f"keyword{n}" for n in range(2000)]
+    texts = ["the of " + " ".join(keywords), " ".join(f"the {word} word" for word in keywords)]
+    found = quality_rules.judge_quality(spark.createDataFrame([(n, t, "x") for n, t in enumerate(texts)], SCHEMA)).orderBy("doc_id").collect()
+    assert [(r["n_stop_words"], r["failed"]) for r in found] == [(2, ["stop_words"]), (2000, [])]
+
+
 def test_exchange_finds_words_that_follow_each_other():
     bigrams = np.random.default_rng(0).integers(0, 5, (12, 12)).astype(float)
     bigrams[:5, 5:10] += 20

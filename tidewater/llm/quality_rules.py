@@ -37,7 +37,7 @@ RULES = (
     Rule("repeated_windows", "n_repeat_words", "n_words", most=0.5),
     Rule("word_length", "word_chars", "n_words", least=2.5, most=12),
     Rule("symbols", "n_symbols", "n_words", most=0.1),
-    Rule("stop_words", "n_stop_words", least=2),
+    Rule("stop_words", "n_stop_words", "n_words", least=0.05),
     Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.5),
 )
 
@@ -51,7 +51,7 @@ COUNTS = {
     "n_symbols": "regexp_count(text, '[#*$%&|<>]')",
     "n_lines": "size(lines)",
     "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-    "n_stop_words": "size(array_intersect(words, array({})))".format(", ".join(f"'{w}'" for w in dict.fromkeys(STOP_WORDS))),
+    "n_stop_words": "size(filter(words, w -> w IN ({})))".format(", ".join(f"'{w}'" for w in dict.fromkeys(STOP_WORDS))),
     # Each window covers three words, less those that the window before covers.
     "n_repeat_words": """aggregate(
         repeated, named_struct('n', 0L, 'last', -3L),
