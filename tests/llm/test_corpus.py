@@ -97,6 +97,14 @@ def test_benchmark_hits_equal_a_plain_search(spark, pass_words):
         assert found[key]["items"] == sorted(names)
 
 
+def test_each_benchmark_pass_is_a_stage_of_its_own(spark, capsys):
+    benchmark = spark.createDataFrame([(f"i{n}", f"a{n} b c") for n in range(3)], "item_id string, text string")
+    found = decontamination.benchmark_hits(spark.createDataFrame([(1, "a0 b c a2 b c", "x")], SCHEMA), benchmark, pass_words=1)
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert found.first()["items"] == ["i0", "i2"]
+
+
 def test_benchmark_hits_without_benchmark(spark):
     docs = spark.createDataFrame([(1, "a b", "x")], SCHEMA)
     assert decontamination.benchmark_hits(docs, spark.createDataFrame([], "item_id string, text string")).first()["n_words"] == 2

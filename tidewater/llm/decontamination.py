@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.batches import byte_texts, keyed_texts, map_batches, slices
+from tidewater.session import scratch_path
 
 WINDOW = 13
 #: Benchmark words searched for in one pass; larger benchmarks take more passes over the documents.
@@ -148,7 +149,12 @@ def benchmark_hits(
     empty = [F.from_json(F.lit("[]"), "array<struct<start:bigint,end:bigint>>").alias("hits"), F.array().cast("array<string>").alias("items")]
     schema = f"id {texts.schema['id'].dataType.simpleString()}, text string, n_words bigint, {state}"
     found = texts.select("id", "text", *empty)
-    for items in _passes(benchmark, item_col, text_col, pass_words) if benchmark.take(1) else [[]]:
+    for n, items in enumerate(_passes(benchmark, item_col, text_col, pass_words) if benchmark.take(1) else [[]]):
+        if n:
+            # Ends the pass before, so that tasks and the driver hold one group's patterns at a time.
+            path = scratch_path(docs.sparkSession, "benchmark-pass")
+            found.select("id", "text", "hits", "items").write.parquet(path)
+            found = docs.sparkSession.read.parquet(path)
         found = map_batches(found.select("id", "text", "hits", "items"), _search(items, window), schema)
     if "n_words" not in found.columns:
         found = map_batches(found.select("id", "text", "hits", "items"), _search([], window), schema)
