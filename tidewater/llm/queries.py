@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import class_ngrams, decontamination, jaccard_join, language_id, personal_data, quality_classifier, quality_rules, sentence_pieces, token_counts, token_files
+from tidewater.llm import class_ngrams, decontamination, fill_in_middle, jaccard_join, language_id, personal_data, quality_classifier, quality_rules, sentence_pieces, token_alignment, token_counts, token_files, toxicity
 from tidewater.llm.batches import fold_bucket
 from tidewater.session import read_table, scratch_path
 
 TOKEN_LIMIT = 512
+#: Probability from which a text is called toxic.
+TOXIC_FROM = 0.7
 #: The id that closes each document in token files.
 DOCUMENT_END = 1
 
@@ -138,3 +140,35 @@ def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     model = class_ngrams.fit_class_model(docs.where(~F.coalesce(held_out, F.lit(False))))
     scored = class_ngrams.score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), F.col("unigram_score").alias("base_score"), "score")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability that a document is toxic; a third of the labels is held out from training."""
+    docs = read_table(spark, base_dir, "documents")
+    labels = read_table(spark, base_dir, "labels").where(fold_bucket("doc_id", 3) != 1).select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", (fold_bucket("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "n_toxic")
+
+
+def fill_in_middle_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of the example and of the text restored from it."""
+    examples = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(read_table(spark, base_dir, "documents")))
+    return examples.select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _digest(F.col("example")).alias("output_sha256"),
+        _digest(F.col("restored")).alias("restored_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are in all documents."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(read_table(spark, base_dir, "documents"), *files)
+    groups = F.when(F.col("groups") == "", "").otherwise(_digest(F.col("groups")))
+    found = token_alignment.link_strengths(aligned.withColumn("groups", groups))
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
