@@ -85,14 +85,14 @@ def plain_alignment(texts: dict[int, str | None]) -> dict[int, tuple]:
             a = first.encode(" " + text, add_special_tokens=False)
             # Offsets count characters, so byte ends come from the decoded entries.
             a_bytes = [bytes(BYTE_OF[c] for c in t) for t in a.tokens]
-            b_ids = second.encode(text)
+            a_ids, b_ids = a.ids, second.encode(text)
             b_bytes = [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in ((i, second.id_to_piece(i)) for i in b_ids)]
             if b"".join(a_bytes) == b"".join(b_bytes) == (" " + text).encode():
                 a_ends, b_ends = np.cumsum(list(map(len, a_bytes))).tolist(), np.cumsum(list(map(len, b_bytes))).tolist()
                 i = j = 0
                 for end in sorted(set(a_ends) & set(b_ends)):
                     m, n = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-                    own.append((a.ids[i:m], b_ids[j:n]))
+                    own.append((a_ids[i:m], b_ids[j:n]))
                     i, j = m, n
         encoded[key] = own
         links.update((a[-1], b[-1]) for a, b in own)
