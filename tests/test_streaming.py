@@ -3,13 +3,17 @@ ranking per window, restart from the checkpoint and keyword tracking."""
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import os
+import random
 from pathlib import Path
 
+import pytest
+
 from tidewater.plans import streams
 from tidewater.session import read_table
-from tidewater.streaming import trending
+from tidewater.streaming import archive, trending
 from tidewater.streaming.tracking import track_posts, tracked_term_list
 
 DAY = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -176,3 +180,83 @@ def test_streams_read_a_table_of_part_files(spark, sf0001, tmp_dir):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_dir}/{name}.parquet")
     for query in (streams.tracked_posts_stream, streams.windowed_tag_counts_stream, streams.trending_tags_event_time):
         assert sorted(map(tuple, query(spark, tmp_dir).collect())) == sorted(map(tuple, query(spark, sf0001).collect())) != []
+
+
+def _sliding(rows, size, slide):
+    """Brute force: every window that holds a post's arrival time counts each of its tags."""
+    counts = collections.Counter()
+    for _, at, text in rows:
+        start = at.timestamp() // slide * slide
+        for tag in [t[1:].lower() for t in text.split(" ") if t.startswith("#")]:
+            counts.update((dt.datetime.fromtimestamp(start - slide * n, dt.timezone.utc), tag) for n in range(size // slide))
+    return {(*key, n) for key, n in counts.items()}
+
+
+def test_overlapping_windows_in_batch_and_stream(spark, tmp_dir):
+    draw = random.Random(9)
+    rows = [(n, DAY + dt.timedelta(seconds=draw.randrange(3 * 3600)), draw.choice(["#a #b", "#A", "b", "# #b"])) for n in range(200)]
+    posts = spark.createDataFrame(sorted(rows, key=lambda r: r[1]), SCHEMA)
+    window = {"size": "60 minutes", "slide": "5 minutes"}
+    assert _rows(trending.windowed_tag_counts(posts, delay=None, **window)) == _sliding(rows, 3600, 300)
+
+    middle = DAY + dt.timedelta(minutes=80)
+    stream = spark.readStream.schema(SCHEMA).parquet(f"{tmp_dir}/posts/*")
+    for name, part in (("early", posts.where(posts.received_at < middle)), ("late", posts.where(posts.received_at >= middle))):
+        part.write.parquet(f"{tmp_dir}/posts/{name}")
+        if name == "late":
+            trending.mark_end(spark, posts.schema, tmp_dir)
+        counts = trending.windowed_tag_counts(trending.with_end(stream, tmp_dir), **window)
+        trending.run_windowed_counts(counts, f"{tmp_dir}/out", f"{tmp_dir}/ckpt", trigger="availableNow").awaitTermination()
+    found = spark.read.parquet(f"{tmp_dir}/out")
+    assert _rows(found) == _sliding(rows, 3600, 300) and found.count() == len(_rows(found))
+
+
+def test_window_must_be_a_multiple_of_its_slide(spark):
+    with pytest.raises(ValueError, match="panes"):
+        trending.windowed_tag_counts(spark.createDataFrame([], SCHEMA), size="60 minutes", slide="7 minutes")
+
+
+def test_event_time_trends_resume_and_keep_counting_late_posts(spark, tmp_dir):
+    schema = "created_at timestamp, received_at timestamp, text string"
+    stream = trending.with_end(spark.readStream.schema(schema).parquet(f"{tmp_dir}/posts/*"), tmp_dir)
+    on_time, late = (_at("00:01:00"), _at("00:05:59"), "#a"), (_at("00:01:00"), _at("00:06:01"), "#a")
+    for n, rows in enumerate([[on_time, late], [late, late, (_at("00:07:00"), _at("00:07:00"), "#b")]]):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_dir}/posts/{n}")
+        if n:
+            trending.mark_end(spark, spark.createDataFrame([], schema).schema, tmp_dir)
+        for query in streams.run_event_time_trends(stream, f"{tmp_dir}/out", trigger="availableNow"):
+            query.awaitTermination()
+    trends = streams.read_event_time_trends(spark, f"{tmp_dir}/out")
+    assert trends.late_posts == 3
+    assert _rows(trends.ranked) == {(_at("00:00:00"), "a", 1), (_at("00:05:00"), "b", 1)}
+
+
+ARCHIVED = "post_id bigint, created_at timestamp, text string"
+
+
+def _archived(spark, folder):
+    return sorted((r.post_id, r.day.day) for r in archive.read_archive(spark, folder, spark.createDataFrame([], ARCHIVED).schema).collect())
+
+
+def test_archive_holds_each_post_once_after_restart_and_new_start(spark, tmp_dir):
+    posts = {n: (n, DAY + dt.timedelta(days=n % 3), f"post {n}") for n in range(9)}
+    files = [[posts[n] for n in ids] for ids in ([0, 1, 2, 2], [3, 0], [4, 5, 1, 1], [6, 7, 8, 0, 8])]
+    stream = spark.readStream.schema(ARCHIVED).option("maxFilesPerTrigger", 1).parquet(f"{tmp_dir}/in/*")
+    for n, rows in enumerate(files):
+        spark.createDataFrame(rows, ARCHIVED).coalesce(1).write.parquet(f"{tmp_dir}/in/{n}")
+        if n % 2:
+            archive.run_post_archive(stream, f"{tmp_dir}/out", f"{tmp_dir}/ckpt", trigger="availableNow").awaitTermination()
+    expected = [(n, 2 + n % 3) for n in posts]
+    assert _archived(spark, f"{tmp_dir}/out") == expected
+    assert archive.dropped_copies(spark, f"{tmp_dir}/out") == 6
+    archive.run_post_archive(stream, f"{tmp_dir}/out", f"{tmp_dir}/other", trigger="availableNow").awaitTermination()
+    assert _archived(spark, f"{tmp_dir}/out") == expected
+
+
+def test_archive_replaces_a_repeated_batch(spark, tmp_dir):
+    rows = [(n, DAY, "x") for n in range(5)]
+    archive.archive_batch(spark.createDataFrame(rows[:2], ARCHIVED), tmp_dir, "q-0")
+    for _ in range(2):
+        archive.archive_batch(spark.createDataFrame(rows[1:] + rows[1:3], ARCHIVED), tmp_dir, "q-1")
+    assert _archived(spark, tmp_dir) == [(n, 2) for n in range(5)]
+    assert archive.dropped_copies(spark, tmp_dir) == 3

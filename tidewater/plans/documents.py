@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.ordering import top_ranked
 from tidewater.functions.text import text_lines
 from tidewater.operators import text
+from tidewater.operators.keywords import document_keywords
 from tidewater.plans.common import table
 from tidewater.plans.posts import run_word_count_job
 from tidewater.session import scratch_path
@@ -39,6 +40,11 @@ def documents_frequent_words_top10(spark: SparkSession, base_dir: str) -> DataFr
     return top_ranked(frequent, [F.col("n").desc(), F.col("token").asc()], 10).select("rank", "token", "n")
 
 
+def document_keywords_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(doc_id, rank, token, n, docs, score)``: what each document is about, as its ten highest-scored words."""
+    return document_keywords(table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
 DOCUMENT_LINES_SQL = r"""
 WITH parts AS (
   SELECT doc_id, text, regexp_split_to_array(text, '\r\n|\r|\n') AS p FROM documents WHERE text IS NOT NULL AND text <> ''
@@ -76,3 +82,18 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, token) AS INTEGER) AS rank, toke
   SELECT token, CAST(count(*) AS BIGINT) AS n FROM occ GROUP BY token HAVING count(*) > 20
 ) ORDER BY n DESC, token LIMIT 10
 """
+
+DOCUMENT_KEYWORDS_SQL = r"""
+WITH occ AS (
+  SELECT doc_id, unnest(list_filter(regexp_split_to_array(text, '[ \r\n]+'), lambda x: x <> '')) AS token FROM documents
+), c AS (
+  SELECT doc_id, token, count(*) AS n FROM occ GROUP BY ALL
+), d AS (
+  SELECT token, count(*) AS docs FROM c GROUP BY token
+), s AS (
+  SELECT doc_id, token, n, docs, n * ln(((SELECT count(*) FROM documents) + 1) / (docs + 1)) AS score FROM c JOIN d USING (token)
+)
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, token, n, docs, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, token) AS rank FROM s
+) WHERE rank <= 10
+"""

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ranking
 from tidewater.operators.stats import sum_by_key
+from tidewater.operators.text import tokenize
 from tidewater.plans.common import read_line_table, table
 from tidewater.session import scratch_path, table_path
 from tidewater.sources import key_counts as kc
+from tidewater.sources import versions
 from tidewater.sources.lines import read_written_lines, write_lines, write_mode
 
 TOP_N = 10
@@ -129,6 +131,49 @@ def top_distinct_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_top_distinct_values(spark, table_path(base_dir, "count_lines")).top
 
 
+@dataclass
+class CountUpdate:
+    """``(key, saved, added, total)`` for every key, and the folder of the new version."""
+
+    counts: DataFrame
+    folder: str
+
+
+def saved_count_lines(spark: SparkSession, store: str) -> DataFrame:
+    """The ``key,total`` lines that the store holds now, as ``(line)``."""
+    folder = versions.current_folder(spark, store)
+    return read_written_lines(spark, f"{folder}/lines") if folder else spark.createDataFrame([], "line string")
+
+
+def update_saved_counts(saved_lines: DataFrame, texts: DataFrame, store: str, text: str = "text") -> CountUpdate:
+    """Add the word counts of ``texts`` to saved ``key,count`` lines and save the totals in ``store``.
+
+    To go on from the last update, pass ``saved_count_lines(spark, store)``.  The
+    new version holds the totals as ``key,total`` lines in ``lines/``, the same
+    as a table in ``counts/``, and the saved lines that could not be read in
+    ``invalid/``.  It replaces the version before only when all of it is written.
+    """
+    spark = saved_lines.sparkSession
+    folder = versions.new_folder(store)
+    kc.key_count_rejects(saved_lines).write.parquet(f"{folder}/invalid")
+    none = F.lit(0).cast("bigint")
+    saved = kc.load_key_counts(saved_lines).select("key", F.col("value").alias("saved"), none.alias("added"))
+    added = tokenize(texts, text, token="key", position=None, keep=[]).select("key", none.alias("saved"), F.lit(1).cast("bigint").alias("added"))
+    # One sum over both instead of a join, which a frequent word would overload.
+    sums = saved.unionByName(added).groupBy("key").agg(F.sum("saved").alias("saved"), F.sum("added").alias("added"))
+    sums.withColumn("total", F.col("saved") + F.col("added")).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    kc.write_key_counts(counts, f"{folder}/lines", key="key", value="total")
+    versions.publish(spark, store, folder)
+    return CountUpdate(counts, folder)
+
+
+def saved_counts_update_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(key, saved, added, total)``: saved counts brought up to date with the words of newly collected posts."""
+    posts = table(spark, base_dir, "posts").select("text")
+    return update_saved_counts(_lines(spark, base_dir), posts, scratch_path(spark, "saved-counts")).counts
+
+
 # Reference SQL (DuckDB) over the same tables, used by the tests.
 VALID_PAIRS_CTE = r"""
 WITH cut AS (
@@ -174,3 +219,12 @@ SELECT CAST(row_number() OVER (ORDER BY value DESC) AS INTEGER) AS rank, key, va
 """
 
 KEY_COUNTS_EXPORT_SQL = VALID_PAIRS_CTE + "SELECT key || ',' || CAST(value AS VARCHAR) AS line FROM pairs"
+
+SAVED_COUNTS_UPDATE_SQL = VALID_PAIRS_CTE + r""", new AS (
+  SELECT unnest(list_filter(regexp_split_to_array(text, '[ \r\n]+'), lambda x: x <> '')) AS key FROM posts
+), parts AS (
+  SELECT key, value AS saved, 0 AS added FROM pairs UNION ALL SELECT key, 0, 1 FROM new
+)
+SELECT key, CAST(sum(saved) AS BIGINT) AS saved, CAST(sum(added) AS BIGINT) AS added, CAST(sum(saved) + sum(added) AS BIGINT) AS total
+FROM parts GROUP BY key
+"""

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.ordering import top_ranked
-from tidewater.operators import ranking, text
+from tidewater.operators import hashtags, ranking, text
 from tidewater.plans.common import read_texts, table
 from tidewater.session import checkpoint_root, scratch_path
 from tidewater.sources.key_counts import key_and_value, write_key_counts
 from tidewater.sources.lines import read_written_lines
-from tidewater.streaming.tracking import track_posts, tracked_term_list
+from tidewater.streaming.tracking import term_report, track_posts, tracked_term_list
 from tidewater.streaming.trending import is_late, trend_report, trending_tags, windowed_tag_counts, write_trend_reports
 
 FREQUENT_ABOVE = 20
@@ -120,6 +120,21 @@ def tracked_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return track_posts(_posts(spark, base_dir), terms).select(*TRACKED_COLUMNS)
 
 
+def tracked_terms_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(term, day, posts, authors)``: how much each tracked term is talked about."""
+    return term_report(_posts(spark, base_dir), table(spark, base_dir, "tracked_terms"))
+
+
+def related_hashtags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(tag, rank, related, posts)``: the ten hashtags that share the most posts with each hashtag."""
+    return hashtags.related_hashtags(_posts(spark, base_dir))
+
+
+def rising_hashtags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(hour, rank, tag, n, n_before, growth)``: the 25 hashtags of each hour that grew most over the hour before."""
+    return hashtags.rising_hashtags(_posts(spark, base_dir))
+
+
 def posts_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word-count job over posts: frequent words saved as one ``token,n`` file."""
     return run_word_count_job(_posts(spark, base_dir), scratch_path(spark, "posts-word-count"), single_file=True).frequent
@@ -268,7 +283,9 @@ def trend_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Each window's report is also printed and written to a place of its own.
     """
-    ranked = trending_tags(_arrival_counts(_posts(spark, base_dir)), TREND_TOP)
+    path = scratch_path(spark, "ranked-tags")
+    trending_tags(_arrival_counts(_posts(spark, base_dir)), TREND_TOP).write.parquet(path)
+    ranked = spark.read.parquet(path)  # ranked once for files, printing and result
     write_trend_reports(ranked, scratch_path(spark, "trend-reports"), TREND_TOP)
     return trend_report(ranked, TREND_TOP).select("window_start", "line_no", "line")
 
@@ -308,3 +325,37 @@ LATE_POSTS_COUNT_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS n FROM posts
 WHERE epoch_us(received_at) > epoch_us(to_timestamp(floor(epoch(created_at) / 300) * 300 + 300)) + 60000000
 """
+
+# Each post's distinct tags, copies of a post left out.
+POST_TAGS_CTE = POST_TOKENS_CTE + """, post_tags AS (
+  SELECT DISTINCT post_id, lower(substr(token, 2)) AS tag FROM occ WHERE starts_with(token, '#')
+)
+"""
+
+RELATED_HASHTAGS_SQL = POST_TAGS_CTE + """, pairs AS (
+  SELECT a.tag, b.tag AS related, count(*) AS posts FROM post_tags a JOIN post_tags b ON a.post_id = b.post_id AND a.tag <> b.tag GROUP BY ALL
+)
+SELECT tag, CAST(rank AS INTEGER) AS rank, related, posts FROM (
+  SELECT *, row_number() OVER (PARTITION BY tag ORDER BY posts DESC, related) AS rank FROM pairs
+) WHERE rank <= 10
+"""
+
+RISING_HASHTAGS_SQL = POST_TOKENS_CTE + """, c AS (
+  SELECT CAST(floor(epoch(created_at) / 3600) AS BIGINT) AS h, lower(substr(token, 2)) AS tag, count(*) AS n
+  FROM occ WHERE starts_with(token, '#') GROUP BY 1, 2
+), g AS (
+  SELECT c.h, c.tag, c.n, coalesce(b.n, 0) AS n_before, c.n - coalesce(b.n, 0) AS growth
+  FROM c LEFT JOIN c b ON b.tag = c.tag AND b.h = c.h - 1
+)
+SELECT to_timestamp(h * 3600) AS hour, CAST(rank AS INTEGER) AS rank, tag, n, n_before, growth FROM (
+  SELECT *, row_number() OVER (PARTITION BY h ORDER BY growth DESC, tag) AS rank FROM g WHERE growth > 0
+) WHERE rank <= 25
+"""
+
+TRACKED_TERMS_REPORT_SQL = """
+WITH p AS (SELECT post_id, user_id, text, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day FROM posts)
+SELECT t.term, d.day, count(DISTINCT p.post_id) AS posts, count(DISTINCT p.user_id) AS authors
+FROM tracked_terms t CROSS JOIN (SELECT DISTINCT day FROM p) d
+LEFT JOIN p ON p.day = d.day AND contains(lower(p.text), lower(t.term))
+GROUP BY ALL
+"""

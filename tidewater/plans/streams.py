@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.plans.posts import POST_TOKENS_CTE, TRACKED_COLUMNS
 from tidewater.session import read_table, scratch_path
-from tidewater.streaming import trending
+from tidewater.streaming import archive, trending
 from tidewater.streaming.tracking import track_posts, tracked_term_list
 
 ONCE = "availableNow"
@@ -49,12 +49,10 @@ def tracked_posts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/data")
 
 
-def _write_counts(posts: DataFrame, work: str, ts: str = "received_at") -> StreamingQuery:
+def _write_counts(posts: DataFrame, work: str, **window: str) -> None:
     with _state_per_slot(posts.sparkSession):
-        counts = trending.windowed_tag_counts(trending.with_end(posts, work), ts=ts)
-        query = trending.run_windowed_counts(counts, f"{work}/out", f"{work}/checkpoint", trigger=ONCE)
-        query.awaitTermination()
-    return query
+        counts = trending.windowed_tag_counts(trending.with_end(posts, work), **window)
+        trending.run_windowed_counts(counts, f"{work}/out", f"{work}/checkpoint", trigger=ONCE).awaitTermination()
 
 
 def windowed_tag_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,6 +93,24 @@ def trending_hashtags_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return trending.read_ranked(spark, f"{work}/out")
 
 
+def last_hour_hashtags_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(window_start, window_end, rank, tag, n)``: every five minutes, the 25 most used hashtags of the last hour."""
+    work = scratch_path(spark, "last-hour-hashtags")
+    posts = _post_stream(spark, base_dir)
+    trending.mark_end(spark, posts.schema, work)
+    _write_counts(posts, work, size="60 minutes", slide="5 minutes")
+    return trending.trending_tags(spark.read.parquet(f"{work}/out"))
+
+
+def post_archive_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every post once with its UTC ``day`` of creation, archived by day; the number of dropped copies is printed."""
+    work = scratch_path(spark, "post-archive")
+    posts = _post_stream(spark, base_dir)
+    archive.run_post_archive(posts, f"{work}/archive", f"{work}/checkpoint", trigger=ONCE).awaitTermination()
+    print(f"{archive.dropped_copies(spark, f'{work}/archive')} copies dropped")
+    return archive.read_archive(spark, f"{work}/archive", posts.schema)
+
+
 @dataclass
 class EventTimeTrends:
     """Ranked hashtags of creation-time windows, and how many posts came too late to count."""
@@ -103,16 +119,36 @@ class EventTimeTrends:
     late_posts: int
 
 
+def run_event_time_trends(posts: DataFrame, output: str, trigger: str = trending.MICRO_BATCH) -> list[StreamingQuery]:
+    """Count hashtags in 5-minute creation-time windows, without posts that arrive more than a minute after their window closes.
+
+    Two streams start: one writes the counts of closed windows, the other the
+    late posts.  Both keep their checkpoints under ``output``, so a later call
+    with the same folder goes on where they stopped.
+    """
+    columns = posts.select("created_at", "received_at", "text")
+    with _state_per_slot(posts.sparkSession):
+        counts = trending.windowed_tag_counts(columns.where(~trending.is_late()), ts="created_at")
+        return [
+            trending.run_windowed_counts(counts, f"{output}/counts", f"{output}/counts-checkpoint", trigger),
+            trending.run_tracked_posts(columns.where(trending.is_late()), f"{output}/late", f"{output}/late-checkpoint", trigger),
+        ]
+
+
+def read_event_time_trends(spark: SparkSession, output: str) -> EventTimeTrends:
+    """What the streams of ``run_event_time_trends`` have written so far, over all their runs."""
+    late = spark.read.parquet(f"{output}/late").count()
+    return EventTimeTrends(trending.trending_tags(spark.read.parquet(f"{output}/counts")), late)
+
+
 def event_time_trends(spark: SparkSession, base_dir: str) -> EventTimeTrends:
-    """Rank the hashtags of each 5-minute creation-time window, without posts that arrive
-    more than a minute after it closes; the stream's progress counts these."""
+    """Trends of the whole posts table by creation time, and its number of late posts."""
     work = scratch_path(spark, "event-time-trends")
-    posts = _post_stream(spark, base_dir).select("created_at", "received_at", "text")
-    posts = posts.observe("late", F.count_if(trending.is_late()).alias("posts")).where(~trending.is_late())
+    posts = _post_stream(spark, base_dir)
     trending.mark_end(spark, posts.schema, work)
-    progress = _write_counts(posts, work, ts="created_at").recentProgress
-    late = sum(p.observedMetrics["late"]["posts"] for p in progress if "late" in p.observedMetrics)
-    return EventTimeTrends(trending.trending_tags(spark.read.parquet(f"{work}/out")), late)
+    for query in run_event_time_trends(trending.with_end(posts, work), f"{work}/out", trigger=ONCE):
+        query.awaitTermination()
+    return read_event_time_trends(spark, f"{work}/out")
 
 
 def trending_tags_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,3 +182,16 @@ SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, CAST(rank A
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS rank FROM c
 ) WHERE rank <= 25
 """
+
+LAST_HOUR_HASHTAGS_SQL = POST_TOKENS_CTE + """, c AS (
+  SELECT (floor(epoch(received_at) / 300) - slot) * 300 AS start, lower(substr(token, 2)) AS tag, count(*) AS n
+  FROM occ, range(12) r(slot) WHERE starts_with(token, '#') GROUP BY 1, 2
+)
+SELECT to_timestamp(start) AS window_start, to_timestamp(start + 3600) AS window_end, CAST(rank AS INTEGER) AS rank, tag, CAST(n AS BIGINT) AS n FROM (
+  SELECT *, row_number() OVER (PARTITION BY start ORDER BY n DESC, tag) AS rank FROM c
+) WHERE rank <= 25
+"""
+
+POST_ARCHIVE_SQL = """
+SELECT DISTINCT post_id, created_at, received_at, user_id, handle, lang, text, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day FROM posts
+"""

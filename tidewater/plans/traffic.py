@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.ordering import top_ranked
+from tidewater.functions.time import utc_day
 from tidewater.operators import clustering, profiles, ranking
 from tidewater.operators.stats import summary_stats, sum_by_key
 from tidewater.plans.common import read_line_table, table
-from tidewater.session import checkpoint_root, scratch_path, table_path
+from tidewater.session import checkpoint_root, read_if_present, scratch_path, table_path
 from tidewater.sources import keyed_vectors, pagecounts
 from tidewater.sources.lines import write_mode
 
@@ -27,6 +28,7 @@ TOP_N = 10
 # Profile clustering from the first K pages, stopping at a mean squared move of 0.90.
 CLUSTERS = 100
 PROFILE_TOLERANCE = 0.90
+DAILY_SCHEMA = "project string, title string, views bigint, bytes bigint, hours int, day date"
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,6 +173,41 @@ def traffic_profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustering.centers_frame(spark, run.centers, run.sizes)
 
 
+def daily_pageviews(lines: DataFrame) -> DataFrame:
+    """``(day, project, title, views, bytes, hours)``: a page's totals for each UTC day, and in how many hours it was seen."""
+    valid = pagecounts.load_pagecounts(lines).where("ts IS NOT NULL").withColumn("day", utc_day("ts"))
+    # The hours seen are the bits of one number, so each task sends one row per page and day.
+    hours = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("hour"))))
+    sums = valid.groupBy("day", "project", "title").agg(F.sum("views").alias("views"), F.sum("bytes").alias("bytes"), hours.cast("int").alias("hours"))
+    return sums.select("day", "project", "title", "views", "bytes", "hours")
+
+
+def run_daily_pageviews(lines: DataFrame, output: str) -> None:
+    """Load dump lines into ``output/daily``, one folder per day, and set invalid ones aside in ``output/invalid``.
+
+    ``lines`` are ``(file_name, line)`` as from ``pagecounts.read_pagecount_files``,
+    which reads a folder of plain or gzip files.  Days that the lines belong to
+    are replaced, so pass all files of a day; all other days stay as they are.
+    Lines of files without a time in their name are invalid too.
+    """
+    day = utc_day("ts").alias("day")
+    rejects = pagecounts.parse_pagecounts(lines).where("NOT valid OR ts IS NULL").select("file_name", "line", day)
+    for rows, name in ((rejects, "invalid"), (daily_pageviews(lines).hint("rebalance", "day"), "daily")):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{output}/{name}")
+
+
+def read_daily_pageviews(spark: SparkSession, output: str) -> DataFrame:
+    """The daily totals that ``run_daily_pageviews`` keeps under ``output``."""
+    return read_if_present(spark, f"{output}/daily", DAILY_SCHEMA).select("day", "project", "title", "views", "bytes", "hours")
+
+
+def daily_pageviews_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(day, project, title, views, bytes, hours)``: the hourly dumps rolled up into a table with one folder per day."""
+    output = scratch_path(spark, "daily-pageviews")
+    run_daily_pageviews(_lines(spark, base_dir), output)
+    return read_daily_pageviews(spark, output)
+
+
 # Reference SQL (DuckDB) over the same tables, used by the tests.
 VALID_PAGECOUNTS_CTE = r"""
 WITH f AS (
@@ -242,3 +279,9 @@ TRAFFIC_FEATURIZATION_JOB_SQL = VALID_PAGECOUNTS_CTE + f""", h AS (SELECT projec
 SELECT project || ' ' || title AS key, list_transform(features, lambda x: x / list_reduce(features, lambda a, b: a + b)) AS features
 FROM h WHERE list_bool_and(list_transform(features, lambda x: x > 0))
 """
+
+DAILY_PAGEVIEWS_SQL = VALID_PAGECOUNTS_CTE + """
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, project, title, CAST(sum(views) AS BIGINT) AS views,
+       CAST(sum(bytes) AS BIGINT) AS bytes, CAST(count(DISTINCT hour) AS INTEGER) AS hours
+FROM v GROUP BY 1, 2, 3
+"""

@@ -10,7 +10,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,3 +47,13 @@ def table_path(base_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Read the Parquet table ``table`` from ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, table))
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet files at ``path``; no rows where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

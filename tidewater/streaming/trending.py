@@ -20,9 +20,10 @@ stream that ends, ``with_end`` and ``mark_end`` close them.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewater.operators.text import extract_hashtags
@@ -83,12 +84,18 @@ def is_late(created: str = "created_at", received: str = "received_at", size: in
 def windowed_tag_counts(posts: DataFrame, ts: str = "received_at", size: str = WINDOW, slide: str | None = None, delay: str | None = ARRIVAL_DELAY, text: str = "text") -> DataFrame:
     """``(window_start, window_end, tag, n)``: hashtag occurrences per window.
 
-    Windows are half-open and aligned to the epoch; equal size and slide give
-    tumbling windows.  ``delay`` sets the watermark on ``ts`` (None for none).
+    Windows are half-open and aligned to the epoch.  With a ``slide`` shorter than
+    their ``size`` they overlap; size must then be a multiple of slide.  Each tag
+    is counted once, in a pane as long as the slide, and a window adds up its
+    panes.  ``delay`` sets the watermark on ``ts`` (None for none).
     """
     source = posts.withWatermark(ts, delay) if delay else posts
     tags = extract_hashtags(source.select(ts, text), text=text, keep=[ts], position=None)
-    counts = tags.groupBy(F.window(ts, size, slide or size).alias("w"), "tag").agg(F.count("*").alias("n"))
+    counts = tags.groupBy(F.window(ts, slide or size).alias("w"), "tag").agg(F.count("*").alias("n"))
+    if slide and pd.Timedelta(slide) != pd.Timedelta(size):
+        if pd.Timedelta(size) % pd.Timedelta(slide):
+            raise ValueError(f"a window of {size} cannot be put together from panes of {slide}")
+        counts = counts.groupBy(F.window(F.window_time("w"), size, slide).alias("w"), "tag").agg(F.sum("n").alias("n"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n")
 
 
@@ -111,18 +118,18 @@ def trend_report(ranked: DataFrame, n: int = TOP_TAGS) -> DataFrame:
     return heads.unionByName(body)
 
 
-def _trigger(writer, trigger: str):
-    """``"availableNow"`` processes what is there and stops; any other value is
-    a processing-time interval such as ``"5 seconds"``."""
+def start_with_trigger(writer: DataStreamWriter, trigger: str, *path: str) -> StreamingQuery:
+    """Start a stream: ``"availableNow"`` processes what is there and stops; any
+    other trigger is a processing-time interval such as ``"5 seconds"``."""
     if trigger == "availableNow":
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=trigger)
+        return writer.trigger(availableNow=True).start(*path)
+    return writer.trigger(processingTime=trigger).start(*path)
 
 
 def run_windowed_counts(counts: DataFrame, output: str, checkpoint: str, trigger: str = MICRO_BATCH) -> StreamingQuery:
     """Append every closed window's counts to Parquet files in ``output``."""
     writer = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start(output)
+    return start_with_trigger(writer, trigger, output)
 
 
 def _write_by_window(rows: DataFrame, order: str, columns: list[str], form: str, path: str) -> None:
@@ -165,7 +172,7 @@ def run_trending(counts: DataFrame, output: str, checkpoint: str, n: int = TOP_T
             ranked.unpersist()
 
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return _trigger(writer, trigger).start()
+    return start_with_trigger(writer, trigger)
 
 
 def read_ranked(spark: SparkSession, output: str) -> DataFrame:
@@ -177,4 +184,4 @@ def run_tracked_posts(tracked: DataFrame, output: str, checkpoint: str, trigger:
     """Append tracked posts to Parquet files in ``output``; the checkpoint makes
     a restart add no row twice."""
     writer = tracked.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start(output)
+    return start_with_trigger(writer, trigger, output)
