@@ -14,8 +14,10 @@ two ids are linked and rates each text's links by these counts.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +30,10 @@ from tidewater.llm.chunk_encoder import ChunkEncoder
 from tidewater.llm.sentence_pieces import codec
 from tidewater.session import scratch_path
 
-#: Text bytes aligned at once; the matrices take some thirty times as much memory.
-SLICE_BYTES = 2 << 20
+#: Text bytes encoded at once.
+SLICE_BYTES = 1 << 20
+#: Distinct chunks a worker remembers before it starts afresh; it bounds memory only.
+MEMO_CHUNKS = 500_000
 #: Bytes whose rows are multiplied at once.
 BLOCK_BYTES = 1 << 20
 #: Pairs of ids whose counts travel with the tasks; all others are joined.
@@ -37,7 +41,10 @@ FREQUENT_PAIRS = 1 << 17
 #: Pairs are numbered ``first * ID_RANGE + second``.
 ID_RANGE = 1 << 31
 
-_aligners: dict[str, tuple[SpacedEncoder, Surface, Surface]] = {}
+#: A space next to other white space or an end, and one between other characters.
+_TOUCHING_SPACE, _SINGLE_SPACE = re.compile(r" \s|\s |^ | $"), re.compile(r"(?<=\S) (?=\S)")
+
+_aligners: dict[str, Aligner] = {}
 
 
 @dataclass
@@ -88,23 +95,33 @@ def linked_ends(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarra
     return a, b
 
 
-class SpacedEncoder(ChunkEncoder):
-    """A byte-level encoder of texts with a space before them; special strings inside are ordinary text."""
+class ByteLevelEncoder(ChunkEncoder):
+    """Encodes chunks of text by a byte-level tokenizer; special strings inside are ordinary text."""
 
     def __init__(self, definition: bytes):
         super().__init__(definition)
         self.tokenizer.encode_special_tokens = True
         if self.cut("a b", []) != ["a", " b"]:
             raise ValueError("only byte-level tokenizers can be aligned")
-        self.chunks, self.cut = self.cut, self._spaced
         self.surface = Surface(self._entries())
 
-    def _spaced(self, text: str, specials: list[bytes]) -> list[str]:
-        parts = self.chunks(text, specials)
-        return [" " + parts[0], *parts[1:]] if parts else []
-
-    def _is_normal(self, text: str) -> bool:
-        return "\n" not in text and max(text) < "\u0250" and not self.added.search(text)
+    def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the chunks one after the other, and the number of ids of each."""
+        # Latin chunks are cut into pieces as lines of one text; each different piece is encoded once.
+        # White space at a chunk's ends would run into the line's end.
+        latin = np.array([(c.isascii() or max(c) < "\u0250") and "\n" not in c and not c[1].isspace() and not c[-1].isspace() for c in chunks], bool)
+        pieces = self.pieces("\n".join([*compress(chunks, latin), ""]))
+        last = np.fromiter(map("\n".__eq__, pieces), bool, len(pieces))
+        ids, sizes = self._piece_ids(list(compress(pieces, ~last)))
+        line = (np.cumsum(last) - last)[~last]
+        rest = [e.ids for e in self.tokenizer.encode_batch_fast(list(compress(chunks, ~latin)), add_special_tokens=False)]
+        counts = np.zeros(len(chunks), np.int64)
+        counts[latin] = np.bincount(line, sizes, int(latin.sum()))
+        counts[~latin] = list(map(len, rest))
+        out = np.empty(int(counts.sum()), np.int64)
+        own = np.repeat(latin, counts)
+        out[own], out[~own] = ids, list(chain.from_iterable(rest))
+        return out, counts
 
     def _entries(self) -> list[bytes]:
         """Bytes of each id; entries write every byte as one printable character."""
@@ -150,40 +167,110 @@ def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, closing_a: np.ndarray, clo
     return text.tobytes(), ends[at_b[closing_b]]
 
 
-def _aligner(definition: bytes, model: bytes) -> tuple[SpacedEncoder, Surface, Surface]:
-    """The worker's first encoder, the second one's surface and the ids in decimal, built once per process."""
+class Ragged:
+    """Rows of different lengths, one after the other."""
+
+    def __init__(self, kind: type):
+        self.flat = np.zeros(0, kind)
+        self.starts = self.sizes = np.zeros(0, np.int64)
+
+    def append(self, flat: np.ndarray, sizes: np.ndarray) -> None:
+        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.flat = np.concatenate([self.flat, flat.astype(self.flat.dtype)])
+
+    def take(self, rows: np.ndarray) -> np.ndarray:
+        return ragged_take(self.flat, self.starts[rows], self.sizes[rows])
+
+
+class Aligner:
+    """Aligns each distinct chunk once.
+
+    Both tokenizers start a new token at a single space between other characters,
+    so texts are cut there and their alignments are put together from their chunks'.
+    """
+
+    def __init__(self, definition: bytes, model: bytes):
+        self.first, self.second = ByteLevelEncoder(definition), codec(model)
+        starts, sizes = self.second.surface_starts, self.second.surface_lengths
+        self.pieces = Surface([self.second.surface[s : s + n].tobytes() for s, n in zip(starts, sizes, strict=True)])
+        self.numbers = Surface([b"%d," % n for n in range(max(len(sizes), len(self.first.surface.sizes)))])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.first._forget()
+        self.memo: dict[str, int] = {}
+        self.groups, self.linked = Ragged(np.uint8), (Ragged(np.int32), Ragged(np.int32))
+        #: Tokens of both tokenizers in each chunk, and whether it is not given back byte for byte.
+        self.counts = np.zeros((0, 3), np.int64)
+
+    def _learn(self, chunks: list[str]) -> None:
+        whole = "".join(chunks).encode()
+        sides, joined = [], []
+        # The second tokenizer puts the space before a text itself.
+        for (ids, counts), surface in ((self.first.encode(chunks), self.first.surface), (self.second.encode([c[1:] for c in chunks]), self.pieces)):
+            ends = _offsets(surface.sizes[ids])[_offsets(counts)]
+            sides.append((ids, counts))
+            joined.append((surface.join(ids).tobytes(), ends))
+        fits = np.ones(len(chunks), bool)
+        if not (joined[0][0] == joined[1][0] == whole and (joined[0][1] == joined[1][1]).all()):
+            for own, ends in joined:
+                fits &= [own[start:end] == chunk.encode() for start, end, chunk in zip(ends[:-1].tolist(), ends[1:].tolist(), chunks, strict=True)]
+        (a_ids, a_counts), (b_ids, b_counts) = ((ids[np.repeat(fits, n)].astype(np.int64), np.where(fits, n, 0)) for ids, n in sides)
+        closing_a, closing_b = linked_ends(self.first.surface.sizes[a_ids], self.pieces.sizes[b_ids])
+        groups = np.diff(np.searchsorted(closing_a, _offsets(a_counts)))
+        text, ends = group_texts(a_ids, b_ids, closing_a, closing_b, self.numbers)
+        self.groups.append(np.frombuffer(text, np.uint8), np.diff(np.append(0, ends)[_offsets(groups)]))
+        for own, ids, closing in zip(self.linked, (a_ids, b_ids), (closing_a, closing_b), strict=True):
+            own.append(ids[closing], groups)
+        self.counts = np.vstack([self.counts, np.column_stack([a_counts, b_counts, ~fits])])
+        self.memo.update(zip(chunks, range(len(self.memo), len(self.memo) + len(chunks)), strict=True))
+
+    def align(self, texts: list[str]) -> list[pa.Array]:
+        """Columns ``n_a``, ``n_b``, ``groups``, ``linked_a`` and ``linked_b`` of the texts."""
+        if len(self.memo) > MEMO_CHUNKS:
+            self._forget()
+        cut = [chunks_of(text) for text in texts]
+        flat = list(chain.from_iterable(cut))
+        fresh = list(set(flat).difference(self.memo))
+        if fresh:
+            self._learn(fresh)
+        row = np.repeat(np.arange(len(texts)), np.fromiter(map(len, cut), np.int64, len(cut)))
+        used = np.fromiter(map(self.memo.__getitem__, flat), np.int64, len(flat))
+        whole = np.bincount(row, self.counts[used, 2], len(texts)) == 0
+        used, row = used[whole[row]], row[whole[row]]
+        n_a, n_b, size, links = (np.bincount(row, n[used], len(texts)).astype(np.int64) for n in (*self.counts.T[:2], self.groups.sizes, self.linked[0].sizes))
+        text, ends = self.groups.take(used).tobytes(), _offsets(size).tolist()
+        groups = [text[start : max(start, end - 1)] for start, end in zip(ends[:-1], ends[1:], strict=True)]
+        return [pa.array(n_a), pa.array(n_b), pa.array(groups, pa.string()), *(list_array(own.take(used), links, pa.int32()) for own in self.linked)]
+
+
+def chunks_of(text: str) -> list[str]:
+    """The text with a space before it, cut before each single space between other characters."""
+    if not text:
+        return []
+    if "\0" in text:
+        return [" " + text]
+    if _TOUCHING_SPACE.search(text):
+        return (" " + _SINGLE_SPACE.sub("\0 ", text)).split("\0")
+    return (" " + text.replace(" ", "\0 ")).split("\0")
+
+
+def _aligner(definition: bytes, model: bytes) -> Aligner:
+    """The worker's aligner for two tokenizers, built once per process."""
     key = hashlib.sha256(definition + model).hexdigest()
     if key not in _aligners:
         _aligners.clear()
-        own, first = codec(model), SpacedEncoder(definition)
-        strings = [own.surface[s : s + n].tobytes() for s, n in zip(own.surface_starts, own.surface_lengths, strict=True)]
-        numbers = Surface([b"%d," % n for n in range(max(len(strings), len(first.surface.sizes)))])
-        _aligners[key] = first, Surface(strings), numbers
+        _aligners[key] = Aligner(definition, model)
     return _aligners[key]
 
 
 def _align(definition: bytes, model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second_surface, numbers = _aligner(definition, model)
+        own = _aligner(definition, model)
         for part in slices(batches, "text", SLICE_BYTES):
-            texts = part.column("text").to_pylist()
-            spaced = [b" " + text.encode() if text else b"" for text in texts]
-            sides = []
-            fits = np.array(list(map(bool, texts)))
-            for encode, surface in ((first.encode, first.surface), (codec(model).encode, second_surface)):
-                ids, counts = encode(texts)
-                joined, ends = surface.join(ids).tobytes(), _offsets(surface.sizes[ids])[_offsets(counts)].tolist()
-                fits &= [joined[start:end] == text for start, end, text in zip(ends[:-1], ends[1:], spaced, strict=True)]
-                sides.append((ids, counts, surface.sizes))
-            (a_ids, a_counts), (b_ids, b_counts) = ((ids[np.repeat(fits, n)].astype(np.int64), np.where(fits, n, 0)) for ids, n, _ in sides)
-            closing_a, closing_b = linked_ends(sides[0][2][a_ids], sides[1][2][b_ids])
-            groups = np.diff(np.searchsorted(closing_a, _offsets(a_counts)))
-            text, ends = group_texts(a_ids, b_ids, closing_a, closing_b, numbers)
-            stops = np.append(0, ends)[_offsets(groups)].tolist()
-            written = [text[start : max(start, end - 1)] for start, end in zip(stops[:-1], stops[1:], strict=True)]
-            links = [list_array(ids[closing], groups, pa.int32()) for ids, closing in ((a_ids, closing_a), (b_ids, closing_b))]
-            columns = [part.column("id"), pa.array(a_counts), pa.array(b_counts), pa.array(written, pa.string()), *links]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_a", "n_b", "groups", "linked_a", "linked_b"])
+            columns = own.align(part.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([part.column("id"), *columns], ["id", "n_a", "n_b", "groups", "linked_a", "linked_b"])
 
     return run
 
