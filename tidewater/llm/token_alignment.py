@@ -31,7 +31,9 @@ from tidewater.llm.sentence_pieces import codec
 from tidewater.session import scratch_path
 
 #: Text bytes encoded at once.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+#: Links counted or rated at once.
+SLICE_LINKS = 1 << 19
 #: Distinct chunks a worker remembers before it starts afresh; it bounds memory only.
 MEMO_CHUNKS = 500_000
 #: Bytes whose rows are multiplied at once.
@@ -271,6 +273,7 @@ def _align(definition: bytes, model: bytes):
         for part in slices(batches, "text", SLICE_BYTES):
             columns = own.align(part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([part.column("id"), *columns], ["id", "n_a", "n_b", "groups", "linked_a", "linked_b"])
+        own._forget()  # the worker's next task may need the memory for other work
 
     return run
 
@@ -289,13 +292,23 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id_col:
     return map_batches(texts, _align(Path(byte_level_path).read_bytes(), Path(piece_path).read_bytes()), schema).withColumnRenamed("id", id_col)
 
 
+def _link_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each part has about ``SLICE_LINKS`` links."""
+    for batch in batches:
+        if batch.num_rows:
+            part = np.cumsum(batch.column("linked_a").value_lengths().to_numpy(), dtype=np.int64) // SLICE_LINKS
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist()
+            for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+                yield batch.slice(start, end - start)
+
+
 def _pairs(batch: pa.RecordBatch) -> np.ndarray:
     a, b = (batch.column(name).flatten().to_numpy().astype(np.int64) for name in ("linked_a", "linked_b"))
     return a * ID_RANGE + b
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _link_slices(batches):
         pairs, counts = np.unique(_pairs(batch), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
@@ -304,7 +317,7 @@ def _rate_pairs(pairs: np.ndarray, counts: np.ndarray, best: np.ndarray):
     """Each row's links that the given counts cover, summed up, and the pairs that they don't cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _link_slices(batches):
             own = _pairs(batch)
             row = np.repeat(np.arange(batch.num_rows), batch.column("linked_a").value_lengths().to_numpy())
             at = np.minimum(np.searchsorted(pairs, own), len(pairs) - 1)
