@@ -168,7 +168,5 @@ def fill_in_middle_examples(spark: SparkSession, base_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how common their links are in all documents."""
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
-    aligned = token_alignment.align_tokens(read_table(spark, base_dir, "documents"), *files)
-    groups = F.when(F.col("groups") == "", "").otherwise(_digest(F.col("groups")))
-    found = token_alignment.link_strengths(aligned.withColumn("groups", groups))
+    found = token_alignment.link_strengths(token_alignment.align_tokens(read_table(spark, base_dir, "documents"), *files, digests=True))
     return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

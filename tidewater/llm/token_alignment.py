@@ -14,6 +14,7 @@ two ids are linked and rates each text's links by these counts.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -202,7 +203,8 @@ class Aligner:
     def _forget(self) -> None:
         self.first._forget()
         self.memo: dict[str, int] = {}
-        self.groups, self.linked = Ragged(np.uint8), (Ragged(np.int32), Ragged(np.int32))
+        self.groups: list[bytes] = []
+        self.linked = Ragged(np.int32), Ragged(np.int32)
         #: Tokens of both tokenizers in each chunk, and whether it is not given back byte for byte.
         self.counts = np.zeros((0, 3), np.int64)
 
@@ -222,13 +224,14 @@ class Aligner:
         closing_a, closing_b = linked_ends(self.first.surface.sizes[a_ids], self.pieces.sizes[b_ids])
         groups = np.diff(np.searchsorted(closing_a, _offsets(a_counts)))
         text, ends = group_texts(a_ids, b_ids, closing_a, closing_b, self.numbers)
-        self.groups.append(np.frombuffer(text, np.uint8), np.diff(np.append(0, ends)[_offsets(groups)]))
+        stops = np.append(0, ends)[_offsets(groups)].tolist()
+        self.groups += [text[start:end] for start, end in zip(stops[:-1], stops[1:], strict=True)]
         for own, ids, closing in zip(self.linked, (a_ids, b_ids), (closing_a, closing_b), strict=True):
             own.append(ids[closing], groups)
         self.counts = np.vstack([self.counts, np.column_stack([a_counts, b_counts, ~fits])])
         self.memo.update(zip(chunks, range(len(self.memo), len(self.memo) + len(chunks)), strict=True))
 
-    def align(self, texts: list[str]) -> list[pa.Array]:
+    def align(self, texts: list[str], digests: bool) -> list[pa.Array]:
         """Columns ``n_a``, ``n_b``, ``groups``, ``linked_a`` and ``linked_b`` of the texts."""
         if len(self.memo) > MEMO_CHUNKS:
             self._forget()
@@ -241,9 +244,11 @@ class Aligner:
         used = np.fromiter(map(self.memo.__getitem__, flat), np.int64, len(flat))
         whole = np.bincount(row, self.counts[used, 2], len(texts)) == 0
         used, row = used[whole[row]], row[whole[row]]
-        n_a, n_b, size, links = (np.bincount(row, n[used], len(texts)).astype(np.int64) for n in (*self.counts.T[:2], self.groups.sizes, self.linked[0].sizes))
-        text, ends = self.groups.take(used).tobytes(), _offsets(size).tolist()
-        groups = [text[start : max(start, end - 1)] for start, end in zip(ends[:-1], ends[1:], strict=True)]
+        n_a, n_b, links = (np.bincount(row, n[used], len(texts)).astype(np.int64) for n in (*self.counts.T[:2], self.linked[0].sizes))
+        ends = np.searchsorted(row, np.arange(len(texts) + 1)).tolist()
+        groups = [b"".join(map(self.groups.__getitem__, used[start:end].tolist()))[:-1] for start, end in zip(ends[:-1], ends[1:], strict=True)]
+        if digests:
+            groups = [hashlib.sha256(own).hexdigest() if own else "" for own in groups]
         return [pa.array(n_a), pa.array(n_b), pa.array(groups, pa.string()), *(list_array(own.take(used), links, pa.int32()) for own in self.linked)]
 
 
@@ -263,33 +268,35 @@ def _aligner(definition: bytes, model: bytes) -> Aligner:
     key = hashlib.sha256(definition + model).hexdigest()
     if key not in _aligners:
         _aligners.clear()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         _aligners[key] = Aligner(definition, model)
     return _aligners[key]
 
 
-def _align(definition: bytes, model: bytes):
+def _align(definition: bytes, model: bytes, digests: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _aligner(definition, model)
         for part in slices(batches, "text", SLICE_BYTES):
-            columns = own.align(part.column("text").to_pylist())
+            columns = own.align(part.column("text").to_pylist(), digests)
             yield pa.RecordBatch.from_arrays([part.column("id"), *columns], ["id", "n_a", "n_b", "groups", "linked_a", "linked_b"])
         own._forget()  # the worker's next task may need the memory for other work
 
     return run
 
 
-def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, digests: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Align a byte-level tokenizer (a) with a SentencePiece one (b) on every whole text with a space before it.
 
     Gives ``id_col``, ``n_a`` and ``n_b`` (tokens), ``groups`` (ids in the form
-    ``a1,a2|b1;a3|b2,b3``), and ``linked_a`` and ``linked_b``: the ids of each two
-    tokens that end together.  A null or empty text, and one that a tokenizer
+    ``a1,a2|b1;a3|b2,b3``, or with ``digests`` the SHA-256 digest of that text where
+    it is not empty), and ``linked_a`` and ``linked_b``: the ids of each two tokens
+    that end together.  A null or empty text, and one that a tokenizer
     does not give back byte for byte, has no tokens.  Repeated rows stay, and
     other columns are ignored.
     """
     texts = keyed_texts(docs, id_col, text_col)
     schema = f"id {texts.schema['id'].dataType.simpleString()}, n_a bigint, n_b bigint, groups string, linked_a array<int>, linked_b array<int>"
-    return map_batches(texts, _align(Path(byte_level_path).read_bytes(), Path(piece_path).read_bytes()), schema).withColumnRenamed("id", id_col)
+    return map_batches(texts, _align(Path(byte_level_path).read_bytes(), Path(piece_path).read_bytes(), digests), schema).withColumnRenamed("id", id_col)
 
 
 def _link_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
