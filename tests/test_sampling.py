@@ -67,3 +67,11 @@ def test_exact_sample_with_replacement_is_uniform(spark):
     for r in rows:
         counts[r.conn_id] += 1
     assert all(abs(c - 500) < 5 * math.sqrt(5000 * 0.1 * 0.9) for c in counts)
+
+
+def test_more_draws_than_rows_need_no_list_of_draws(spark, monkeypatch):
+    monkeypatch.setattr(spark, "createDataFrame", None)
+    drawn = sampling.sample_exact_with_replacement(spark.range(1000).withColumnRenamed("id", "conn_id"), 2_000_000, 3, ["conn_id"])
+    counts = [r["count"] for r in drawn.groupBy("conn_id").count().collect()]
+    assert sum(counts) == 2_000_000 and len(counts) == 1000
+    assert all(abs(c - 2000) < 6 * math.sqrt(2000) for c in counts)

@@ -16,11 +16,9 @@ data is partitioned or ordered:
 
 from __future__ import annotations
 
-import bisect
 import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +27,6 @@ _TWO_53 = float(1 << 53)
 ROWS_PER_BUCKET = 4096
 # Upper bound on hash buckets, which bounds the histogram read by the driver.
 MAX_BUCKETS = 1 << 20
-# Draw tables up to this size are broadcast; larger ones are shuffled.
-MAX_BROADCAST_DRAWS = 1_000_000
 
 
 def seeded_uniform(seed: int, id_cols: Sequence[str | Column]) -> Column:
@@ -90,10 +86,10 @@ def sample_exact(df: DataFrame, n: int = 100, seed: int = 20, id_cols: Sequence[
 def sample_exact_with_replacement(df: DataFrame, n: int = 100, seed: int = 20, id_cols: Sequence[str] | None = None) -> DataFrame:
     """Exactly n rows drawn uniformly and independently with replacement.
 
-    Rows are ordered by (hash number, id).  n positions are drawn on the driver
-    with a seeded generator; a histogram of hash buckets (bounded by
-    ``MAX_BUCKETS``) locates each position's bucket and rank inside it, and only
-    the rows of the drawn buckets are ranked.
+    Rows are ordered by (hash number, id), and each draw is a row of its own with a
+    seeded position in that order.  A histogram of hash buckets (bounded by
+    ``MAX_BUCKETS``) tells its bucket and its place there, and only the rows of the
+    drawn buckets are ranked.
     """
     if not id_cols:
         raise ValueError("id_cols are required for an exact sample with replacement")
@@ -108,21 +104,18 @@ def sample_exact_with_replacement(df: DataFrame, n: int = 100, seed: int = 20, i
         return df.limit(0)
     buckets = max(1, min(MAX_BUCKETS, total // ROWS_PER_BUCKET))
     keyed = df.withColumn("_u", u).withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
-    histogram = sorted((r[0], r[1]) for r in keyed.groupBy("_b").count().collect())
-    starts, running = [], 0
-    for _, count in histogram:
-        starts.append(running)
-        running += count
-    positions = np.random.default_rng(seed).integers(0, total, size=n)
-    draws = []
-    for i, p in enumerate(positions.tolist()):
-        j = bisect.bisect_right(starts, p) - 1
-        draws.append((i, histogram[j][0], p - starts[j] + 1))
-    draw_df = spark.createDataFrame(draws, "_draw int, _b int, _r int")
-    if n <= MAX_BROADCAST_DRAWS:
-        draw_df = F.broadcast(draw_df)
-    chosen = sorted({d[1] for d in draws})
+    sizes = keyed.groupBy("_b").count().orderBy("_b").toPandas()
+    numbers, starts = sizes["_b"].to_numpy(), (sizes["count"].cumsum() - sizes["count"]).to_numpy()
+
+    def locate(batches):
+        for batch in batches:
+            bucket = starts.searchsorted(batch["_at"], "right") - 1
+            yield batch[["_draw"]].assign(_b=numbers[bucket], _r=batch["_at"] - starts[bucket] + 1)
+
+    positions = spark.range(n).withColumnRenamed("id", "_draw")
+    positions = positions.withColumn("_at", F.least(F.floor(seeded_uniform(seed, [F.lit("draw"), "_draw"]) * total), F.lit(total - 1)))
+    draws = positions.mapInPandas(locate, "_draw bigint, _b int, _r int")
     in_bucket = Window.partitionBy("_b").orderBy("_u", *id_cols)
-    ranked = keyed.filter(F.col("_b").isin(chosen)).withColumn("_r", F.row_number().over(in_bucket))
-    picked = ranked.join(draw_df, ["_b", "_r"])
+    drawn = keyed.join(draws.select("_b").distinct(), "_b", "left_semi")
+    picked = drawn.withColumn("_r", F.row_number().over(in_bucket)).join(draws, ["_b", "_r"])
     return picked.orderBy("_draw").drop("_b", "_r", "_u", "_draw")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 # Above this many file splits the split offsets are joined with a shuffle
 # instead of being broadcast.
 MAX_BROADCAST_SPLITS = 200_000
@@ -35,8 +37,9 @@ def read_lines(spark: SparkSession, path: str | list[str], line_numbers: bool =
     splits = tagged.groupBy("file_name", "_split").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    n_splits = splits.count()
-    if n_splits <= MAX_BROADCAST_SPLITS:
+    checkpoint_root(spark)
+    splits = splits.checkpoint()  # or the join would read all lines again for it
+    if splits.count() <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     numbered = tagged.join(splits, ["file_name", "_split"])
     line_no = F.col("_offset") + F.col("_id") - F.col("_first") + 1
