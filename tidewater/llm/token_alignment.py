@@ -34,7 +34,7 @@ from tidewater.session import scratch_path
 #: Text bytes encoded at once.
 SLICE_BYTES = 1 << 19
 #: Links counted or rated at once.
-SLICE_LINKS = 1 << 19
+SLICE_LINKS = 1 << 18
 #: Distinct chunks a worker remembers before it starts afresh; it bounds memory only.
 MEMO_CHUNKS = 500_000
 #: Bytes whose rows are multiplied at once.
@@ -315,6 +315,7 @@ def _pairs(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _aligners.clear()  # all texts are aligned by now; the worker needs the memory
     for batch in _link_slices(batches):
         pairs, counts = np.unique(_pairs(batch), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
