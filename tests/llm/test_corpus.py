@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tidewater.llm import class_ngrams, decontamination, jaccard_join, personal_data, queries, quality_rules
+from tidewater.llm import class_ngrams, decontamination, jaccard_join, language_id, personal_data, quality_classifier, queries, quality_rules
 from tidewater.session import read_table
 
 SCHEMA = "doc_id long, text string, items string"
@@ -225,3 +225,31 @@ def test_pipeline_stages_keep_the_columns(spark, sf001):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, sf001).columns == docs.columns
     assert 0 < corpus_pipeline.run(spark, sf001).count() < docs.count()
+
+
+def test_windows_with_equal_hashes_are_told_apart(spark):
+    # Each of 300,000 different words leaves its hash some forty bits; repeated windows stand at the end.
+    text = " ".join([*(f"w{n}" for n in range(300_000)), "a b c d a b c"])
+    found = quality_rules.quality_counts(spark.createDataFrame([(1, text, "x"), (2, "a a a a", "x")], SCHEMA)).collect()
+    assert [r["n_repeat_words"] for r in found] == [6, 4]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    # Made-up texts: digits, marks and word characters that are no letters.
+    model = language_id.fit_languages(spark.createDataFrame([(1, "hello there", "en"), (2, "guten tag", "de")], "doc_id long, text string, lang string"))
+    texts = {1: None, 2: "", 3: "²½ ① 12_", 4: "² hello", 5: "漢"}
+    found = language_id.predict_languages(spark.createDataFrame([(k, t, "x") for k, t in texts.items()], SCHEMA), model).collect()
+    assert {r["doc_id"] for r in found if r["lang_pred"] == "und"} == {key for key, text in texts.items() if not any(map(str.isalpha, text or ""))}
+
+
+def test_quality_without_labels_is_one_half(spark):
+    stats = quality_classifier.document_statistics(spark.createDataFrame([(1, None, "x"), (2, "a b", "x")], SCHEMA))
+    model = quality_classifier.fit_quality(stats.selectExpr("stats", "CAST(NULL AS INT) AS label"))
+    assert {r["score"] for r in quality_classifier.score_quality(stats, model).collect()} == {0.5}
+
+
+def test_queries_and_pipeline_of_empty_tables(spark, sf0001, tmp_dir):
+    for name in ("documents", "labels", "benchmark"):
+        read_table(spark, sf0001, name).limit(0).write.parquet(f"{tmp_dir}/{name}.parquet")
+    for query in (queries.document_languages, queries.rule_based_quality, queries.document_quality, queries.document_probabilities, corpus_pipeline.run):
+        assert query(spark, tmp_dir).count() == 0

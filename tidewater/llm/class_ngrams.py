@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.batches import byte_texts, keyed_texts, list_array, map_batches, slices
+from tidewater.operators.keywords import least_common_count
 from tidewater.session import scratch_path
 
 #: Words that the exchange moves, classes for all words, and words that travel to the tasks.
@@ -312,7 +313,9 @@ def fit_class_model(training: DataFrame, id_col: str = "doc_id", text_col: str =
     sides = map_batches(texts, _neighbours(table, own), "word bigint, sides binary").repartition("word").sortWithinPartitions("word")
     map_batches(sides, _join_classes(member.T @ bigrams @ member + 0.5, CLASSES), "word bigint, n bigint, class bigint").write.parquet(path)
     others = spark.read.parquet(path)
-    more = np.array(others.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas(), np.int64).reshape(-1, 3)
+    # Only words above a count that few words reach leave their tasks.
+    more = others.where(F.col("n") >= least_common_count(others, FREQUENT, "n"))
+    more = np.array(more.orderBy(F.desc("n"), "word").toPandas(), np.int64).reshape(-1, 3)
     frequent = np.vstack([np.column_stack([top, own[:-1]]), more])
     frequent = frequent[frequent[:, 1] > 0]  # no text, no text end
     vocabulary = Vocabulary(WordTable(frequent[:, 0]), frequent[:, 1], frequent[:, 2], unknown, path)

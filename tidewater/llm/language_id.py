@@ -30,7 +30,8 @@ RIDGE = 1e-2
 SLOTS = 4096
 ROWS = 256
 
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and a few characters that count as word characters without being letters, such as ².
+_WORD = re.compile(r"[^\W\d_]")
 _LETTER_BYTES = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
 
@@ -47,6 +48,10 @@ def presence(texts: list[bytes]) -> np.ndarray:
     return out.reshape(len(texts), -1)
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _WORD.finditer(text))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -61,7 +66,7 @@ class LanguageModel:
             best = found.argmax(axis=1)
             scores[start : start + ROWS] = np.clip(found[np.arange(len(part)), best], 0, 1)
             for row, text in enumerate(part):
-                known = self.languages and _LETTER.search(text.decode())
+                known = self.languages and has_letter(text.decode())
                 names.append(self.languages[best[row]] if known else UNKNOWN)
                 if not known:
                     scores[start + row] = 0
@@ -76,7 +81,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     chosen = rows.select("id", "lang").withColumn("rank", rank).where(F.col("rank") <= sample).select("id").distinct()
     texts = rows.join(F.broadcast(chosen), "id").select("id", "lang", "text").collect()
-    texts = sorted((r for r in texts if _LETTER.search(r["text"])), key=lambda r: (r["id"], r["lang"], r["text"]))
+    texts = sorted((r for r in texts if has_letter(r["text"])), key=lambda r: (r["id"], r["lang"], r["text"]))
     languages = sorted({r["lang"] for r in texts})
     if not languages:
         return LanguageModel([], np.zeros((3 * SLOTS, 1), np.float32))

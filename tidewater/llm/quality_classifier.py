@@ -119,9 +119,14 @@ def isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def fit_quality(labelled: DataFrame, seed: int = 7) -> QualityModel:
-    """Fit on ``stats`` and ``label`` (0 or 1); without labels every score is one half."""
+    """Fit on ``stats`` and ``label`` (0 or 1); without labels every score is one half.
+
+    Rows without a label or statistics are left out, repeated rows count again,
+    and other columns are ignored.
+    """
     rows = labelled.where(F.col("label").isNotNull() & F.col("stats").isNotNull()).select("stats", F.col("label").cast("double").alias("label"))
-    shape = rows.select(Summarizer.metrics("mean", "std", "count").summary(array_to_vector("stats")).alias("s")).select("s.*").first()
+    # Grouped, so that a table without rows gives no summary; the summarizer fails on one.
+    shape = rows.groupBy(F.lit("all")).agg(Summarizer.metrics("mean", "std", "count").summary(array_to_vector("stats")).alias("s")).select("s.*").first()
     size = len(shape["mean"]) if shape and shape["count"] else 10
     draw = np.random.default_rng(seed)
     frequencies, phases = draw.normal(size=(size, FEATURES)) / KERNEL_WIDTH, draw.uniform(0, 2 * np.pi, FEATURES)

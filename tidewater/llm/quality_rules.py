@@ -59,16 +59,17 @@ COUNTS = {
 }
 
 
-def _repeated_windows() -> Column:
-    """Sorted positions in ``words`` of the three-word windows that occur more than once.
+def _repeated_windows(places: str, at: str, salt: int) -> Column:
+    """Those of the sorted ``places`` in ``words`` whose three-word windows are alike, going by a hash.
 
     A window's hash and its position share one number, so that sorting the
-    numbers brings equal windows together.  ``transform(array(x), s -> ...)``
-    binds x to a name; the function would compute it again for each element.
+    numbers brings equal windows together; ``at`` is the position of element w, i.
+    ``transform(array(x), s -> ...)`` binds x to a name; the function would
+    compute it again for each element.
     """
     bits = "length(bin(size(words)))"
-    numbers = f"""transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) ->
-        (shiftleft(xxhash64(w, words[i + 1], words[i + 2]), {bits}) + i) & {2**63 - 1})"""
+    numbers = f"""transform({places}, (w, i) ->
+        (shiftleft(xxhash64({salt}, words[{at}], words[{at} + 1], words[{at} + 2]), {bits}) + {at}) & {2**63 - 1})"""
     # Numbers with the same hash differ in their position bits only.
     pick = "filter(s.v, (p, i) -> (get(s.v, i + 1) ^ p) < s.m OR (get(s.v, i - 1) ^ p) < s.m)"
     positions = f"transform({pick}, p -> p & (s.m - 1))"
@@ -87,7 +88,11 @@ def quality_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "text",
         F.expr(f"array_remove(split(text, '[{SPACE}]+'), '')").alias("words"),
         F.expr(rf"filter(split(text, '\\n'), l -> l RLIKE '[^{SPACE}]')").alias("lines"),
-    ).withColumn("repeated", _repeated_windows())
+    )
+    # The longer a text, the fewer bits its hashes have.  A second, independent hash
+    # compares only the windows that the first one takes for equal.
+    parts = parts.withColumn("suspects", _repeated_windows("slice(words, 1, greatest(size(words) - 2, 0))", "i", 1))
+    parts = parts.withColumn("repeated", _repeated_windows("suspects", "CAST(w AS INT)", 2))
     return parts.select(F.col("id").alias(id_col), *(F.expr(sql).cast("long").alias(name) for name, sql in COUNTS.items()))
 
 
