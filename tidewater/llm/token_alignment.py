@@ -13,6 +13,7 @@ two ids are linked and rates each text's links by these counts.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import os
 import re
@@ -23,12 +24,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.batches import keyed_texts, list_array, map_batches, ragged_take, slices
 from tidewater.llm.chunk_encoder import ChunkEncoder
 from tidewater.llm.sentence_pieces import codec
+from tidewater.operators.keywords import least_common_count
 from tidewater.session import scratch_path
 
 #: Text bytes encoded at once.
@@ -39,6 +41,8 @@ SLICE_LINKS = 1 << 18
 MEMO_CHUNKS = 500_000
 #: Bytes whose rows are multiplied at once.
 BLOCK_BYTES = 1 << 20
+#: Texts that pass between Spark and a worker at once.
+BATCH_ROWS = 1000
 #: Pairs of ids whose counts travel with the tasks; all others are joined.
 FREQUENT_PAIRS = 1 << 17
 #: Pairs are numbered ``first * ID_RANGE + second``.
@@ -337,13 +341,20 @@ def _rate_pairs(pairs: np.ndarray, counts: np.ndarray, best: np.ndarray):
     return run
 
 
-def link_strengths(aligned: DataFrame) -> DataFrame:
-    """Add to rows of ``align_tokens``, without their links, how strong these are in all rows together.
+@contextlib.contextmanager
+def _short_batches(spark: SparkSession):
+    """Pass rows to the workers in batches of ``BATCH_ROWS``; each row holds the links of a whole text."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
-    A link's count is the number of links between its two ids.  ``n_links`` is the
-    number of the row's links, ``n_best`` that of links whose count no other
-    partner of the second id exceeds, and ``count_sum`` the sum of their counts.
-    """
+
+def _rated_links(aligned: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """The stored rows, what the most frequent pairs give each, all pairs' counts, and the count from which a pair is frequent."""
     spark = aligned.sparkSession
     rows_path, pairs_path, rated_path = (scratch_path(spark, f"token-links-{name}") for name in ("rows", "pairs", "rated"))
     aligned.withColumn("row", F.monotonically_increasing_id()).write.parquet(rows_path)
@@ -355,19 +366,25 @@ def link_strengths(aligned: DataFrame) -> DataFrame:
     most = counts.groupBy("second").agg(F.max("n").alias("most"))
     counts = counts.join(most, "second").select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
 
-    # Powers of two down to which the pairs are few enough to travel with the tasks.
-    sizes = spark.read.parquet(pairs_path).groupBy(F.length(F.bin("n")).alias("bits")).agg(F.count("*").alias("pairs")).orderBy(F.desc("bits")).collect()
-    least, total = 1 << 62, 0
-    for size in sizes:
-        total += size["pairs"]
-        if total > FREQUENT_PAIRS:
-            break
-        least = 1 << (size["bits"] - 1)
+    least = least_common_count(spark.read.parquet(pairs_path), FREQUENT_PAIRS, "n")
     frequent = counts.where(F.col("n") >= least).orderBy("pair").toPandas()
     table = [frequent[name].to_numpy(np.int64) if len(frequent) else np.array([-1]) for name in ("pair", "n", "best")]
     rated = map_batches(rows.select("row", "linked_a", "linked_b"), _rate_pairs(*table), "row bigint, n_best bigint, count_sum bigint, rest array<bigint>")
     rated.write.parquet(rated_path)
     rated = spark.read.parquet(rated_path)
+    return rows, rated, counts, least
+
+
+def link_strengths(aligned: DataFrame) -> DataFrame:
+    """Add to rows of ``align_tokens``, without their links, how strong these are in all rows together.
+
+    A link's count is the number of links between its two ids.  ``n_links`` is the
+    number of the row's links, ``n_best`` that of links whose count no other
+    partner of the second id exceeds, and ``count_sum`` the sum of their counts.
+    """
+    spark = aligned.sparkSession
+    with _short_batches(spark):
+        rows, rated, counts, least = _rated_links(aligned)
 
     rest = rated.select("row", F.explode("rest").alias("pair")).join(counts.where(F.col("n") < least), "pair")
     rest = rest.groupBy("row").agg(F.sum("best").alias("more_best"), F.sum("n").alias("more_count"))
