@@ -141,17 +141,17 @@ def test_toxic_words_are_found_in_new_texts(spark):
             words[5] = words[25] = str(draw.choice(["scumbag", "worthless", "moronic"]))
         rows.append((n, " ".join(words), "x", "1" if n % 3 == 0 else "0"))
     docs = spark.createDataFrame([*rows, (None, None, None, None)], SCHEMA)
-    model = toxicity.fit_toxicity(docs.where("doc_id < 400 OR doc_id IS NULL"), label_col="row")
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 400 OR doc_id IS NULL"), label_col="row")
     scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, model).collect()}
     assert all((scores[n] >= 0.7) == (n % 3 == 0) for n in range(400, 600))
     assert scores[None] < 0.5
 
 
 def test_toxicity_of_odd_texts_and_without_labels(spark):
-    model = toxicity.fit_toxicity(spark.createDataFrame([], "doc_id long, text string, label int"))
+    model = toxicity.fit_toxicity(odd_rows(spark), spark.createDataFrame([], "doc_id long, label int"))
     scored = toxicity.score_toxicity(odd_rows(spark), model).collect()
     assert len(scored) == 4 * len(ODD) + 2 and {r["score"] for r in scored} == {0.5}
-    one_kind = toxicity.fit_toxicity(spark.createDataFrame([(1, "a a", 0), (2, "a", 0), (3, None, 0)], "doc_id long, text string, label int"))
+    one_kind = toxicity.fit_toxicity(odd_rows(spark), spark.createDataFrame([(0, 0), (5, 0), (6, None), (None, 1)], "doc_id long, label int"))
     assert {r["score"] for r in toxicity.score_toxicity(odd_rows(spark), one_kind).collect()} == {0.0}
 
 

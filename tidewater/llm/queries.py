@@ -146,7 +146,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The probability that a document is toxic; a third of the labels is held out from training."""
     docs = read_table(spark, base_dir, "documents")
     labels = read_table(spark, base_dir, "labels").where(fold_bucket("doc_id", 3) != 1).select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels)
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", (fold_bucket("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "n_toxic")
 

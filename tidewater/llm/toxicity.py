@@ -133,19 +133,21 @@ def _best_cut(share: np.ndarray, label: np.ndarray) -> float:
     return float((2 * found / (np.arange(1, len(label) + 1) + label.sum()))[last].max())
 
 
-def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "label", sample: int = SAMPLE_PER_LABEL) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "label", sample: int = SAMPLE_PER_LABEL) -> ToxicityModel:
     """Learn from about ``sample`` whole texts of each label (1 toxic, 0 ordinary).
 
-    Rows without a label count for nothing and a null text is empty.  Without
-    labelled rows every text scores one half.
+    ``labels`` has the ids of labelled texts.  It is drawn from before it meets the
+    texts, so that only the drawn texts leave their place.  Rows without an id or
+    a label count for nothing and a null text is empty.  Without labelled rows
+    every text scores one half.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where("label IN (0, 1)")
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id IS NOT NULL AND label IN (0, 1)")
     sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return ToxicityModel(b"", b"")
     rate = F.when(F.col("label") == 1, sample / sizes.get(1, 1)).otherwise(sample / sizes.get(0, 1))
-    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < rate * (1 << 30)).select("text", "label")
+    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < rate * (1 << 30))  # some 2 * sample ids
+    drawn = keyed_texts(docs, id_col, text_col).join(F.broadcast(chosen), "id").select("text", "label")
 
     counts = map_batches(drawn, _count_texts, "word binary, ordinary bigint, toxic bigint")
     # Words of a single text say nothing; most different words are such.
