@@ -156,6 +156,16 @@ def test_spelled_addresses_in_texts_without_digits(spark):
     assert found[-1] == ([], [])
 
 
+def test_whole_texts_are_decoded(spark, documents):
+    field = personal_data.train_personal_data(personal_data.example_table(spark))
+    # Made-up texts: short secrets, a spaced number that is no phone number, and only numbers.
+    texts = ["log in with password=hunter2 and go", "a population of 1 234 567 890 people", "call 555-123-4567 now", " ".join(map(str, range(9000)))]
+    found = [[(kind, text[start:end]) for kind, start, end in spans] for text, (_, spans) in zip(texts, personal_data.find_spans(texts, field), strict=True)]
+    assert found[:3] == [[("secret", "password=hunter2")], [], [("phone", "555-123-4567")]]
+    texts += [text or "" for text in documents.values()]
+    assert personal_data.find_spans(texts, field) == personal_data.find_spans(texts, field, cut=False)
+
+
 def test_quality_counts_equal_plain_counts(spark, documents):
     texts = {**documents, -1: None, -2: "a b c a b c a b", -3: "x y\nx y\n\nx y z", -4: ""}
     found = quality_rules.judge_quality(spark.createDataFrame([(k, t, "x") for k, t in texts.items()], SCHEMA)).collect()

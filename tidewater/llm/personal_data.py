@@ -3,9 +3,10 @@
 Patterns find e-mail and IP addresses, card and phone numbers in their usual
 form.  A linear-chain conditional random field over word shapes, trained from a
 small labelled table, adds what patterns miss: numbers in national form, spelled
-addresses, and credentials.  It reads the words around digits, ``@``, ``=`` and
-the spelled signs of an address (``at``, ``dot``); a word far from all of these is
-never personal data here.
+addresses, and credentials.  It labels every word of a text.  Where a word is so
+plainly nothing personal that no label of its neighbours could change this, the
+text is cut there, and only the pieces in between are decoded; the labels are
+those of the whole text.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import string
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -77,28 +78,33 @@ def _order(span: Span) -> tuple[int, int, int]:
 
 LABELS = ("other", *KINDS)
 SLOTS = 1 << 12
-#: Words on either side of a signal that the random field reads.
-CONTEXT = 3
-_SIGNAL = re.compile(r"[0-9@=]")
-#: The word "dot", and "at" before a name with a dot, spelled or not.  In an address
-#: of any length these are close enough for their surroundings to form one region.
-_SPELLED = re.compile(r"\s(?=dot\s|at\s+\S+(?:\s+dot\s|\.\w))", re.IGNORECASE)
+#: Every pattern needs a digit or this sign.
+_SIGNAL = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
 _SHAPES = ((re.compile(r"[A-Z]+"), "A"), (re.compile(r"[^\W\d_A-Z]+"), "a"), (re.compile(r"[0-9]+"), "9"))
 #: Words that say what follows them.
 CUES = frozenset("at dot call phone tel fax mail email e-mail password passwd pwd token key secret api version page ip card".split())
 
 
-def word_features(word: str) -> list[str]:
+#: A credential with its name in one word.
+_ASSIGNED = re.compile(r"(?:passw(?:or)?d|pwd|token|key|secret)[\"']?[=:][\"']?\w", re.IGNORECASE)
+_MARKS = ".,;:!?\"'()[]<>="
+
+
+def word_features(word: str) -> tuple[str, ...]:
     """A word's shape, a shape with its length, and the word itself where it is a cue."""
+    size = f"l{min(len(word), 20) // 4}"
+    if word.isalpha() and word.islower():  # most words, with what the lines below give for them
+        return "sa", "ca", "d0", "mFalse", "kFalse", f"w{word}" if word in CUES else size
     shape = word
     for pattern, mark in _SHAPES:
         shape = pattern.sub(mark, shape)
-    core = shape.strip(".,;:!?\"'()")
-    digits = sum(map(str.isdigit, word))
-    bare = word.lower().strip(".,;:!?\"'()=")
-    mixed = digits > 2 and any(map(str.isalpha, word)) and len(word) > 15
-    return [f"s{shape[:12]}", f"c{core[:12]}", f"d{min(digits, 12)}", f"m{mixed}", f"w{bare}" if bare in CUES else f"l{min(len(word), 20) // 4}"]
+    core = shape.strip(_MARKS)
+    digits = sum(map(str.isdigit, word)) if "9" in shape else 0
+    bare = word.lower().strip(_MARKS)
+    mixed = digits > 0 and len(word) > 15 and any(map(str.isalpha, word))
+    assigned = bool(_ASSIGNED.search(word))
+    return f"s{shape[:12]}", f"c{core[:12]}", f"d{min(digits, 12)}", f"m{mixed}", f"k{assigned}", f"w{bare}" if bare in CUES else size
 
 
 def _slot(feature: str) -> int:
@@ -109,15 +115,39 @@ def _slot(feature: str) -> int:
     return value % SLOTS
 
 
-def sequence_slots(words: list[str], known: dict[str, list[int]]) -> np.ndarray:
+def _slots(features: tuple[str, ...]) -> list[list[int]]:
+    """Slots of a word's features as the word before, the word itself and the word after."""
+    return [[_slot(f"{side}{f}") for f in features] for side in "<.>"]
+
+
+def sequence_slots(words: list[str]) -> np.ndarray:
     """Feature slots of each word: its own and those of its neighbours, by side."""
-    own = []
-    for word in ["", *words, ""]:
-        if word not in known:
-            known[word] = [_slot(f"{side}{f}") for side in "<.>" for f in word_features(word)]
-        own.append(known[word])
-    n = len(own[0]) // 3
-    return np.array([own[i - 1][:n] + own[i][n : 2 * n] + own[i + 1][2 * n :] for i in range(1, len(own) - 1)])
+    own = [_slots(word_features(word)) for word in ["", *words, ""]]
+    return np.array([own[i - 1][0] + own[i][1] + own[i + 1][2] for i in range(1, len(own) - 1)])
+
+
+class WordForms(dict[str, int]):
+    """Numbers of words, equal for words with equal features; number 0 is the empty word at the ends of a text."""
+
+    def __init__(self, emissions: np.ndarray):
+        super().__init__()
+        self.emissions = emissions
+        self.numbers: dict[tuple[str, ...], int] = {}
+        self.scores: list[np.ndarray] = []
+        self[""]
+
+    def __missing__(self, word: str) -> int:
+        features = word_features(word)
+        number = self.numbers.setdefault(features, len(self.scores))
+        if number == len(self.scores):
+            self.scores.append(self.emissions[np.array(_slots(features))].sum(axis=1))
+        self[word] = number
+        return number
+
+
+#: Words whose scores are computed at once, and words that a worker remembers.
+SCORED_WORDS = 1 << 17
+KNOWN_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -127,35 +157,73 @@ class RandomField:
     emissions: np.ndarray
     transitions: np.ndarray
 
-    def decode(self, sequences: list[np.ndarray]) -> list[np.ndarray]:
-        """The likeliest labels of each sequence (Viterbi), for sequences of like length together."""
-        out: list[np.ndarray] = [np.zeros(0, int)] * len(sequences)
-        order = sorted(range(len(sequences)), key=lambda i: len(sequences[i]))
-        for start in range(0, len(order), 512):
-            rows = order[start : start + 512]
-            sizes = np.array([len(sequences[i]) for i in rows])
-            scores = np.zeros((len(rows), sizes.max(), len(LABELS)))
-            for row, i in enumerate(rows):
-                scores[row, : sizes[row]] = self.emissions[sequences[i]].sum(axis=1)
-            best, back = scores[:, 0], np.zeros(scores.shape, np.int8)
-            for t in range(1, sizes.max()):
-                paths = best[:, :, None] + self.transitions
-                running = (t < sizes)[:, None]
-                back[:, t] = np.where(running, paths.argmax(axis=1), np.arange(len(LABELS)))
-                best = np.where(running, paths.max(axis=1) + scores[:, t], best)
-            labels = np.zeros(scores.shape[:2], int)
-            labels[:, -1] = best.argmax(axis=1)
-            for t in range(sizes.max() - 1, 0, -1):
-                labels[:, t - 1] = back[np.arange(len(rows)), t, labels[:, t]]
-            for row, i in enumerate(rows):
-                out[i] = labels[row, : sizes[row]]
-        return out
+    def _most_gained(self) -> np.ndarray:
+        """For each label, the most that a word's neighbours can favour it over "other"."""
+        gain_after = (self.transitions - self.transitions[:, :1]).max(axis=0)
+        gain_before = (self.transitions - self.transitions[:1]).max(axis=1)
+        return np.maximum(gain_after, 0) + np.maximum(gain_before, 0)
+
+    def label(self, texts: list[list[str]], forms: WordForms, cut: bool = True) -> list[np.ndarray | None]:
+        """The likeliest labels of each text's words, None where all are "other".
+
+        ``cut`` saves time and changes no label.
+        """
+        flat = np.fromiter(map(forms.__getitem__, chain([""], *([*words, ""] for words in texts))), np.int32)
+        before, own, after = np.stack(forms.scores, axis=1)
+        inner = np.flatnonzero(flat)
+        unsure = []
+        for start in range(0, len(inner), SCORED_WORDS):
+            at = inner[start : start + SCORED_WORDS]
+            scores = before[flat[at - 1]] + own[flat[at]] + after[flat[at + 1]]
+            if cut:
+                rows = (scores[:, 1:] + self._most_gained()[1:] >= scores[:, :1]).any(axis=1)
+                at, scores = at[rows], scores[rows]
+            unsure.append((at, scores))
+        at = np.concatenate([a for a, _ in unsure]) if unsure else inner
+        if not len(at):
+            return [None] * len(texts)
+        scores = np.concatenate([s for _, s in unsure])
+        first = np.flatnonzero(np.diff(at, prepend=-1) > 1)
+        last = np.append(first[1:], len(at)) - 1
+        # A word beyond a cut is "other"; the ends of a text have no label.
+        scores[first] += np.where(flat[at[first] - 1] > 0, 1, 0)[:, None] * self.transitions[0]
+        scores[last] += np.where(flat[at[last] + 1] > 0, 1, 0)[:, None] * self.transitions[:, 0]
+        labels = np.zeros(len(flat), np.int8)
+        labels[at] = self.decode(scores, first, last + 1 - first)
+        ends = np.cumsum([len(words) + 1 for words in texts])
+        found = [labels[end - len(words) : end] for end, words in zip(ends, texts, strict=True)]
+        return [own if own.any() else None for own in found]
+
+    def decode(self, scores: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The likeliest labels of sequences that follow each other in ``scores`` (Viterbi), for all sequences at once."""
+        order = np.argsort(-sizes, kind="stable")
+        first, sizes = first[order], sizes[order]
+        # The sequences that reach each step come first.
+        running = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), side="right")
+        back = np.zeros(scores.shape, np.int8)
+        best = scores[first]
+        for t in range(1, sizes[0]):
+            n = running[t]
+            paths = best[:n, :, None] + self.transitions
+            back[first[:n] + t] = paths.argmax(axis=1)
+            best[:n] = paths.max(axis=1) + scores[first[:n] + t]
+        labels = np.zeros(len(scores), np.int8)
+        labels[first + sizes - 1] = best.argmax(axis=1)
+        for t in range(sizes[0] - 1, 0, -1):
+            at = first[: running[t]] + t
+            labels[at - 1] = back[at, labels[at]]
+        return labels
+
+
+def _log_product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The matrix product of numbers that are given, and returned, as logarithms."""
+    top = rows.max(axis=1, keepdims=True)
+    return np.log(np.exp(rows - top) @ np.exp(matrix)) + top
 
 
 def fit_random_field(sequences: list[list[str]], labels: list[list[str]], steps: int = 150, rate: float = 0.1, decay: float = 1e-3) -> RandomField:
     """Maximise the conditional likelihood of labelled word sequences by gradient steps (Adam)."""
-    known: dict[str, list[int]] = {}
-    slots = [sequence_slots(words, known) for words in sequences]
+    slots = [sequence_slots(words) for words in sequences]
     longest, size = max(map(len, slots)), len(LABELS)
     x = np.zeros((len(slots), longest, slots[0].shape[1]), int)
     y = np.full((len(slots), longest), -1)
@@ -163,6 +231,7 @@ def fit_random_field(sequences: list[list[str]], labels: list[list[str]], steps:
         x[row, : len(own)] = own
         y[row, : len(own)] = [LABELS.index(label) for label in labels[row]]
     mask = y >= 0
+    used = x[mask]
     truth = np.eye(size)[np.maximum(y, 0)] * mask[:, :, None]
     seen_pairs = np.einsum("ntk,ntl->kl", truth[:, :-1], truth[:, 1:])
     weights = [np.zeros((SLOTS, size)), np.zeros((size, size))]
@@ -172,17 +241,17 @@ def fit_random_field(sequences: list[list[str]], labels: list[list[str]], steps:
         scores = emissions[x].sum(axis=2)
         ahead, behind = scores.copy(), np.zeros_like(scores)
         for t in range(1, longest):
-            move = np.logaddexp.reduce(ahead[:, t - 1, :, None] + transitions, axis=1) + scores[:, t]
+            move = _log_product(ahead[:, t - 1], transitions) + scores[:, t]
             ahead[:, t] = np.where(mask[:, t, None], move, ahead[:, t - 1])
         for t in range(longest - 2, -1, -1):
-            move = np.logaddexp.reduce(transitions + (scores[:, t + 1] + behind[:, t + 1])[:, None, :], axis=2)
+            move = _log_product(scores[:, t + 1] + behind[:, t + 1], transitions.T)
             behind[:, t] = np.where(mask[:, t + 1, None], move, 0)
         total = np.logaddexp.reduce(ahead[:, -1], axis=1)[:, None, None]
         chance = np.exp(ahead + behind - total) * mask[:, :, None]
         both = ahead[:, :-1, :, None] + transitions + (scores + behind)[:, 1:, None, :] - total[..., None]
         pairs = (np.exp(np.minimum(both, 0)) * mask[:, 1:, None, None]).sum(axis=(0, 1))
-        slope = np.zeros((SLOTS, size))
-        np.add.at(slope, x, (truth - chance)[:, :, None, :])
+        missed = (truth - chance)[mask]
+        slope = np.stack([np.bincount(used.ravel(), np.repeat(missed[:, k], used.shape[1]), SLOTS) for k in range(size)], axis=1)
         for k, gradient in enumerate((slope, seen_pairs - pairs)):
             gradient = gradient / len(slots) - decay * weights[k]
             means[k] = 0.9 * means[k] + 0.1 * gradient
@@ -212,52 +281,35 @@ def train_personal_data(labelled: DataFrame, line_col: str = "line") -> RandomFi
     return fit_random_field([words for words, _ in rows], [labels for _, labels in rows])
 
 
-def _regions(text: str) -> list[list[re.Match[str]]]:
-    """Runs of words that lie within ``CONTEXT`` words of a signal."""
-    signals = np.array([m.start() for m in _SIGNAL.finditer(text)] + [m.end() for m in _SPELLED.finditer(text)], np.int64)
-    if not len(signals):
-        return []
-    words = list(_WORD.finditer(text))
-    hit = np.unique(np.searchsorted([w.start() for w in words], signals, side="right") - 1)
-    near = np.zeros(len(words) + 2 * CONTEXT, bool)
-    for shift in range(2 * CONTEXT + 1):
-        near[hit + shift] = True
-    near = near[CONTEXT : len(words) + CONTEXT]
-    edges = np.flatnonzero(np.diff(near.astype(np.int8), prepend=0, append=0))
-    return [words[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
-
-
 #: What a span of the random field must hold.  Card and IP numbers have an exact
 #: form, so one that fails its pattern's check is some other number.
-_PLAUSIBLE = {"email": re.compile(r"@| at "), "phone": re.compile(r"(?:[0-9][^0-9]*){7}"), "secret": re.compile(r"[0-9]")}
+_PLAUSIBLE = {"email": re.compile(r"@|\bat\b.*(?:\bdot\b|\.\w)", re.IGNORECASE), "phone": re.compile(r"(?:[0-9][^0-9]*){7}"), "secret": re.compile(r"[0-9]")}
 
 
-def _field_spans(regions: list[list[re.Match[str]]], labels: list[np.ndarray]) -> Iterator[Span]:
+def _field_spans(text: str, labels: np.ndarray) -> Iterator[Span]:
     """Neighbouring words with the same label, without the punctuation around them."""
-    for words, own in zip(regions, labels, strict=True):
-        starts = np.flatnonzero(np.diff(own, prepend=-1))
-        for a, b in zip(starts, [*starts[1:], len(own)], strict=True):
-            if own[a]:
-                start, end = words[a].start(), words[b - 1].end()
-                text = words[a].string[start:end]
-                start, end = start + len(text) - len(text.lstrip(",;:!?\"'")), end - len(text) + len(text.rstrip(".,;:!?\"'"))
-                kind = LABELS[own[a]]
-                if start < end and kind in _PLAUSIBLE and _PLAUSIBLE[kind].search(words[a].string, start, end):
-                    yield kind, start, end
-
-
-def find_spans(texts: list[str], field: RandomField) -> list[tuple[list[Span], list[Span]]]:
+    words = [m.span() for m in _WORD.finditer(text)]
+    starts = np.flatnonzero(np.diff(labels, prepend=-1))
+    for a, b in zip(starts, [*starts[1:], len(labels)], strict=True):
+        if labels[a]:
+            start, end = words[a][0], words[b - 1][1]
+            found = text[start:end]
+            start, end = start + len(found) - len(found.lstrip(",;:!?\"'")), end - len(found) + len(found.rstrip(".,;:!?\"'"))
+            kind = LABELS[labels[a]]
+            if start < end and kind in _PLAUSIBLE and _PLAUSIBLE[kind].search(text, start, end):
+                yield kind, start, end
+
+
+def find_spans(texts: list[str], field: RandomField, forms: WordForms | None = None, cut: bool = True) -> list[tuple[list[Span], list[Span]]]:
     """For each text, the spans of the patterns, and these with the random field's in between."""
-    regions = [_regions(text) for text in texts]
-    known: dict[str, list[int]] = {}
-    labels = iter(field.decode([sequence_slots([w[0] for w in words], known) for own in regions for words in own]))
+    forms = WordForms(field.emissions) if forms is None else forms
     found = []
-    for text, own in zip(texts, regions, strict=True):
-        exact = pattern_spans(text) if own else []
+    for text, labels in zip(texts, field.label([text.split() for text in texts], forms, cut), strict=True):
+        exact = pattern_spans(text) if _SIGNAL.search(text) else []
         ends = list(accumulate((end for _, _, end in exact), max))
         starts = [start for _, start, _ in exact]
         more = []
-        for span in _field_spans(own, [next(labels) for _ in own]):
+        for span in _field_spans(text, labels) if labels is not None else ():
             before = bisect_left(starts, span[2]) - 1
             if before < 0 or ends[before] <= span[1]:
                 more.append(span)
@@ -265,6 +317,15 @@ def find_spans(texts: list[str], field: RandomField) -> list[tuple[list[Span], l
     return found
 
 
+def _find_in_slices(batches: Iterator[pa.RecordBatch], column: str, field: RandomField) -> Iterator[tuple[pa.RecordBatch, list[tuple[list[Span], list[Span]]]]]:
+    """Record batches in slices, each with what ``find_spans`` finds in its texts."""
+    forms = WordForms(field.emissions)
+    for part in slices(batches, column, 4 << 20):
+        if len(forms) > KNOWN_WORDS:
+            forms = WordForms(field.emissions)
+        yield part, find_spans([text or "" for text in part.column(column).to_pylist()], field, forms)
+
+
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -274,8 +335,8 @@ def _spans_column(rows: list[list[Span]]) -> pa.Array:
 
 def _find(field: RandomField):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            exact, spans = zip(*find_spans(part.column("text").to_pylist(), field), strict=True)
+        for part, found in _find_in_slices(batches, "text", field):
+            exact, spans = zip(*found, strict=True)
             yield pa.RecordBatch.from_arrays([part.column("id"), _spans_column(exact), _spans_column(spans)], ["id", "exact", "spans"])
 
     return run
@@ -305,10 +366,8 @@ def mask(text: str, spans: list[Span]) -> str:
 
 def _mask(field: RandomField, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text_col):
-            texts = part.column(text_col).to_pylist()
-            found = find_spans([t or "" for t in texts], field)
-            clean = [None if t is None else mask(t, spans) for t, (_, spans) in zip(texts, found, strict=True)]
+        for part, found in _find_in_slices(batches, text_col, field):
+            clean = [None if t is None else mask(t, spans) for t, (_, spans) in zip(part.column(text_col).to_pylist(), found, strict=True)]
             column = part.schema.get_field_index(text_col)
             yield part.set_column(column, part.schema.field(column), pa.array(clean, part.schema.field(column).type))
 
@@ -321,7 +380,8 @@ def mask_personal_data(docs: DataFrame, field: RandomField, text_col: str = "tex
     return map_batches(docs, _mask(field, text_col), schema)
 
 
-# Made-up lines for training.  # stands for a digit, ? for a lower-case letter and ^ for an upper-case one.
+# Made-up lines for training.  # stands for a digit, ? for a lower-case letter, ^ for an upper-case one,
+# ~ for any of these and * for a word of any length.
 EXAMPLES = (
     "???? the ???? {email:????.##@????#.example.com} and ???????",
     "write to {email:????? at ???? dot example dot com} ??? ?????",
@@ -356,12 +416,44 @@ EXAMPLES = (
     "at ##:## ??? ????? #th ???? ###",
     "?????? @???? ??? ??????? the ???",
     "?????? ???? ??????????? ?? ????, ??????. ^????",
+    "* write to {email:????_???? [at] ?????? [dot] com} * *",
+    "* * {email:?????.????? (at) ????.????? (dot) org}, * *",
+    "* reach {email:????? dot ???? at ??????? dot example dot org} * *",
+    "* * {secret:password=??????#} * *",
+    "* {secret:passwd=????##} * * *",
+    "* * {secret:pwd=~~~~#~~~} * *",
+    "the password: {secret:??????#} * *",
+    "* password is {secret:????####} * *",
+    "* {secret:api_key=~~~~~~~~~~#~~~~~#~~~~~} * *",
+    "* {secret:secret_key: ~~~~~~~~~#~~~~~~~#~~~} * *",
+    "* * {secret:ghp_~~~~~~~~~~~#~~~~~~#~~~~~~~~~~~#~~~~~} * *",
+    "* token {secret:~~~~~~~~#~~~~~#~~~~~~~~~~#~~~} * *",
+    "* * {phone:### ### ####} * *",
+    "* tel {phone:0## #######} * *",
+    "* * {secret:AKIA^^^^^^^^^#^^^^^^} * *",
+    "* write to {email:???? dot ??? at ???? dot ???? dot example dot org} for the *",
+    "* * * * * * * * * * * *",
+    "* * * at * * * * * at the * *",
+    "^??? * at *. ^?? * * at ?? *, * at * * *.",
+    "* at * and * at ???? * the dot * * a dot.",
+    "* * at the * of * dot * * * the phone * * page *",
+    "^???? ^???????? ^?? ^???? ^?????? at ^????? ^?????",
+    "^^^^ ^^^^^^^ AT ^^^^ ^^^ ^^^^^^^^^ ^^ ^^^^^^",
+    "the password * * * a token of * * the secret * the key * * api * version *",
+    "a * of # ### ### * * # ### ### ### * and ## ### *",
+    "* of ### ### ??? and # ### ### ### ??????",
+    "see https://???????.example/????/####/##/????????-??? * * ????_####_##.???",
+    "* ????## * ???# ????# ????## ????### ????#### ????#### ????#### * *",
+    "????#### ????#### ????### ????## ????# ????#",
+    "* * ###### * ######## * ############ * * #",
+    "* - * -- * / * & * ... * (*) * '*' * \"*\" *; * *: *! *?",
 )
 
 
 def example_table(spark: SparkSession, copies: int = 12, seed: int = 3) -> DataFrame:
     """A small labelled table for ``train_personal_data``: made-up lines, each with other digits and letters."""
     draw = random.Random(seed)
-    marks = {"#": string.digits, "?": string.ascii_lowercase, "^": string.ascii_uppercase}
+    marks = {"#": string.digits, "?": string.ascii_lowercase, "^": string.ascii_uppercase, "~": string.ascii_letters + string.digits}
+    marks["*"] = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(1, 14))) for _ in range(200)]
     lines = ["".join(draw.choice(marks[c]) if c in marks else c for c in line) for line in EXAMPLES for _ in range(copies)]
     return spark.createDataFrame([(line,) for line in lines], "line string")

@@ -55,7 +55,7 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     field = personal_data.train_personal_data(personal_data.example_table(spark))
     found = personal_data.find_personal_data(read_table(spark, base_dir, "documents"), field)
     counts = [_count_kind(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
-    return found.select("doc_id", *counts, _digest(_span_list("exact")).alias("base_sha256"), _span_list("spans").alias("spans"))
+    return found.select("doc_id", *counts, _digest(_span_list("exact")).alias("base_sha256"), _span_list("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
