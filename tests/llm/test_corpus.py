@@ -252,6 +252,14 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r["doc_id"] for r in found if r["lang_pred"] == "und"} == {key for key, text in texts.items() if not any(map(str.isalpha, text or ""))}
 
 
+def test_languages_of_many_texts_and_of_one_repeated_id(spark):
+    # Made-up rows: one language has far more texts than its sample, all texts of another share one id.
+    many = spark.range(6000).selectExpr("id AS doc_id", "concat('hello there ', id) AS text", "'en' AS lang")
+    one = spark.range(6000).selectExpr("CAST(-1 AS LONG) AS doc_id", "'guten tag' AS text", "'de' AS lang")
+    model = language_id.fit_languages(many.union(one), sample=20)
+    assert model.predict([b"hello there", b"guten tag"])[0] == ["en", "de"]
+
+
 def test_quality_without_labels_is_one_half(spark):
     stats = quality_classifier.document_statistics(spark.createDataFrame([(1, None, "x"), (2, "a b", "x")], SCHEMA))
     model = quality_classifier.fit_quality(stats.selectExpr("stats", "CAST(NULL AS INT) AS label"))

@@ -1,6 +1,6 @@
 """Language identification with a blended-spectrum string kernel.
 
-Two texts are alike when they share character n-grams: for each n from 1 to 3,
+Two texts are alike when they share n-grams of UTF-8 bytes: for each n from 1 to 3,
 the kernel is the cosine of the texts' n-gram presence vectors, and the blend is
 their mean.  A Nyström map over landmark texts makes the kernel a short vector,
 and ridge regression learns one language against the rest on it.  Since the
@@ -74,13 +74,17 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from at most ``sample`` texts of each language; rows without text or language are ignored."""
+    """Learn from at most ``sample`` texts of each language; rows without text or language are ignored, and a repeated id gives one text."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("id").isNotNull())
-    # Ids are ranked without their texts; then a few thousand ids fetch the texts.
+    # Ids are ranked without their texts; then a few thousand ids fetch the texts.  Of a language
+    # with many ids, only the share with the lowest hashes is ranked, which holds the whole sample.
+    share = F.broadcast(rows.groupBy("lang").agg((F.lit(2 * sample + 1000) / F.approx_count_distinct("id")).alias("share")))
+    place = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    low = rows.select("id", "lang").join(share, "lang").where(place <= F.col("share"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = rows.select("id", "lang").withColumn("rank", rank).where(F.col("rank") <= sample).select("id").distinct()
-    texts = rows.join(F.broadcast(chosen), "id").select("id", "lang", "text").collect()
+    chosen = low.withColumn("rank", rank).where(F.col("rank") <= sample).select("id").distinct()
+    texts = rows.join(F.broadcast(chosen), "id").groupBy("id", "lang").agg(F.min("text").alias("text")).collect()
     texts = sorted((r for r in texts if has_letter(r["text"])), key=lambda r: (r["id"], r["lang"], r["text"]))
     languages = sorted({r["lang"] for r in texts})
     if not languages:
