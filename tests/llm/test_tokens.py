@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -70,6 +72,22 @@ def test_chunks_equal_whole_texts(name, texts):
     assert split(ids, counts) == [e.ids for e in Tokenizer.from_file(path(name)).encode_batch(texts, add_special_tokens=False)]
 
 
+def test_encoding_starts_no_threads_of_its_own():
+    script = """
+import os, sys
+from tidewater.llm.chunk_encoder import ChunkEncoder
+with open(sys.argv[1], "rb") as file:
+    encoder = ChunkEncoder(file.read())
+before = len(os.listdir("/proc/self/task"))
+encoder.encode([f"word{n}  and x{n}" for n in range(5000)])
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k not in ("TOKENIZERS_PARALLELISM", "RAYON_NUM_THREADS")}
+    env["PYTHONPATH"] = os.pathsep.join(filter(None, sys.path))
+    found = subprocess.run([sys.executable, "-c", script, path("byte_bpe_50k.json")], env=env, capture_output=True, text=True, check=True)
+    assert found.stdout.strip() == "0"
+
+
 def test_counts_come_from_the_cache_when_known(spark, tmp_dir):
     docs = spark.createDataFrame([(1, "one two", "x"), (2, "one two", "x"), (3, None, "x"), (None, "three", "x")], SCHEMA)
     cache = f"{tmp_dir}/cache"

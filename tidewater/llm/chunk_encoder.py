@@ -13,6 +13,7 @@ from __future__ import annotations
 import gc
 import hashlib
 import json
+import os
 import re
 import unicodedata
 from collections.abc import Callable
@@ -27,6 +28,9 @@ from tidewater.llm.batches import ragged_take
 #: Distinct chunks a worker remembers before it starts afresh; it bounds memory only.
 MEMO_CHUNKS = 700_000
 
+#: Text bytes to encode at once; the library's results take many times their texts' memory.
+ENCODED_BYTES = 2 << 20
+
 #: Pieces that are encoded as one text.
 LINES = 1000
 
@@ -43,6 +47,8 @@ class ChunkEncoder:
     """Ids of whole texts, without added tokens, truncation or padding."""
 
     def __init__(self, definition: bytes):
+        # Tasks keep all cores busy; the library's own threads would add memory and time to each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

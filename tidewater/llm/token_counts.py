@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.batches import keyed_texts, map_batches, slices
-from tidewater.llm.chunk_encoder import encoder
+from tidewater.llm.chunk_encoder import ENCODED_BYTES, encoder
 from tidewater.session import scratch_path
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens bigint"
@@ -36,7 +36,7 @@ def stored_counts(spark: SparkSession, cache_path: str) -> DataFrame:
 
 def _count(definition: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", ENCODED_BYTES):
             _, lengths = encoder(definition).encode(part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([part.column("digest"), pa.array(lengths)], ["digest", "n_tokens"])
 

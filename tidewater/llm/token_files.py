@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.batches import keyed_texts, list_array, map_batches, slices
-from tidewater.llm.chunk_encoder import encoder
+from tidewater.llm.chunk_encoder import ENCODED_BYTES, encoder
 
 BLOCK = 256
 #: Share of a block's differences that must fit the packed width.
@@ -112,7 +112,7 @@ def unpack_blocks(payload: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _pack(definition: bytes, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for number, rows in enumerate(slices(batches, "text")):
+        for number, rows in enumerate(slices(batches, "text", ENCODED_BYTES)):
             ids, counts = encoder(definition).encode(rows.column("text").to_pylist())
             ids = np.insert(ids, np.cumsum(counts), end_id)
             payload, starts = pack_blocks(ids)
