@@ -20,6 +20,8 @@ from collections.abc import Callable
 from itertools import chain, count, repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -66,7 +68,7 @@ class ChunkEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.memo: dict[str | bytes, int] = {}
+        self.memo: dict[str, int] = {}
         self.flat = np.zeros(0, np.uint32)
         self.starts = self.lengths = np.zeros(0, np.int64)
 
@@ -74,29 +76,30 @@ class ChunkEncoder:
         """All ids of the texts one after the other, and the number of ids of each text."""
         if len(self.memo) > MEMO_CHUNKS:
             self._forget()
-        cut = [self.cut(text, self.specials) for text in texts]
-        counts = np.fromiter(map(len, cut), np.int64, len(cut))
-        flat = list(chain.from_iterable(cut))
-        chunks = np.fromiter(map(self.memo.get, flat, repeat(-1)), np.int64, len(flat))
-        unseen = np.flatnonzero(chunks < 0).tolist()
+        cut = self.cut(texts, self.specials)
+        counts = cut.value_lengths().to_numpy()
+        coded = cut.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        known = np.fromiter(map(self.memo.get, distinct, repeat(-1)), np.int64, len(distinct))
+        unseen = [distinct[i] for i in np.flatnonzero(known < 0).tolist()]
         if unseen:
             gc.disable()  # many small lists and no cycles: collections would take most of the time
             try:
-                self._learn(list({flat[i] for i in unseen}))
+                self._learn(unseen)
             finally:
                 gc.enable()
-            chunks[unseen] = [self.memo[flat[i]] for i in unseen]
+            known[known < 0] = [self.memo[chunk] for chunk in unseen]
+        chunks = known[coded.indices.to_numpy()]
         lengths = self.lengths[chunks]
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
         return ragged_take(self.flat, self.starts[chunks], lengths), np.diff(ends)
 
-    def _learn(self, chunks: list[str | bytes]) -> None:
-        texts = [c if isinstance(c, str) else c.decode() for c in chunks]
-        pieces = [self.pieces(t) if self._is_normal(t) else () for t in texts]
+    def _learn(self, chunks: list[str]) -> None:
+        pieces = [self.pieces(c) if self._is_normal(c) else () for c in chunks]
         plain = [n for n, own in enumerate(pieces) if own]
         rest = [n for n, own in enumerate(pieces) if not own]
         ids, lengths = self._piece_ids([p for own in pieces for p in own])
-        more, rest_lengths = _encoded(self.tokenizer, [texts[n] for n in rest])
+        more, rest_lengths = _encoded(self.tokenizer, [chunks[n] for n in rest])
         if plain:
             sizes = np.array([len(pieces[n]) for n in plain])
             lengths = np.add.reduceat(lengths, np.cumsum(sizes) - sizes)
@@ -120,8 +123,7 @@ class ChunkEncoder:
     def _piece_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces one after the other, and their numbers; pieces that are known chunks aren't encoded again."""
         number = dict(zip(dict.fromkeys(pieces), count()))
-        keys = map(str.encode, number) if self.cut is _white_space_dropped else number
-        known = np.fromiter(map(self.memo.get, keys, repeat(-1)), np.int64, len(number))
+        known = np.fromiter(map(self.memo.get, number, repeat(-1)), np.int64, len(number))
         ids, new = self._encode_pieces([p for p, at in zip(number, known.tolist(), strict=True) if at < 0])
         starts, lengths = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
         starts[known >= 0], lengths[known >= 0] = self.starts[known[known >= 0]], self.lengths[known[known >= 0]]
@@ -151,25 +153,28 @@ def encoder(definition: bytes) -> ChunkEncoder:
     return _encoders[key]
 
 
-def _whole(text: str, specials: list[bytes]) -> list[str]:
-    return [text] if text else []
+def _whole(texts: list[str], specials: list[bytes]) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(np.arange(len(texts) + 1), pa.array(texts, pa.large_string()))
 
 
-def _white_space_dropped(text: str, specials: list[bytes]) -> list[bytes]:
+def _white_space_dropped(texts: list[str], specials: list[bytes]) -> pa.ListArray:
     """For tokenizers that lower-case texts and drop white space."""
-    raw = text.encode()
-    lowered = raw.lower()
-    return (raw if any(s in lowered for s in specials) else lowered).split()
+    raw = pa.array(texts, pa.large_string())
+    lowered = pc.ascii_lower(raw)
+    special = pa.repeat(False, len(texts))
+    for own in specials:
+        special = pc.or_(special, pc.match_substring(lowered, own))
+    return pc.ascii_split_whitespace(pc.if_else(special, raw, lowered))
 
 
-def _space_opens_piece(text: str, specials: list[bytes]) -> list[str]:
+def _space_opens_piece(texts: list[str], specials: list[bytes]) -> pa.ListArray:
     """For byte-level tokenizers, where a single space belongs to the piece that it precedes."""
-    if not text or "\0" in text or _TOUCHING_SPACE.search(text):
-        return _whole(text, specials)
-    return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+    # No UTF-8 text holds the byte 255, so it can mark the cuts.
+    raw = [t.encode() if _TOUCHING_SPACE.search(t) else t.encode().replace(b"\n", b"\xff\n\xff").replace(b" ", b"\xff ") for t in texts]
+    return pc.split_pattern(pa.array(raw, pa.large_binary()), b"\xff")
 
 
-def _cutter(config: dict) -> tuple[Callable[[str, list[bytes]], list], str | None]:
+def _cutter(config: dict) -> tuple[Callable[[list[str], list[bytes]], pa.Array], str | None]:
     """How to cut texts, and the pattern of a chunk's pieces, where both are known to keep the results.
 
     Tokenizers of other kinds get whole texts.

@@ -108,7 +108,7 @@ class ByteLevelEncoder(ChunkEncoder):
     def __init__(self, definition: bytes):
         super().__init__(definition)
         self.tokenizer.encode_special_tokens = True
-        if self.cut("a b", []) != ["a", " b"]:
+        if self.cut(["a b"], []).to_pylist() != [[b"a", b" b"]]:
             raise ValueError("only byte-level tokenizers can be aligned")
         self.surface = Surface(self._entries())
 
