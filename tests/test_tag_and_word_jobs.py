@@ -94,6 +94,19 @@ def test_keywords_do_not_depend_on_how_words_are_joined(spark, common):
     assert {(r["doc_id"], r["rank"]): (r["token"], r["n"], r["docs"]) for r in found} == expected
 
 
+def test_words_of_texts_are_counted_where_they_are_read(spark):
+    texts = [(1, "b a\nb"), (2, None), (3, ""), (4, " a  B a a"), (None, "é")]
+    words = keywords.words_of_each(spark.createDataFrame(texts, "doc_id bigint, text string"), "doc_id", "text")
+    assert sorted(map(tuple, words.collect()), key=str) == sorted([(1, "a", 1), (1, "b", 2), (4, "B", 1), (4, "a", 3), (None, "é", 1)], key=str)
+    assert "Exchange" not in words._jdf.queryExecution().executedPlan().toString()
+
+
+def test_words_of_repeated_ids_are_added_up(spark):
+    texts = [(1, "a b"), (1, "a"), (2, "a"), (None, "a"), (None, "a a")]
+    words = keywords.words_of_each(spark.createDataFrame(texts, "doc_id bigint, text string"), "doc_id", "text")
+    assert sorted(map(tuple, words.collect()), key=str) == sorted([(1, "a", 2), (1, "b", 1), (2, "a", 1), (None, "a", 3)], key=str)
+
+
 def test_saved_counts_grow_and_survive_a_failed_update(spark, tmp_dir):
     lines = spark.createDataFrame([("a,2",), ("a,3",), ("x,,7",), ("broken",), (",1",)], "line string")
     texts = spark.createDataFrame([("a b\nb",), (None,)], "text string")

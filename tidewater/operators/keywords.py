@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import tokens
 from tidewater.operators.hashtags import top_of_each
-from tidewater.operators.text import word_count
 from tidewater.session import scratch_path
 
 #: Words whose document counts travel with the tasks at most.
@@ -25,12 +25,30 @@ def least_common_count(doc_counts: DataFrame, limit: int, count: str = "docs") -
     return least
 
 
+def words_of_each(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    """``(id_col, token, n)``: occurrences of each token in each text, counted where the text is read.
+
+    A text's equal tokens stand together once sorted, so no words are exchanged.
+    Only where an id repeats are the counts of its rows added up.
+    """
+    ordered = docs.select(id_col, F.sort_array(tokens(text)).alias("tokens"))
+    last = F.transform("tokens", lambda t, i: F.when(~t.eqNullSafe(F.get("tokens", i + 1)), F.struct(t.alias("token"), (i + 1).alias("end"))))
+    runs = ordered.select(id_col, F.array_compact(last).alias("runs"))
+    counted = F.transform(
+        "runs", lambda run, i: F.struct(run["token"].alias("token"), (run["end"] - F.coalesce(F.get("runs", i - 1)["end"], F.lit(0))).cast("bigint").alias("n"))
+    )
+    words = runs.select(id_col, F.inline(counted))
+    if docs.groupBy(id_col).count().where("count > 1").isEmpty():
+        return words
+    return words.groupBy(id_col, "token").agg(F.sum("n").alias("n"))
+
+
 def document_keywords(docs: DataFrame, n: int = 10, id_col: str = "doc_id", text: str = "text", common: int = COMMON_WORDS) -> DataFrame:
     """``(id_col, rank, token, n, docs, score)``: the ``n`` tokens of each document with the highest score, ties by token.
 
     The score is the token's occurrences in the document times
     ``ln((N + 1) / (docs + 1))`` for N documents of which ``docs`` hold the token.
-    Ids must be unique; a text without tokens has no row.
+    Texts with the same id count as one; a text without tokens has no row.
 
     Word counts meet document counts in two joins.  The most common words, which
     most documents hold, are few and are broadcast; every other word stands in
@@ -38,7 +56,7 @@ def document_keywords(docs: DataFrame, n: int = 10, id_col: str = "doc_id", text
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "document-words")
-    word_count(docs, text, by=[id_col]).write.parquet(f"{path}/words")
+    words_of_each(docs, id_col, text).write.parquet(f"{path}/words")
     words = spark.read.parquet(f"{path}/words")
     words.groupBy("token").agg(F.count("*").alias("docs")).write.parquet(f"{path}/documents")
     held = spark.read.parquet(f"{path}/documents")
